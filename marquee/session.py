@@ -32,3 +32,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder and return it.
+
+    The folder the session names in ``spark.checkpoint.dir`` is used as is.
+    Only when the session names none, checkpoints go below the session's
+    warehouse folder, which a cluster keeps on shared storage.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def work_root(spark: SparkSession) -> str:
+    """A folder on shared storage for tables and files the jobs write.
+
+    It is the checkpoint folder the cluster names if there is one, else the
+    session's warehouse folder.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
