@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import analytics as A
 from marquee.operators import lists as L
 from marquee.operators.clean import nullify_placeholder
+from marquee.plans.views import DIRECTORS, MOVIES
 from marquee.sources.catalogue import Catalogue
 
 
@@ -37,27 +38,35 @@ def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def top_rated_movies_weighted(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
-    return A.top_rated_movies_weighted(c.clean("title_basics"), c.clean("title_ratings"))
+    return A.top_rated_movies_weighted(c.clean("title_basics", where=MOVIES), c.clean("title_ratings"))
 
 
 def top_movies_per_decade(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
-    return A.top_movies_per_decade(c.clean("title_basics"), c.clean("title_ratings"))
+    return A.top_movies_per_decade(c.clean("title_basics", where=MOVIES), c.clean("title_ratings"))
 
 
 def actor_appearances_by_person(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
-    return A.actor_appearances_by_person(c.clean("title_basics"), c.clean("title_principals"), c.clean("name_basics"))
+    return A.actor_appearances_by_person(
+        c.clean("title_basics", where=MOVIES),
+        c.clean("title_principals", where={"category": ["actor", "actress"]}),
+        c.clean("name_basics"),
+    )
 
 
 def director_filmography_stats(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
-    return A.director_filmography_stats(c.clean("title_basics"), c.clean("title_principals"), c.clean("title_ratings"))
+    return A.director_filmography_stats(
+        c.clean("title_basics", where=MOVIES), c.clean("title_principals", where=DIRECTORS), c.clean("title_ratings")
+    )
 
 
 def director_credit_disagreement(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
-    return A.director_credit_disagreement(c.clean("title_basics"), c.clean("title_crew"), c.clean("title_principals"))
+    return A.director_credit_disagreement(
+        c.clean("title_basics", where=MOVIES), c.clean("title_crew"), c.clean("title_principals", where=DIRECTORS)
+    )
 
 
 def series_episode_counts(spark: SparkSession, root: str) -> DataFrame:
