@@ -8,9 +8,9 @@ prolific person adds rows linearly, not quadratically. Only the measures that
 are defined on pairs (shared-title counts, PageRank's neighbour degrees, cast
 overlap) build pairs, from each title's own short credit list.
 
-Iterative jobs cut their lineage each round with reliable checkpoints in the
-session's checkpoint folder, so a lost executor recomputes one round, not the
-whole history.
+Iterative jobs cut their lineage at each materialised round by writing it to
+the session's checkpoint folder and reading it back, so a lost executor
+recomputes at most the rounds since then, not the whole history.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.analytics import valid_credits
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import materialise
 
 PERFORMING = ("actor", "actress", "self")
 
@@ -33,8 +33,31 @@ def title_people(principals: DataFrame, categories=None) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df)
+
+
+def _numbered(values: DataFrame, column: str, id_name: str) -> DataFrame:
+    """Distinct values of ``column`` with 64-bit ids that sort like the values.
+
+    A range-partitioned sort followed by ``monotonically_increasing_id`` gives
+    ids increasing with the text (the id is the partition index in the high bits
+    and the row's place in the partition in the low bits), computed in
+    parallel without collecting anything.
+    """
+    return _cut(
+        values.select(column).distinct().orderBy(column).select(column, F.monotonically_increasing_id().alias(id_name))
+    )
+
+
+def numbered_incidence(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (tconst, nconst) incidence as (tid, pid) ids, and the (pid, nconst) map.
+
+    Iterative rounds then join and aggregate on longs instead of strings.
+    """
+    people = _numbered(edges, "nconst", "pid")
+    titles = _numbered(edges, "tconst", "tid")
+    numbered = _cut(edges.join(people, "nconst").join(titles, "tconst").select("tid", "pid"))
+    return numbered, people
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -42,22 +65,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     ``edges`` is the distinct (tconst, nconst) incidence table. Each round moves
     every person's label to the smallest label among the people sharing a title
-    with them, by way of the titles; it stops when no label changes.
+    with them, by way of the titles; it stops when no label changes. Labels are
+    ids that sort like the nconst text.
     """
-    edges = _cut(edges)
-    labels = _cut(edges.select("nconst").distinct().withColumn("component", F.col("nconst")))
+    incidence, people = numbered_incidence(edges)
+    labels = _cut(people.select("pid", F.col("pid").alias("label")))
     for _ in range(max_rounds):
-        per_title = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
-        updated = _cut(edges.join(per_title, "tconst").groupBy("nconst").agg(F.min("component").alias("component")))
+        per_title = incidence.join(labels, "pid").groupBy("tid").agg(F.min("label").alias("label"))
+        updated = _cut(incidence.join(per_title, "tid").groupBy("pid").agg(F.min("label").alias("label")))
         changed = (
-            updated.join(labels.withColumnRenamed("component", "old"), "nconst")
-            .where(F.col("component") < F.col("old"))
+            updated.join(labels.withColumnRenamed("label", "old"), "pid")
+            .where(F.col("label") < F.col("old"))
             .limit(1)
             .count()
         )
         labels = updated
         if changed == 0:
-            return labels
+            names = people.select(F.col("pid").alias("label"), F.col("nconst").alias("component"))
+            return labels.join(people, "pid").join(names, "label").select("nconst", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
@@ -68,25 +93,27 @@ def degrees_of_separation(edges: DataFrame, source: str | None = None, max_round
     of the newly reached people, then those titles' people not reached before.
     ``source`` defaults to the smallest nconst in ``edges``.
     """
-    edges = _cut(edges)
-    if source is None:
-        source = edges.select(F.min("nconst")).first()[0]
-        if source is None:
-            return edges.sparkSession.createDataFrame([], "nconst string, distance int")
     spark = edges.sparkSession
-    reached = _cut(spark.createDataFrame([(source, 0)], "nconst string, distance int"))
-    seen_titles = spark.createDataFrame([], "tconst string")
+    incidence, people = numbered_incidence(edges)
+    if source is None:
+        first = people.orderBy("pid").select("nconst").limit(1).collect()
+        if not first:
+            return spark.createDataFrame([], "nconst string, distance int")
+        source = first[0][0]
+    start = people.where(F.col("nconst") == source).select("pid", F.lit(0).alias("distance"))
+    reached = _cut(start)
     frontier = reached
+    seen_titles = spark.createDataFrame([], "tid bigint")
     distance = 0
     for _ in range(max_rounds):
         titles = _cut(
-            edges.join(frontier.select("nconst"), "nconst").select("tconst").distinct().join(seen_titles, "tconst", "left_anti")
+            incidence.join(frontier.select("pid"), "pid").select("tid").distinct().join(seen_titles, "tid", "left_anti")
         )
-        people = edges.join(titles, "tconst").select("nconst").distinct().join(reached, "nconst", "left_anti")
+        newly = incidence.join(titles, "tid").select("pid").distinct().join(reached, "pid", "left_anti")
         distance += 1
-        frontier = _cut(people.withColumn("distance", F.lit(distance)))
+        frontier = _cut(newly.withColumn("distance", F.lit(distance)))
         if frontier.limit(1).count() == 0:
-            return reached
+            return reached.join(people, "pid").select("nconst", F.col("distance").cast("int"))
         reached = _cut(reached.unionByName(frontier))
         seen_titles = _cut(seen_titles.unionByName(titles))
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
@@ -111,41 +138,54 @@ def coappearance_pairs(edges: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 200
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300, rounds_per_check: int = 5
 ) -> DataFrame:
     """PageRank of people over the simple co-credit graph (each linked pair
-    once, in both directions). Stops when the total absolute change of a round
-    is below ``tolerance``."""
-    pairs = co_credit_pairs(edges).select("nconst_a", "nconst_b")
-    links = pairs.select(F.col("nconst_a").alias("src"), F.col("nconst_b").alias("dst")).unionByName(
-        pairs.select(F.col("nconst_b").alias("src"), F.col("nconst_a").alias("dst"))
-    )
+    once, in both directions).
+
+    Rounds are planned lazily and materialised in the checkpoint folder every
+    ``rounds_per_check`` rounds; the run stops at such a point when the last
+    round changed the ranks by less than ``tolerance`` in total (ranks sum to 1).
+    """
+    incidence, people = numbered_incidence(edges)
+    a = incidence.select("tid", F.col("pid").alias("src"))
+    b = incidence.select("tid", F.col("pid").alias("dst"))
+    # Each linked pair once per direction, from each title's own credits.
+    links = a.join(b, "tid").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Each round joins the links with the rank table, one row per person.
+    # Adaptive execution measures that table at run time and broadcasts it
+    # while it is under the broadcast threshold; past it the join shuffles.
     links = _cut(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    nodes = _cut(degree.select(F.col("src").alias("nconst")))
+    nodes = _cut(links.select(F.col("src").alias("pid")).distinct())
     n = nodes.count()
+    spark = edges.sparkSession
     if n == 0:
-        return edges.sparkSession.createDataFrame([], "nconst string, rank double")
+        return spark.createDataFrame([], "nconst string, rank double")
     base = (1.0 - damping) / n
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
-        spread = (
-            links.join(ranks.withColumnRenamed("nconst", "src"), "src")
+
+    def step(ranks: DataFrame) -> DataFrame:
+        inflow = (
+            links.join(ranks.withColumnRenamed("pid", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        updated = _cut(
-            spread.select(F.col("dst").alias("nconst"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
-        )
-        change = (
-            updated.join(ranks.withColumnRenamed("rank", "old"), "nconst")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
-        )
-        ranks = updated
+        return inflow.select(F.col("dst").alias("pid"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
+
+    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check - 1):
+            ranks = step(ranks)
+        before = ranks
+        ranks = step(before)
+        ranks = _cut(ranks.join(before.withColumnRenamed("rank", "old"), "pid"))
+        done += rounds_per_check
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = ranks.drop("old")
         if change is not None and change < tolerance:
             break
-    return ranks
+    return ranks.join(people, "pid").select("nconst", "rank")
 
 
 def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:

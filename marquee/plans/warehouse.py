@@ -26,7 +26,7 @@ from marquee.operators.clean import clean_table
 from marquee.operators.history import ratings_as_of, upsert_ratings
 from marquee.operators.quality import validate_credits, validate_titles
 from marquee.schemas import CATALOGUE_TABLES, DUMP_SUFFIX
-from marquee.session import ensure_checkpoint_dir, work_root
+from marquee.session import materialise, work_root
 from marquee.sources import delimited, landing
 from marquee.sources.catalogue import Catalogue
 
@@ -129,7 +129,7 @@ class Warehouse:
         """Write a clean table for every raw table of ``names``; raw is only read.
 
         An existing clean table is kept unless ``refresh`` is true. Returns the
-        clean ``title_basics``.
+        clean ``title_basics`` (None when there is none).
         """
         for name in names:
             if not self.has_table(RAW, name):
@@ -138,7 +138,7 @@ class Warehouse:
                 self.replace_table(clean_table(self.table(RAW, name), name), CLEAN, name)
             else:
                 self.register(CLEAN, name)
-        return self.table(CLEAN, "title_basics")
+        return self.table(CLEAN, "title_basics") if self.has_table(CLEAN, "title_basics") else None
 
     # -- publishing ----------------------------------------------------------
 
@@ -169,16 +169,16 @@ class Warehouse:
         """Merge ratings snapshots into ``clean.<name>`` by title, in place.
 
         The table starts as the clean ratings as of their base date. The merge
-        reads the table, so the merged rows are checkpointed first, which cuts
-        the lineage to the old files before they are replaced. Merging the same
+        reads the table, so the merged rows are materialised in the checkpoint
+        folder first, which cuts the lineage to the old files before they are
+        replaced. Merging the same
         history again changes nothing.
         """
         if self.has_table(CLEAN, name):
             current = self.table(CLEAN, name)
         else:
             current = ratings_as_of(self.table(CLEAN, "title_ratings"))
-        ensure_checkpoint_dir(self.spark)
-        merged = upsert_ratings(current, history).checkpoint(eager=True)
+        merged = materialise(upsert_ratings(current, history))
         return self.replace_table(merged, CLEAN, name)
 
     def run_full_refresh(self, folder: str) -> DataFrame:
@@ -275,7 +275,8 @@ def partitioned_credits(spark: SparkSession, root: str) -> DataFrame:
 def current_ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored current-ratings table after merging every snapshot under ``root``."""
     wh = Warehouse(spark, default_location(spark, root, "warehouse"), raw_root=root)
-    wh.build_clean_layer(names=("title_ratings",))
+    if not wh.has_table(CLEAN, "title_ratings"):
+        wh.replace_table(clean_table(wh.table(RAW, "title_ratings"), "title_ratings"), CLEAN, "title_ratings")
     return wh.upsert_current_ratings(Catalogue(spark, root).raw("ratings_history"))
 
 

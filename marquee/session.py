@@ -59,3 +59,18 @@ def work_root(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
+
+
+def materialise(df):
+    """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows
+    once: a checkpoint of an uncached DataFrame computes them a second time to
+    write them. A lost executor then recomputes nothing before this point.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/marquee-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -137,15 +137,21 @@ def run_to_table(state: DataFrame, table_path: str, checkpoint: str) -> Streamin
     return _run(query)
 
 
-def current_ratings(spark: SparkSession, folder: str, table_path: str, checkpoint: str) -> DataFrame:
+def current_ratings(
+    spark: SparkSession, folder: str, table_path: str, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
     """Stream the ratings history under ``folder`` into the current-ratings
     table at ``table_path`` and return the table."""
-    run_to_table(current_ratings_state(read_history_stream(spark, folder)), table_path, checkpoint)
+    source = read_history_stream(spark, folder, max_files_per_trigger)
+    run_to_table(current_ratings_state(source), table_path, checkpoint)
     return spark.read.parquet(table_path)
 
 
-def daily_row_counts(spark: SparkSession, folder: str, table_path: str, checkpoint: str) -> DataFrame:
+def daily_row_counts(
+    spark: SparkSession, folder: str, table_path: str, checkpoint: str, max_files_per_trigger: int = 32
+) -> DataFrame:
     """Stream the ratings history under ``folder`` into per-dump-date row
     counts at ``table_path`` and return the table."""
-    run_to_table(daily_row_counts_state(read_history_stream(spark, folder)), table_path, checkpoint)
+    source = read_history_stream(spark, folder, max_files_per_trigger)
+    run_to_table(daily_row_counts_state(source), table_path, checkpoint)
     return spark.read.parquet(table_path)
