@@ -287,3 +287,31 @@ def original_title_mismatch(akas: DataFrame, basics: DataFrame) -> DataFrame:
         .where(~F.col("title").eqNullSafe(F.col("originalTitle")))
         .select("tconst", F.col("ordering").cast("string"), F.col("title").alias("aka_title"), "originalTitle")
     )
+
+
+def genre_share_by_decade(basics: DataFrame) -> DataFrame:
+    """Per release decade and genre: titles carrying the genre, all titles of
+    the decade with a year, and the genre's share of them."""
+    dated = basics.where(F.col("startYear").isNotNull()).select("tconst", "genres", decade("startYear").alias("decade"))
+    per_decade = dated.groupBy("decade").agg(F.count(F.lit(1)).alias("decade_titles"))
+    per_genre = (
+        dated.select("decade", F.explode(distinct_items("genres")).alias("genre"))
+        .groupBy("decade", "genre")
+        .agg(F.count(F.lit(1)).alias("titles"))
+    )
+    return per_genre.join(per_decade, "decade").select(
+        F.col("decade").cast("int"),
+        "genre",
+        F.col("titles").cast("bigint"),
+        F.col("decade_titles").cast("bigint"),
+        (F.col("titles") / F.col("decade_titles")).cast("double").alias("share"),
+    )
+
+
+def director_writer_overlap(crew: DataFrame, basics: DataFrame) -> DataFrame:
+    """(title, person) pairs where the person is both a listed director and a
+    listed writer of the title, with the title's type (NULL if unknown)."""
+    both = crew.select(
+        "tconst", F.explode(F.array_intersect(distinct_items("directors"), distinct_items("writers"))).alias("nconst")
+    )
+    return both.join(basics.select("tconst", "titleType"), "tconst", "left").select("tconst", "nconst", "titleType")

@@ -115,3 +115,12 @@ def original_title_mismatch(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     # The ordering is reported as given, so the akas keep their text columns.
     return A.original_title_mismatch(nullify_placeholder(c.raw("title_akas")), c.clean("title_basics"))
+
+
+def genre_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return A.genre_share_by_decade(Catalogue(spark, root).clean("title_basics"))
+
+
+def director_writer_overlap(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return A.director_writer_overlap(c.clean("title_crew"), c.clean("title_basics"))
