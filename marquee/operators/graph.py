@@ -199,17 +199,16 @@ def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared:
     the most prolific people, whose titles would pair up quadratically, never
     generate candidates; every candidate is then verified by an exact count.
     """
-    members = edges.join(titles, "tconst")
+    members = _cut(edges.join(titles, "tconst"))
     freq = members.groupBy("nconst").agg(F.count(F.lit(1)).alias("freq"))
     ranked = members.join(freq, "nconst")
-    order_key = F.struct("freq", "nconst")
-    sizes = ranked.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _cut(members.groupBy("tconst").agg(F.count(F.lit(1)).alias("size")))
     drop_n = min_shared - 1
     heaviest_first = Window.partitionBy("tconst").orderBy(F.desc("freq"), F.desc("nconst"))
     prefix = ranked.withColumn("_r", F.row_number().over(heaviest_first)).where(F.col("_r") > drop_n).select("tconst", "nconst")
     a = prefix.select(F.col("tconst").alias("t_a"), "nconst")
     b = prefix.select(F.col("tconst").alias("t_b"), "nconst")
-    candidates = a.join(b, "nconst").where(F.col("t_a") < F.col("t_b")).select("t_a", "t_b").distinct()
+    candidates = _cut(a.join(b, "nconst").where(F.col("t_a") < F.col("t_b")).select("t_a", "t_b").distinct())
     shared = (
         candidates.join(members.select(F.col("tconst").alias("t_a"), "nconst"), "t_a")
         .join(members.select(F.col("tconst").alias("t_b"), "nconst"), ["t_b", "nconst"])
