@@ -15,6 +15,7 @@ published as temporary views under their bare names for analysts.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -68,10 +69,23 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Create or wholly replace table ``layer.name`` with the rows of ``df``."""
+        self._write(df, layer, name)
+        return self.register(layer, name)
+
+    def _write(self, df: DataFrame, layer: str, name: str) -> None:
         if layer == RAW and self.raw_root:
             raise ValueError("the raw layer of this warehouse is read-only")
         df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.register(layer, name)
+
+    def replace_tables(self, tables: dict[str, DataFrame], layer: str, workers: int = 8) -> None:
+        """Replace several tables of one layer, writing them as concurrent Spark
+        jobs (a gzip dump is read by a single task, so one table at a time
+        would leave most of the cluster idle), then register them."""
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+            for future in [pool.submit(self._write, df, layer, name) for name, df in tables.items()]:
+                future.result()
+        for name in tables:
+            self.register(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
@@ -109,9 +123,12 @@ class Warehouse:
         clashes = sorted({t for t in names if names.count(t) > 1})
         if clashes:
             raise ValueError(f"several files map to the same table: {clashes}")
+        self.replace_tables(
+            {t: delimited.read_dump(self.spark, path, partitions=partitions) for t, path in plan}, RAW
+        )
         counts = []
-        for table_name, path in plan:
-            raw = self.replace_table(delimited.read_dump(self.spark, path, partitions=partitions), RAW, table_name)
+        for table_name, _ in plan:
+            raw = self.table(RAW, table_name)
             counts.append(
                 raw.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(table_name).alias("table_name"),
@@ -131,12 +148,11 @@ class Warehouse:
         An existing clean table is kept unless ``refresh`` is true. Returns the
         clean ``title_basics`` (None when there is none).
         """
-        for name in names:
-            if not self.has_table(RAW, name):
-                continue
-            if refresh or not self.has_table(CLEAN, name):
-                self.replace_table(clean_table(self.table(RAW, name), name), CLEAN, name)
-            else:
+        present = [name for name in names if self.has_table(RAW, name)]
+        rebuild = [name for name in present if refresh or not self.has_table(CLEAN, name)]
+        self.replace_tables({name: clean_table(self.table(RAW, name), name) for name in rebuild}, CLEAN)
+        for name in present:
+            if name not in rebuild:
                 self.register(CLEAN, name)
         return self.table(CLEAN, "title_basics") if self.has_table(CLEAN, "title_basics") else None
 
