@@ -228,8 +228,11 @@ def export_views_csv(views: dict[str, DataFrame], folder: str, spark: SparkSessi
     """Write each view as a folder of CSV files with headers under ``folder``
     (replacing earlier exports) and return the rows read back per view."""
     folder = folder.rstrip("/")
-    for name, df in views.items():
-        delimited.write_csv(df, f"{folder}/{name}")
+    # Independent writes, submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(views)))) as pool:
+        writes = [pool.submit(delimited.write_csv, df, f"{folder}/{name}") for name, df in views.items()]
+        for future in writes:
+            future.result()
     return view_counts({name: delimited.read_csv(spark, f"{folder}/{name}") for name in views})
 
 
