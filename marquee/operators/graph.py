@@ -1,12 +1,13 @@
 """The co-credit graph: people linked by being credited on the same title.
 
-The graph is never materialised as all pairs of people where it is not
-needed. Connected components and distances propagate over the bipartite
-person-title graph instead (each round is two joins and two grouped
-aggregations over the credits), so a title's people are never paired up and a
-prolific person adds rows linearly, not quadratically. Only the measures that
-are defined on pairs (shared-title counts, PageRank's neighbour degrees, cast
-overlap) build pairs, from each title's own short credit list.
+No job pairs up all the people of a title or all the titles of a person.
+Connected components, distances and PageRank propagate over the bipartite
+person-title graph (each round is joins and grouped aggregations over the
+credits), so a title with very many people, or a person with very many titles,
+adds rows linearly, not quadratically. Measures defined on pairs sharing
+several items (shared-title counts, cast overlap, PageRank's correction for
+pairs linked by more than one title) use exact prefix filtering, which never
+generates pairs from an item that is the largest of its members.
 
 Iterative jobs cut their lineage at each materialised round by writing it to
 the session's checkpoint folder and reading it back, so a lost executor
@@ -119,38 +120,144 @@ def degrees_of_separation(edges: DataFrame, source: str | None = None, max_round
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def co_credit_pairs(edges: DataFrame) -> DataFrame:
-    """Every ordered pair (a, b), a < b, of people sharing a title, with the
-    number of titles they share. Pairs come from each title's own credits."""
-    a = edges.select("tconst", F.col("nconst").alias("nconst_a"))
-    b = edges.select("tconst", F.col("nconst").alias("nconst_b"))
-    return (
-        a.join(b, "tconst")
-        .where(F.col("nconst_a") < F.col("nconst_b"))
-        .groupBy("nconst_a", "nconst_b")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("shared_titles"))
+def pairs_sharing(incidence: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:
+    """Every pair of members (a < b) sharing at least ``min_shared`` items, with
+    the exact number of shared items, without pairing up all members of an item.
+
+    Prefix filtering: items are ordered by how many members they have (then by
+    id), and each member's ``min_shared - 1`` largest items are left out of its
+    *prefix*. Two members sharing at least ``min_shared`` items always share an
+    item inside both prefixes (the smallest shared item in that order), so pairs
+    generated from prefix items alone find every answer. An item holding a large
+    share of all rows is the largest item of all its members and never generates
+    pairs. Each candidate is then counted exactly by walking the titles of its
+    member with fewer items and looking them up for the other.
+    """
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
+    inc = _cut(incidence.select(F.col(item).alias("item"), F.col(member).alias("member")).distinct())
+    sizes = inc.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    ranked = inc.join(sizes, "item")
+    drop = min_shared - 1
+    if drop:
+        # Top rows per member: filtered row numbers are planned with a partial
+        # group limit before the shuffle, so a member with very many items
+        # sends at most ``drop`` rows per task.
+        largest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("item"))
+        largest = ranked.withColumn("_r", F.row_number().over(largest_first)).where(F.col("_r") <= drop)
+        prefix = ranked.join(largest.select("member", "item"), ["member", "item"], "left_anti")
+    else:
+        prefix = ranked
+    a = prefix.select("item", F.col("member").alias("a"))
+    b = prefix.select("item", F.col("member").alias("b"))
+    candidates = _cut(a.join(b, "item").where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    counts = inc.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
+    oriented = (
+        candidates.join(counts.select(F.col("member").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(counts.select(F.col("member").alias("b"), F.col("n").alias("n_b")), "b")
+        .select(
+            "a",
+            "b",
+            F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("light"),
+            F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("heavy"),
+        )
     )
+    walked = oriented.join(inc.select(F.col("member").alias("light"), "item"), "light")
+    shared = (
+        walked.join(inc.select(F.col("member").alias("heavy"), "item"), ["heavy", "item"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    return shared.select(F.col("a").alias(member + "_a"), F.col("b").alias(member + "_b"), F.col("shared").cast("bigint"))
+
 
+def coappearance_pairs(edges: DataFrame, min_shared: int = 3, pair_limit: int = 200) -> DataFrame:
+    """Pairs of people sharing at least ``min_shared`` titles.
 
-def coappearance_pairs(edges: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Pairs of people sharing at least ``min_shared`` titles."""
-    return co_credit_pairs(edges).where(F.col("shared_titles") >= min_shared)
+    When every title has at most ``pair_limit`` people, pairs are counted
+    directly from each title's own credits (at most ``pair_limit`` squared per
+    title); otherwise :func:`pairs_sharing` keeps large titles from pairing up
+    their people. Both are exact.
+    """
+    edges = _cut(edges.select("tconst", "nconst").distinct())
+    largest = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("size")).agg(F.max("size")).first()[0] or 0
+    if largest <= pair_limit:
+        a = edges.select("tconst", F.col("nconst").alias("nconst_a"))
+        b = edges.select("tconst", F.col("nconst").alias("nconst_b"))
+        counted = (
+            a.join(b, "tconst")
+            .where(F.col("nconst_a") < F.col("nconst_b"))
+            .groupBy("nconst_a", "nconst_b")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("shared_titles"))
+        )
+        return counted.where(F.col("shared_titles") >= min_shared)
+    pairs = pairs_sharing(edges, "tconst", "nconst", min_shared)
+    return pairs.select("nconst_a", "nconst_b", F.col("shared").alias("shared_titles"))
+
+
+def _iterate_ranks(step, start: DataFrame, tolerance: float, max_rounds: int, rounds_per_check: int) -> DataFrame:
+    """Apply ``step`` to a (pid, rank) table until the total change of a round
+    is below ``tolerance``; rounds are materialised every ``rounds_per_check``."""
+    ranks = _cut(start)
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check - 1):
+            ranks = step(ranks)
+        before = ranks
+        ranks = _cut(step(before).join(before.withColumnRenamed("rank", "old"), "pid"))
+        done += rounds_per_check
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = ranks.drop("old")
+        if change is not None and change < tolerance:
+            break
+    return ranks
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300, rounds_per_check: int = 5
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-7,
+    max_rounds: int = 300,
+    rounds_per_check: int = 5,
+    pair_limit: int = 200,
 ) -> DataFrame:
-    """PageRank of people over the simple co-credit graph (each linked pair
-    once, in both directions).
+    """PageRank of people over the simple co-credit graph: each linked pair
+    counts once, however many titles it shares.
+
+    Two exact plans, chosen from the largest title:
+
+    * every title has at most ``pair_limit`` people: the links are built once
+      from each title's own credits (at most ``pair_limit`` squared pairs per
+      title) and every round is one join with the rank table and one grouped sum;
+    * otherwise ranks flow over the person-title incidence: with
+      x(u) = rank(u) / deg(u), a person receives the sum of x over the people of
+      each of their titles, minus their own x once per title, minus (m - 1) x(u)
+      for every person u sharing m >= 2 titles with them (pairs from
+      :func:`pairs_sharing`), and degrees are corrected the same way. Each
+      round is linear in the credits, and a title holding a large share of all
+      people is one grouped sum instead of all its pairs.
 
     Rounds are planned lazily and materialised in the checkpoint folder every
     ``rounds_per_check`` rounds; the run stops at such a point when the last
     round changed the ranks by less than ``tolerance`` in total (ranks sum to 1).
     """
+    spark = edges.sparkSession
     incidence, people = numbered_incidence(edges)
+    title_size = _cut(incidence.groupBy("tid").agg(F.count(F.lit(1)).alias("size")))
+    largest = title_size.agg(F.max("size")).first()[0] or 0
+    if largest <= pair_limit:
+        ranks = _pagerank_over_links(incidence, damping, tolerance, max_rounds, rounds_per_check)
+    else:
+        ranks = _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds, rounds_per_check)
+    if ranks is None:
+        return spark.createDataFrame([], "nconst string, rank double")
+    return ranks.join(people, "pid").select("nconst", "rank")
+
+
+def _pagerank_over_links(incidence, damping, tolerance, max_rounds, rounds_per_check):
     a = incidence.select("tid", F.col("pid").alias("src"))
     b = incidence.select("tid", F.col("pid").alias("dst"))
-    # Each linked pair once per direction, from each title's own credits.
     links = a.join(b, "tid").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # Each round joins the links with the rank table, one row per person.
@@ -159,9 +266,8 @@ def pagerank(
     links = _cut(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     nodes = _cut(links.select(F.col("src").alias("pid")).distinct())
     n = nodes.count()
-    spark = edges.sparkSession
     if n == 0:
-        return spark.createDataFrame([], "nconst string, rank double")
+        return None
     base = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -172,20 +278,50 @@ def pagerank(
         )
         return inflow.select(F.col("dst").alias("pid"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
 
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_check - 1):
-            ranks = step(ranks)
-        before = ranks
-        ranks = step(before)
-        ranks = _cut(ranks.join(before.withColumnRenamed("rank", "old"), "pid"))
-        done += rounds_per_check
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = ranks.drop("old")
-        if change is not None and change < tolerance:
-            break
-    return ranks.join(people, "pid").select("nconst", "rank")
+    return _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance, max_rounds, rounds_per_check)
+
+
+def _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds, rounds_per_check):
+    repeated = _cut(
+        pairs_sharing(incidence, "tid", "pid", 2).select(
+            F.col("pid_a").alias("u"), F.col("pid_b").alias("v"), (F.col("shared") - 1).alias("extra")
+        )
+    )
+    # Both directions of each repeated pair: (from, to, extra shared titles).
+    extra = repeated.select(F.col("u").alias("src"), F.col("v").alias("dst"), "extra").unionByName(
+        repeated.select(F.col("v").alias("src"), F.col("u").alias("dst"), "extra")
+    )
+    per_person = incidence.join(title_size, "tid").groupBy("pid").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum(F.col("size") - 1).alias("slots")
+    )
+    over_count = extra.groupBy(F.col("dst").alias("pid")).agg(F.sum("extra").alias("over"))
+    nodes = _cut(
+        per_person.join(over_count, "pid", "left")
+        .select("pid", "titles", (F.col("slots") - F.coalesce(F.col("over"), F.lit(0))).alias("deg"))
+        .where(F.col("deg") > 0)
+    )
+    n = nodes.count()
+    if n == 0:
+        return None
+    base = (1.0 - damping) / n
+    linked = _cut(incidence.join(nodes.select("pid"), "pid"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        x = ranks.join(nodes, "pid").select("pid", "titles", (F.col("rank") / F.col("deg")).alias("x"))
+        per_title = linked.join(x.select("pid", "x"), "pid").groupBy("tid").agg(F.sum("x").alias("s"))
+        gathered = linked.join(per_title, "tid").groupBy("pid").agg(F.sum("s").alias("gathered"))
+        corrections = (
+            extra.join(x.select(F.col("pid").alias("src"), "x"), "src")
+            .groupBy(F.col("dst").alias("pid"))
+            .agg(F.sum(F.col("extra") * F.col("x")).alias("correction"))
+        )
+        inflow = x.join(gathered, "pid").join(corrections, "pid", "left").select(
+            "pid",
+            (F.col("gathered") - F.col("titles") * F.col("x") - F.coalesce(F.col("correction"), F.lit(0.0))).alias("inflow"),
+        )
+        return inflow.select("pid", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
+
+    return _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance, max_rounds, rounds_per_check)
 
 
 def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
@@ -193,28 +329,15 @@ def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared:
     other titles by Jaccard overlap of credited people, among pairs sharing at
     least ``min_shared`` people.
 
-    Candidate pairs come from prefix filtering: people are ordered from least
-    to most credited, and a pair sharing at least ``min_shared`` people must
-    share one outside each title's ``min_shared - 1`` most credited people. So
-    the most prolific people, whose titles would pair up quadratically, never
-    generate candidates; every candidate is then verified by an exact count.
+    Candidate pairs come from :func:`pairs_sharing` (prefix filtering over
+    people ordered by how many titles they hold), so the most prolific people,
+    whose titles would pair up quadratically, never generate candidates, and
+    every pair is counted exactly.
     """
     members = _cut(edges.join(titles, "tconst"))
-    freq = members.groupBy("nconst").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = members.join(freq, "nconst")
-    sizes = _cut(members.groupBy("tconst").agg(F.count(F.lit(1)).alias("size")))
-    drop_n = min_shared - 1
-    heaviest_first = Window.partitionBy("tconst").orderBy(F.desc("freq"), F.desc("nconst"))
-    prefix = ranked.withColumn("_r", F.row_number().over(heaviest_first)).where(F.col("_r") > drop_n).select("tconst", "nconst")
-    a = prefix.select(F.col("tconst").alias("t_a"), "nconst")
-    b = prefix.select(F.col("tconst").alias("t_b"), "nconst")
-    candidates = _cut(a.join(b, "nconst").where(F.col("t_a") < F.col("t_b")).select("t_a", "t_b").distinct())
-    shared = (
-        candidates.join(members.select(F.col("tconst").alias("t_a"), "nconst"), "t_a")
-        .join(members.select(F.col("tconst").alias("t_b"), "nconst"), ["t_b", "nconst"])
-        .groupBy("t_a", "t_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    sizes = members.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
+    shared = pairs_sharing(members, "nconst", "tconst", min_shared).select(
+        F.col("tconst_a").alias("t_a"), F.col("tconst_b").alias("t_b"), "shared"
     )
     scored = (
         shared.join(sizes.select(F.col("tconst").alias("t_a"), F.col("size").alias("size_a")), "t_a")

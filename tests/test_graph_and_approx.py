@@ -76,7 +76,8 @@ def test_degrees_match_bfs(spark, catalogue):
     assert got == dist
 
 
-def test_pagerank_matches_power_iteration(spark, incidence):
+@pytest.mark.parametrize("pair_limit", [200, 0])
+def test_pagerank_matches_power_iteration(spark, incidence, pair_limit):
     neighbours = defaultdict(set)
     for members in people_by_title(incidence).values():
         for a in members:
@@ -91,7 +92,8 @@ def test_pagerank_matches_power_iteration(spark, incidence):
         new = np.full(len(nodes), 0.15 / len(nodes))
         np.add.at(new, dst, 0.85 * rank[src] / deg[src])
         rank = new
-    got = {r.nconst: r.rank for r in jobs.person_pagerank(spark, data_root("sf0.01")).collect()}
+    edges = graph.title_people(Catalogue(spark, data_root("sf0.01")).clean("title_principals"))
+    got = {r.nconst: r.rank for r in graph.pagerank(edges, pair_limit=pair_limit).collect()}
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for n in nodes:
@@ -193,3 +195,39 @@ def test_rating_model_beats_mean(spark):
     ).first()
     assert 1 <= lo and hi <= 10
     assert rmse_model <= 1.02 * rmse_mean
+
+
+def test_pairs_sharing_with_a_huge_item(spark):
+    # made-up incidence: one item holds most members, a few small items overlap
+    rows = [("big", f"m{i:03d}") for i in range(120)]
+    rows += [("s1", "m001"), ("s1", "m002"), ("s1", "m003"), ("s2", "m001"), ("s2", "m002"), ("s3", "m002"), ("s3", "m003"),
+             ("s4", "m001"), ("s4", "m002"), ("s5", "x1"), ("s5", "x2"), ("s6", "x1"), ("s6", "x2"), ("s6", "x1")]
+    df = spark.createDataFrame(rows, "tconst string, nconst string")
+    members = defaultdict(set)
+    for t, n in set(rows):
+        members[n].add(t)
+    for k in (2, 3, 4):
+        want = {}
+        names = sorted(members)
+        for i, a in enumerate(names):
+            for b in names[i + 1:]:
+                shared = len(members[a] & members[b])
+                if shared >= k:
+                    want[(a, b)] = shared
+        got = {(r.nconst_a, r.nconst_b): r.shared for r in graph.pairs_sharing(df, "tconst", "nconst", k).collect()}
+        assert got == want, k
+
+
+@pytest.mark.parametrize("pair_limit", [200, 0])
+def test_coappearance_pairs_both_plans(catalogue, incidence, pair_limit):
+    by_title = people_by_title(incidence)
+    shared = Counter()
+    for members in by_title.values():
+        members = sorted(members)
+        for i, a in enumerate(members):
+            for b in members[i + 1:]:
+                shared[(a, b)] += 1
+    want = {k: v for k, v in shared.items() if v >= 3}
+    edges = graph.title_people(catalogue.clean("title_principals"))
+    got = {(r.nconst_a, r.nconst_b): r.shared_titles for r in graph.coappearance_pairs(edges, pair_limit=pair_limit).collect()}
+    assert got == want
