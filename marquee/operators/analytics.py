@@ -256,14 +256,16 @@ def _credited_people(principals: DataFrame, crew: DataFrame) -> DataFrame:
 
 def people_without_credits(names: DataFrame, principals: DataFrame, crew: DataFrame) -> DataFrame:
     """People who hold no credit and appear in no crew list."""
-    credited = _credited_people(principals, crew).select("nconst")
+    # Distinct first: a prolific person collapses to one row per task before the
+    # shuffle, so the anti join's build side holds no hot key.
+    credited = _credited_people(principals, crew).select("nconst").distinct()
     return names.select("nconst", "primaryName").join(credited, "nconst", "left_anti")
 
 
 def knownfor_without_credit(names: DataFrame, principals: DataFrame, crew: DataFrame) -> DataFrame:
     """Known-for (person, title) pairs without a credit or crew entry behind them."""
     known = names.select("nconst", F.explode(distinct_items("knownForTitles")).alias("tconst"))
-    return known.join(_credited_people(principals, crew), ["nconst", "tconst"], "left_anti")
+    return known.join(_credited_people(principals, crew).distinct(), ["nconst", "tconst"], "left_anti")
 
 
 def akas_region_coverage(akas: DataFrame) -> DataFrame:
