@@ -37,26 +37,28 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialise(df)
 
 
-def _numbered(values: DataFrame, column: str, id_name: str) -> DataFrame:
-    """Distinct values of ``column`` with 64-bit ids that sort like the values.
+def _numbered(values: DataFrame, column: str, id_name: str, ordered: bool) -> DataFrame:
+    """Distinct values of ``column`` with unique 64-bit ids.
 
-    A range-partitioned sort followed by ``monotonically_increasing_id`` gives
-    ids increasing with the text (the id is the partition index in the high bits
-    and the row's place in the partition in the low bits), computed in
-    parallel without collecting anything.
+    With ``ordered``, the ids sort like the values: a range-partitioned sort
+    followed by ``monotonically_increasing_id`` (the partition index in the high
+    bits, the row's place in the partition in the low bits). Both are computed
+    in parallel without collecting anything.
     """
-    return _cut(
-        values.select(column).distinct().orderBy(column).select(column, F.monotonically_increasing_id().alias(id_name))
-    )
+    distinct = values.select(column).distinct()
+    if ordered:
+        distinct = distinct.orderBy(column)
+    return _cut(distinct.select(column, F.monotonically_increasing_id().alias(id_name)))
 
 
-def numbered_incidence(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def numbered_incidence(edges: DataFrame, ordered: bool = False) -> tuple[DataFrame, DataFrame]:
     """The (tconst, nconst) incidence as (tid, pid) ids, and the (pid, nconst) map.
 
     Iterative rounds then join and aggregate on longs instead of strings.
+    ``ordered`` makes person ids sort like the nconst text.
     """
-    people = _numbered(edges, "nconst", "pid")
-    titles = _numbered(edges, "tconst", "tid")
+    people = _numbered(edges, "nconst", "pid", ordered)
+    titles = _numbered(edges, "tconst", "tid", False)
     numbered = _cut(edges.join(people, "nconst").join(titles, "tconst").select("tid", "pid"))
     return numbered, people
 
@@ -69,7 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     with them, by way of the titles; it stops when no label changes. Labels are
     ids that sort like the nconst text.
     """
-    incidence, people = numbered_incidence(edges)
+    incidence, people = numbered_incidence(edges, ordered=True)
     labels = _cut(people.select("pid", F.col("pid").alias("label")))
     for _ in range(max_rounds):
         per_title = incidence.join(labels, "pid").groupBy("tid").agg(F.min("label").alias("label"))
@@ -91,32 +93,29 @@ def degrees_of_separation(edges: DataFrame, source: str | None = None, max_round
     """Fewest co-credit links from ``source`` to every reachable person.
 
     Breadth-first search over the incidence table: each round finds the titles
-    of the newly reached people, then those titles' people not reached before.
+    of the newly reached people, then those titles' people not reached before;
+    two small tables (the new frontier and everyone reached) are materialised
+    per round.
     ``source`` defaults to the smallest nconst in ``edges``.
     """
     spark = edges.sparkSession
     incidence, people = numbered_incidence(edges)
     if source is None:
-        first = people.orderBy("pid").select("nconst").limit(1).collect()
-        if not first:
+        source = people.agg(F.min("nconst")).first()[0]
+        if source is None:
             return spark.createDataFrame([], "nconst string, distance int")
-        source = first[0][0]
     start = people.where(F.col("nconst") == source).select("pid", F.lit(0).alias("distance"))
     reached = _cut(start)
     frontier = reached
-    seen_titles = spark.createDataFrame([], "tid bigint")
     distance = 0
     for _ in range(max_rounds):
-        titles = _cut(
-            incidence.join(frontier.select("pid"), "pid").select("tid").distinct().join(seen_titles, "tid", "left_anti")
-        )
+        titles = incidence.join(frontier.select("pid"), "pid").select("tid").distinct()
         newly = incidence.join(titles, "tid").select("pid").distinct().join(reached, "pid", "left_anti")
         distance += 1
         frontier = _cut(newly.withColumn("distance", F.lit(distance)))
         if frontier.limit(1).count() == 0:
             return reached.join(people, "pid").select("nconst", F.col("distance").cast("int"))
         reached = _cut(reached.unionByName(frontier))
-        seen_titles = _cut(seen_titles.unionByName(titles))
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
