@@ -126,9 +126,9 @@ def orphan_references(
     """References that match no id of their target table.
 
     ``ref_sources`` holds (source name, table, column, is_list, target name)
-    tuples; ``targets`` maps each target name to a one-column ``id`` table. Each source's references are counted per id first (partial
-    aggregation, so a hot id costs one row per task), then anti-joined with the
-    distinct target ids.
+    tuples; ``targets`` maps each target name to a one-column ``id`` table.
+    Each source's references are counted per id first (partial aggregation, so
+    a hot id costs one row per task), then anti-joined with the target ids.
     """
     parts = []
     for source, df, column, is_list, target in ref_sources:

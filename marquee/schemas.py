@@ -88,10 +88,3 @@ NA_TOKENS = (
     "nan",
     "null",
 )
-
-# List-valued columns and the table their items refer to.
-LIST_REFERENCES = (
-    ("name_basics", "knownForTitles", "title_basics"),
-    ("title_crew", "directors", "name_basics"),
-    ("title_crew", "writers", "name_basics"),
-)

@@ -153,3 +153,14 @@ def test_catalogue_jobs_write_tables(spark):
     upserted = W.current_ratings_table(spark, root).collect()
     assert sorted(upserted) == sorted(W.current_ratings_table(spark, root).collect())
     assert set(CATALOGUE_TABLES) <= {t.name for t in spark.catalog.listTables("clean")}
+
+
+def test_reopening_registers_stored_tables(spark, tmp_path):
+    location = str(tmp_path / "wh")
+    Warehouse(spark, location).load_directory(landing_folder(tmp_path))
+    Warehouse(spark, location).build_clean_layer()
+    spark.sql("DROP TABLE IF EXISTS clean.title_basics")
+    spark.sql("DROP TABLE IF EXISTS raw.title_basics")
+    found = Warehouse(spark, location).open()
+    assert "raw.title_basics" in found and "clean.title_basics" in found
+    assert spark.table("clean.title_basics").count() == 2
