@@ -10,21 +10,26 @@ stateful aggregations keep their state in the checkpoint's state store.
 * :func:`current_ratings` keeps the current rating per title. Its state is an
   aggregation, ``max`` over (dumpDate, loadedAt, numVotes, averageRating), so
   late rows of an older dump never replace a newer one and repeats change
-  nothing, whatever order rows arrive in.
-* :func:`daily_row_counts` counts rows per dump date, on time and late.
-
-Aggregated results are written with ``foreachBatch`` as a whole replacement of
-the output table on every micro-batch, computed from the state store (not from
-the output table), so a replayed batch writes the same rows again.
+  nothing, whatever order rows arrive in. Each micro-batch upserts the titles
+  it changed into the output table by key: the table is partitioned into hash
+  buckets of the key, and only the buckets holding changed titles are merged
+  and rewritten.
+* :func:`daily_row_counts` counts rows per dump date, on time and late; its
+  small result table is replaced whole on every micro-batch.
+
+Both write from the state store, not from a previous output, so a replayed
+micro-batch writes the same rows again.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import strict_number, utc_midnight_seconds
+from marquee.session import materialise
 from marquee.sources.delimited import DUMP_OPTIONS
 
 RATINGS_FILE_SCHEMA = "tconst string, averageRating string, numVotes string"
@@ -137,14 +142,55 @@ def run_to_table(state: DataFrame, table_path: str, checkpoint: str) -> Streamin
     return _run(query)
 
 
+KEY_BUCKETS = 64
+
+
+def _upsert_each_batch(table_path: str, key: str, buckets: int):
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = materialise(batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))))
+        # At most ``buckets`` values: which partitions of the table to merge.
+        touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        try:
+            current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+            merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
+        except AnalysisException:
+            merged = changed
+        # Materialised first: the merge reads the partitions it replaces.
+        (
+            materialise(merged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table_path)
+        )
+
+    return write
+
+
+def upsert_to_table(state: DataFrame, table_path: str, checkpoint: str, key: str, buckets: int = KEY_BUCKETS) -> StreamingQuery:
+    """Run a streaming aggregation over the data available now, upserting the
+    rows of keys changed by each micro-batch into the table at ``table_path``."""
+    query = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(_upsert_each_batch(table_path, key, buckets))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return _run(query)
+
+
 def current_ratings(
     spark: SparkSession, folder: str, table_path: str, checkpoint: str, max_files_per_trigger: int = 32
 ) -> DataFrame:
     """Stream the ratings history under ``folder`` into the current-ratings
-    table at ``table_path`` and return the table."""
+    table at ``table_path`` (upserted by tconst) and return the table."""
     source = read_history_stream(spark, folder, max_files_per_trigger)
-    run_to_table(current_ratings_state(source), table_path, checkpoint)
-    return spark.read.parquet(table_path)
+    upsert_to_table(current_ratings_state(source), table_path, checkpoint, "tconst")
+    return spark.read.parquet(table_path).drop("bucket")
 
 
 def daily_row_counts(
