@@ -3,7 +3,6 @@
 Every table here is made up for the test: a few rows with the dirt the
 catalogue dumps carry (placeholders, repeats, namesakes, odd text)."""
 
-import pytest
 from pyspark.sql import Row
 
 from marquee.operators import analytics as A

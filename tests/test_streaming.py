@@ -5,7 +5,6 @@ import datetime as dt
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from marquee.streaming import ratings as R
 
