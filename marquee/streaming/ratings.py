@@ -148,28 +148,37 @@ KEY_BUCKETS = 64
 def _upsert_each_batch(table_path: str, key: str, buckets: int):
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = materialise(batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))))
-        # At most ``buckets`` values: which partitions of the table to merge.
-        touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
-        if not touched:
-            return
+        # The micro-batch is read twice (its buckets, then the merge), so it is
+        # kept for the length of this call, as foreachBatch writers do.
+        changed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).persist()
         try:
-            current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-            merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
-        except AnalysisException:
-            merged = changed
-        # Materialised first: the merge reads the partitions it replaces.
-        (
-            materialise(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+            _merge_buckets(spark, changed, table_path, key)
+        finally:
+            changed.unpersist()
 
     return write
 
 
+def _merge_buckets(spark: SparkSession, changed: DataFrame, table_path: str, key: str) -> None:
+    # At most ``buckets`` values: which partitions of the table to merge.
+    touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    try:
+        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+        merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
+    except AnalysisException:
+        merged = changed
+    # Materialised first: the merge reads the partitions it replaces.
+    (
+        materialise(merged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
+
+
 def upsert_to_table(state: DataFrame, table_path: str, checkpoint: str, key: str, buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Run a streaming aggregation over the data available now, upserting the
     rows of keys changed by each micro-batch into the table at ``table_path``."""

@@ -164,3 +164,20 @@ def test_reopening_registers_stored_tables(spark, tmp_path):
     found = Warehouse(spark, location).open()
     assert "raw.title_basics" in found and "clean.title_basics" in found
     assert spark.table("clean.title_basics").count() == 2
+
+
+def test_quarantine_tables_partition_the_input(spark, tmp_path):
+    from conftest import data_root
+
+    root = data_root("sf0.01")
+    wh = Warehouse(spark, str(tmp_path / "wh"), raw_root=root)
+    bad = wh.write_validated_titles()
+    valid = spark.table("quality.title_basics_valid")
+    raw = wh.table(RAW, "title_basics")
+    assert valid.count() + bad.count() == raw.count()
+    assert valid.unionByName(bad.drop("reason")).exceptAll(raw).count() == 0
+    bad_credits = wh.write_validated_credits()
+    valid_credits = spark.table("quality.title_principals_valid")
+    distinct = wh.table(RAW, "title_principals").distinct()
+    assert valid_credits.count() + bad_credits.count() == distinct.count()
+    assert bad_credits.where(F.col("tconst") == "tconst").first().reason == "bad_title_id"
