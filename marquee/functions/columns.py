@@ -78,3 +78,23 @@ def utc_date(ts: str | Column) -> Column:
 def utc_midnight_seconds(d: str | Column) -> Column:
     """Seconds since the epoch of 00:00 UTC on a date."""
     return F.unix_date(col_of(d)).cast("bigint") * F.lit(86400)
+
+
+# Sums of ratings are taken exactly, as decimals, and divided once in double,
+# so a mean does not depend on the order rows are added in (partitioning,
+# retries) and equals the same exact computation in any SQL engine.
+RATING_DECIMAL = "decimal(20,6)"
+COUNT_DECIMAL = "decimal(18,0)"
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the non-NULL values, from an exact decimal sum."""
+    value = col_of(c)
+    return F.try_divide(F.sum(value.cast(RATING_DECIMAL)).cast("double"), F.count(value).cast("double"))
+
+
+def exact_weighted_mean(value: str | Column, weight: str | Column) -> Column:
+    """sum(value * weight) / sum(weight), with both sums exact."""
+    v, w = col_of(value), col_of(weight)
+    top = F.sum(v.cast(RATING_DECIMAL) * w.cast(COUNT_DECIMAL)).cast("double")
+    return F.try_divide(top, F.sum(w).cast("double"))

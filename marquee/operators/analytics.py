@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import decade, distinct_items, is_person_id, is_title_id
+from marquee.functions.columns import decade, distinct_items, exact_mean, exact_weighted_mean, is_person_id, is_title_id
 from marquee.operators.lists import crew_members, explode_genres
 
 MOVIE = "movie"
@@ -40,19 +40,11 @@ def genre_rating_stats(basics: DataFrame, ratings: DataFrame) -> DataFrame:
         genres.join(rated, "tconst", "left")
         .groupBy("genre")
         .agg(
-            F.count(F.lit(1)).alias("titles"),
-            F.count("averageRating").alias("rated_titles"),
-            F.avg("averageRating").alias("mean_rating"),
-            F.sum(F.col("averageRating") * F.col("numVotes")).alias("_weighted"),
-            F.sum("numVotes").alias("total_votes"),
-        )
-        .select(
-            "genre",
-            F.col("titles").cast("bigint"),
-            F.col("rated_titles").cast("bigint"),
-            F.col("mean_rating").cast("double"),
-            F.try_divide(F.col("_weighted"), F.col("total_votes")).cast("double").alias("weighted_rating"),
-            F.col("total_votes").cast("bigint"),
+            F.count(F.lit(1)).cast("bigint").alias("titles"),
+            F.count("averageRating").cast("bigint").alias("rated_titles"),
+            exact_mean("averageRating").alias("mean_rating"),
+            exact_weighted_mean("averageRating", "numVotes").alias("weighted_rating"),
+            F.sum("numVotes").cast("bigint").alias("total_votes"),
         )
     )
 
@@ -61,7 +53,7 @@ def top_rated_movies_weighted(basics: DataFrame, ratings: DataFrame, k: int = 25
     """The ``k`` best movies by the vote-weighted rating v/(v+m)*R + m/(v+m)*C,
     where C is the mean rating of all rated movies."""
     movies = _movies(basics, "primaryTitle").join(ratings.select("tconst", "averageRating", "numVotes"), "tconst")
-    mean_rating = movies.select(F.avg("averageRating")).scalar()
+    mean_rating = movies.select(exact_mean("averageRating")).scalar()
     v = F.col("numVotes").cast("double")
     weighted = v / (v + F.lit(m)) * F.col("averageRating") + F.lit(m) / (v + F.lit(m)) * mean_rating
     top = (
@@ -129,7 +121,7 @@ def director_filmography_stats(basics: DataFrame, principals: DataFrame, ratings
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("movies"),
             F.count("averageRating").cast("bigint").alias("rated_movies"),
-            F.avg("averageRating").cast("double").alias("mean_rating"),
+            exact_mean("averageRating").alias("mean_rating"),
             F.min("startYear").cast("int").alias("first_year"),
             F.max("startYear").cast("int").alias("last_year"),
         )
@@ -181,16 +173,12 @@ def series_rating_from_episodes(episodes: DataFrame, ratings: DataFrame) -> Data
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rated_episodes"),
             F.sum("numVotes").cast("bigint").alias("episode_votes"),
-            F.sum(F.col("averageRating") * F.col("numVotes")).alias("_weighted"),
+            exact_weighted_mean("averageRating", "numVotes").alias("episode_rating"),
         )
     )
     own = ratings.select(F.col("tconst").alias("parentTconst"), F.col("averageRating").alias("series_rating"))
     return rated.join(own, "parentTconst", "left").select(
-        "parentTconst",
-        "rated_episodes",
-        "episode_votes",
-        F.try_divide(F.col("_weighted"), F.col("episode_votes")).cast("double").alias("episode_rating"),
-        F.col("series_rating").cast("double"),
+        "parentTconst", "rated_episodes", "episode_votes", "episode_rating", F.col("series_rating").cast("double")
     )
 
 
