@@ -16,11 +16,13 @@ recomputes at most the rounds since then, not the whole history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.analytics import valid_credits
-from marquee.session import materialise
+from marquee.session import WorkTables, materialise
 
 PERFORMING = ("actor", "actress", "self")
 
@@ -37,66 +39,77 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialise(df)
 
 
-def _numbered(values: DataFrame, column: str, id_name: str, ordered: bool) -> DataFrame:
-    """Distinct values of ``column`` with unique 64-bit ids.
-
-    With ``ordered``, the ids sort like the values: a range-partitioned sort
-    followed by ``monotonically_increasing_id`` (the partition index in the high
-    bits, the row's place in the partition in the low bits). Both are computed
-    in parallel without collecting anything.
-    """
-    distinct = values.select(column).distinct()
-    if ordered:
-        distinct = distinct.orderBy(column)
-    return _cut(distinct.select(column, F.monotonically_increasing_id().alias(id_name)))
+def _numbered(values: DataFrame, column: str, id_name: str) -> DataFrame:
+    """Distinct values of ``column`` with unique 64-bit ids."""
+    return _cut(values.select(column).distinct().select(column, F.monotonically_increasing_id().alias(id_name)))
 
 
-def numbered_incidence(edges: DataFrame, ordered: bool = False) -> tuple[DataFrame, DataFrame]:
+def numbered_incidence(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The (tconst, nconst) incidence as (tid, pid) ids, and the (pid, nconst) map.
 
     Iterative rounds then join and aggregate on longs instead of strings.
-    ``ordered`` makes person ids sort like the nconst text.
     """
-    people = _numbered(edges, "nconst", "pid", ordered)
-    titles = _numbered(edges, "tconst", "tid", False)
+    people = _numbered(edges, "nconst", "pid")
+    titles = _numbered(edges, "tconst", "tid")
     numbered = _cut(edges.join(people, "nconst").join(titles, "tconst").select("tid", "pid"))
     return numbered, people
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _rooted(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``table`` with the ids in ``column`` replaced by their roots, if they have one."""
+    own = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))
+    return table.join(own, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(id, component) of every id in ``links`` (a, b): the smallest id reachable.
+
+    Each round hooks every id that has a smaller neighbour onto the smallest
+    one, shortens the resulting trees by pointer jumping until every id points
+    at its root, and replaces the links by links between different roots. The
+    roots left are ids smaller than all their neighbours, so the links shrink
+    fast, and a chain of n ids needs about log2(n) jumps. The tables joined are
+    stored ones, so adaptive execution can split the rows of a busy root.
+    """
+    work = WorkTables(links.sparkSession)
+    edges = work.save(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct())
+    ids = edges.select(F.col("low").alias("id")).union(edges.select("high")).distinct()
+    labels = ids.select("id", F.col("id").alias("component"))
+    edges = edges.where(F.col("low") < F.col("high"))
+    while not edges.isEmpty():
+        hooks = edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root"))
+        roots = work.save(hooks.withColumn("moved", F.lit(True)))
+        while not roots.where("moved").isEmpty():
+            jumped = roots.select("id", "root").join(roots.select(F.col("id").alias("root"), F.col("root").alias("up")), "root", "left")
+            jumped = jumped.select("id", F.coalesce("up", "root").alias("root"), F.col("up").isNotNull().alias("moved"))
+            before, roots = roots, work.save(jumped)
+            work.drop(before)
+        labels = work.save(_rooted(labels, "component", roots))
+        left = _rooted(_rooted(edges, "low", roots), "high", roots).where(F.col("low") != F.col("high"))
+        edges = work.save(left.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct())
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every person: the smallest nconst reachable from them.
 
-    ``edges`` is the distinct (tconst, nconst) incidence table. Each round moves
-    every person's label to the smallest label among the people sharing a title
-    with them, by way of the titles; it stops when no label changes. Labels are
-    ids that sort like the nconst text.
+    ``edges`` is the distinct (tconst, nconst) incidence table. Linking every
+    person of a title to its smallest nconst connects the same people as linking
+    all its pairs, with one link per credit.
     """
-    incidence, people = numbered_incidence(edges, ordered=True)
-    labels = _cut(people.select("pid", F.col("pid").alias("label")))
-    for _ in range(max_rounds):
-        per_title = incidence.join(labels, "pid").groupBy("tid").agg(F.min("label").alias("label"))
-        updated = _cut(incidence.join(per_title, "tid").groupBy("pid").agg(F.min("label").alias("label")))
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "pid")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            names = people.select(F.col("pid").alias("label"), F.col("nconst").alias("component"))
-            return labels.join(people, "pid").join(names, "label").select("nconst", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = materialise(edges)
+    first = materialise(edges.groupBy("tconst").agg(F.min("nconst").alias("a")))
+    links = edges.join(first, "tconst").select("a", F.col("nconst").alias("b"))
+    return link_components(links).select(F.col("id").alias("nconst"), "component")
 
 
-def degrees_of_separation(edges: DataFrame, source: str | None = None, max_rounds: int = 1000) -> DataFrame:
+def degrees_of_separation(edges: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest co-credit links from ``source`` to every reachable person.
 
     Breadth-first search over the incidence table: each round finds the titles
-    of the newly reached people, then those titles' people not reached before;
-    two small tables (the new frontier and everyone reached) are materialised
-    per round.
-    ``source`` defaults to the smallest nconst in ``edges``.
+    of the people reached last, then those titles' people not reached before. A
+    round stores only the people and titles new in it; the search ends with the
+    round that reaches nobody. ``source`` defaults to the smallest nconst.
     """
     spark = edges.sparkSession
     incidence, people = numbered_incidence(edges)
@@ -104,19 +117,17 @@ def degrees_of_separation(edges: DataFrame, source: str | None = None, max_round
         source = people.agg(F.min("nconst")).first()[0]
         if source is None:
             return spark.createDataFrame([], "nconst string, distance int")
-    start = people.where(F.col("nconst") == source).select("pid", F.lit(0).alias("distance"))
-    reached = _cut(start)
-    frontier = reached
-    distance = 0
-    for _ in range(max_rounds):
+    frontier = materialise(people.where(F.col("nconst") == source).select("pid", F.lit(0).alias("distance")))
+    reached = [frontier]
+    while not frontier.isEmpty():
+        # Everyone on a title reached before is at most one step behind the last
+        # frontier, so only the last two rounds can meet the new people again.
         titles = incidence.join(frontier.select("pid"), "pid").select("tid").distinct()
-        newly = incidence.join(titles, "tid").select("pid").distinct().join(reached, "pid", "left_anti")
-        distance += 1
-        frontier = _cut(newly.withColumn("distance", F.lit(distance)))
-        if frontier.limit(1).count() == 0:
-            return reached.join(people, "pid").select("nconst", F.col("distance").cast("int"))
-        reached = _cut(reached.unionByName(frontier))
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
+        known = reduce(DataFrame.union, [x.select("pid") for x in reached[-2:]])
+        found = incidence.join(titles, "tid").select("pid").distinct().join(known, "pid", "left_anti")
+        frontier = materialise(found.withColumn("distance", F.lit(len(reached))))
+        reached.append(frontier)
+    return reduce(DataFrame.union, reached).join(people, "pid").select("nconst", F.col("distance").cast("int"))
 
 
 def pairs_sharing(incidence: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:
@@ -135,7 +146,7 @@ def pairs_sharing(incidence: DataFrame, item: str, member: str, min_shared: int)
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     inc = _cut(incidence.select(F.col(item).alias("item"), F.col(member).alias("member")).distinct())
-    sizes = inc.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _cut(inc.groupBy("item").agg(F.count(F.lit(1)).alias("size")))
     ranked = inc.join(sizes, "item")
     drop = min_shared - 1
     if drop:
@@ -150,7 +161,7 @@ def pairs_sharing(incidence: DataFrame, item: str, member: str, min_shared: int)
     a = prefix.select("item", F.col("member").alias("a"))
     b = prefix.select("item", F.col("member").alias("b"))
     candidates = _cut(a.join(b, "item").where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    counts = inc.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
+    counts = _cut(inc.groupBy("member").agg(F.count(F.lit(1)).alias("n")))
     oriented = (
         candidates.join(counts.select(F.col("member").alias("a"), F.col("n").alias("n_a")), "a")
         .join(counts.select(F.col("member").alias("b"), F.col("n").alias("n_b")), "b")
@@ -171,116 +182,43 @@ def pairs_sharing(incidence: DataFrame, item: str, member: str, min_shared: int)
     return shared.select(F.col("a").alias(member + "_a"), F.col("b").alias(member + "_b"), F.col("shared").cast("bigint"))
 
 
-def coappearance_pairs(edges: DataFrame, min_shared: int = 3, pair_limit: int = 200) -> DataFrame:
-    """Pairs of people sharing at least ``min_shared`` titles.
-
-    When every title has at most ``pair_limit`` people, pairs are counted
-    directly from each title's own credits (at most ``pair_limit`` squared per
-    title); otherwise :func:`pairs_sharing` keeps large titles from pairing up
-    their people. Both are exact.
-    """
-    edges = _cut(edges.select("tconst", "nconst").distinct())
-    largest = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("size")).agg(F.max("size")).first()[0] or 0
-    if largest <= pair_limit:
-        a = edges.select("tconst", F.col("nconst").alias("nconst_a"))
-        b = edges.select("tconst", F.col("nconst").alias("nconst_b"))
-        counted = (
-            a.join(b, "tconst")
-            .where(F.col("nconst_a") < F.col("nconst_b"))
-            .groupBy("nconst_a", "nconst_b")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("shared_titles"))
-        )
-        return counted.where(F.col("shared_titles") >= min_shared)
+def coappearance_pairs(edges: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Pairs of people sharing at least ``min_shared`` titles."""
     pairs = pairs_sharing(edges, "tconst", "nconst", min_shared)
     return pairs.select("nconst_a", "nconst_b", F.col("shared").alias("shared_titles"))
 
 
-def _iterate_ranks(step, start: DataFrame, tolerance: float, max_rounds: int, rounds_per_check: int) -> DataFrame:
-    """Apply ``step`` to a (pid, rank) table until the total change of a round
-    is below ``tolerance``; rounds are materialised every ``rounds_per_check``."""
-    ranks = _cut(start)
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_check - 1):
-            ranks = step(ranks)
-        before = ranks
-        ranks = _cut(step(before).join(before.withColumnRenamed("rank", "old"), "pid"))
-        done += rounds_per_check
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = ranks.drop("old")
-        if change is not None and change < tolerance:
-            break
+def _iterate_ranks(step, start: DataFrame, tolerance: float) -> DataFrame:
+    """Apply ``step`` to a (pid, rank) table until a round changes no rank by more
+    than ``tolerance`` of itself."""
+    work = WorkTables(start.sparkSession)
+    ranks, change = work.save(start), 1.0
+    while change > tolerance:
+        before, ranks = ranks, work.save(step(ranks))
+        both = ranks.join(before.withColumnRenamed("rank", "old"), "pid")
+        change = both.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        work.drop(before)
     return ranks
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    max_rounds: int = 300,
-    rounds_per_check: int = 5,
-    pair_limit: int = 200,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """PageRank of people over the simple co-credit graph: each linked pair
     counts once, however many titles it shares.
 
-    Two exact plans, chosen from the largest title:
-
-    * every title has at most ``pair_limit`` people: the links are built once
-      from each title's own credits (at most ``pair_limit`` squared pairs per
-      title) and every round is one join with the rank table and one grouped sum;
-    * otherwise ranks flow over the person-title incidence: with
-      x(u) = rank(u) / deg(u), a person receives the sum of x over the people of
-      each of their titles, minus their own x once per title, minus (m - 1) x(u)
-      for every person u sharing m >= 2 titles with them (pairs from
-      :func:`pairs_sharing`), and degrees are corrected the same way. Each
-      round is linear in the credits, and a title holding a large share of all
-      people is one grouped sum instead of all its pairs.
-
-    Rounds are planned lazily and materialised in the checkpoint folder every
-    ``rounds_per_check`` rounds; the run stops at such a point when the last
-    round changed the ranks by less than ``tolerance`` in total (ranks sum to 1).
+    Ranks flow over the person-title incidence: with x(u) = rank(u) / deg(u), a
+    person receives the sum of x over the people of each of their titles, minus
+    their own x once per title, minus (m - 1) x(u) for every person u sharing
+    m >= 2 titles with them (pairs from :func:`pairs_sharing`); degrees are
+    corrected the same way. Each round is linear in the credits, and a title
+    holding a large share of all people is one grouped sum.
+
+    The run stops once a round changes every person's rank by at most
+    ``tolerance`` of itself. What later rounds would still add is at most
+    damping / (1 - damping) times the last change, whatever the size of the graph.
     """
     spark = edges.sparkSession
     incidence, people = numbered_incidence(edges)
     title_size = _cut(incidence.groupBy("tid").agg(F.count(F.lit(1)).alias("size")))
-    largest = title_size.agg(F.max("size")).first()[0] or 0
-    if largest <= pair_limit:
-        ranks = _pagerank_over_links(incidence, damping, tolerance, max_rounds, rounds_per_check)
-    else:
-        ranks = _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds, rounds_per_check)
-    if ranks is None:
-        return spark.createDataFrame([], "nconst string, rank double")
-    return ranks.join(people, "pid").select("nconst", "rank")
-
-
-def _pagerank_over_links(incidence, damping, tolerance, max_rounds, rounds_per_check):
-    a = incidence.select("tid", F.col("pid").alias("src"))
-    b = incidence.select("tid", F.col("pid").alias("dst"))
-    links = a.join(b, "tid").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Each round joins the links with the rank table, one row per person.
-    # Adaptive execution measures that table at run time and broadcasts it
-    # while it is under the broadcast threshold; past it the join shuffles.
-    links = _cut(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    nodes = _cut(links.select(F.col("src").alias("pid")).distinct())
-    n = nodes.count()
-    if n == 0:
-        return None
-    base = (1.0 - damping) / n
-
-    def step(ranks: DataFrame) -> DataFrame:
-        inflow = (
-            links.join(ranks.withColumnRenamed("pid", "src"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        )
-        return inflow.select(F.col("dst").alias("pid"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
-
-    return _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance, max_rounds, rounds_per_check)
-
-
-def _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds, rounds_per_check):
     repeated = _cut(
         pairs_sharing(incidence, "tid", "pid", 2).select(
             F.col("pid_a").alias("u"), F.col("pid_b").alias("v"), (F.col("shared") - 1).alias("extra")
@@ -301,7 +239,7 @@ def _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds,
     )
     n = nodes.count()
     if n == 0:
-        return None
+        return spark.createDataFrame([], "nconst string, rank double")
     base = (1.0 - damping) / n
     linked = _cut(incidence.join(nodes.select("pid"), "pid"))
 
@@ -320,7 +258,8 @@ def _pagerank_over_titles(incidence, title_size, damping, tolerance, max_rounds,
         )
         return inflow.select("pid", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
 
-    return _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance, max_rounds, rounds_per_check)
+    ranks = _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance)
+    return ranks.join(people, "pid").select("nconst", "rank")
 
 
 def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:

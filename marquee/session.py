@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join partitions
@@ -47,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not _is_shared(spark, folder):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
@@ -58,19 +62,51 @@ def work_root(spark: SparkSession) -> str:
     session's warehouse folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    if not _is_shared(spark, folder):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
 
 
-def materialise(df):
-    """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether executors on other machines can see ``folder``: any folder will
+    do on one machine, and on a cluster one that the session was told to use
+    for checkpoints or that is not a local path."""
+    if spark.sparkContext.master.startswith("local"):
+        return True
+    return bool(spark.conf.get("spark.checkpoint.dir", None)) or not folder.startswith(("file:", "/"))
+
+
+class WorkTables:
+    """Tables that a job writes for itself under the session's checkpoint folder.
 
-    This cuts the lineage like a reliable checkpoint, but computes the rows
-    once: a checkpoint of an uncached DataFrame computes them a second time to
-    write them. A lost executor then recomputes nothing before this point.
+    ``save`` writes a DataFrame and reads it back, which cuts the lineage like a
+    reliable checkpoint but computes the rows once (a checkpoint of an uncached
+    DataFrame computes them again to write them). A lost executor then recomputes
+    nothing before that point. ``drop`` deletes a table saved here that is no
+    longer needed, such as an earlier round of an iterative job.
     """
-    import uuid
 
-    spark = df.sparkSession
-    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/marquee-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marquee-{uuid.uuid4().hex}"
+        self._saved: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{len(self._saved)}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._saved.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            for saved, path in self._saved:
+                if saved is table:
+                    target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                    conf = self.spark._jsc.hadoopConfiguration()
+                    target.getFileSystem(conf).delete(target, True)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """One table saved as by :class:`WorkTables`."""
+    return WorkTables(df.sparkSession).save(df)

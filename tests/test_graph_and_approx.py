@@ -76,8 +76,7 @@ def test_degrees_match_bfs(spark, catalogue):
     assert got == dist
 
 
-@pytest.mark.parametrize("pair_limit", [200, 0])
-def test_pagerank_matches_power_iteration(spark, incidence, pair_limit):
+def test_pagerank_matches_power_iteration(spark, incidence):
     neighbours = defaultdict(set)
     for members in people_by_title(incidence).values():
         for a in members:
@@ -93,7 +92,7 @@ def test_pagerank_matches_power_iteration(spark, incidence, pair_limit):
         np.add.at(new, dst, 0.85 * rank[src] / deg[src])
         rank = new
     edges = graph.title_people(Catalogue(spark, data_root("sf0.01")).clean("title_principals"))
-    got = {r.nconst: r.rank for r in graph.pagerank(edges, pair_limit=pair_limit).collect()}
+    got = {r.nconst: r.rank for r in graph.pagerank(edges).collect()}
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for n in nodes:
@@ -218,8 +217,7 @@ def test_pairs_sharing_with_a_huge_item(spark):
         assert got == want, k
 
 
-@pytest.mark.parametrize("pair_limit", [200, 0])
-def test_coappearance_pairs_both_plans(catalogue, incidence, pair_limit):
+def test_coappearance_pairs_match_brute_force(catalogue, incidence):
     by_title = people_by_title(incidence)
     shared = Counter()
     for members in by_title.values():
@@ -229,5 +227,26 @@ def test_coappearance_pairs_both_plans(catalogue, incidence, pair_limit):
                 shared[(a, b)] += 1
     want = {k: v for k, v in shared.items() if v >= 3}
     edges = graph.title_people(catalogue.clean("title_principals"))
-    got = {(r.nconst_a, r.nconst_b): r.shared_titles for r in graph.coappearance_pairs(edges, pair_limit=pair_limit).collect()}
+    got = {(r.nconst_a, r.nconst_b): r.shared_titles for r in graph.coappearance_pairs(edges).collect()}
     assert got == want
+
+
+def test_pagerank_is_exact_per_person_on_a_large_graph(spark):
+    """A star of six people among 200,000 separate pairs has a closed form."""
+    pairs = spark.range(200_000).select(
+        F.concat(F.lit("tt"), F.col("id")).alias("tconst"),
+        F.explode(F.array(F.concat(F.lit("a"), F.col("id")), F.concat(F.lit("b"), F.col("id")))).alias("nconst"),
+    )
+    star = spark.createDataFrame([(f"s{i}", n) for i in range(5) for n in ("hub", f"leaf{i}")], "tconst string, nconst string")
+    ranks = graph.pagerank(pairs.union(star)).where(F.col("nconst").isin("hub", "leaf3")).collect()
+    got = {r.nconst: r["rank"] for r in ranks}
+    base = 0.15 / 400_006
+    hub = base * (1 + 5 * 0.85) / (1 - 0.85**2)
+    assert got["hub"] == pytest.approx(hub, rel=1e-3)
+    assert got["leaf3"] == pytest.approx(base + 0.85 * hub / 5, rel=1e-3)
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(5000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    rows = graph.link_components(links).agg(F.count("*"), F.max("component")).first()
+    assert tuple(rows) == (5001, 0)
