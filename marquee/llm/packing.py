@@ -8,12 +8,12 @@ padding; a training job batches sequences of equal length.
 
 from __future__ import annotations
 
-import itertools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +22,57 @@ from marquee.sources.catalogue import Catalogue
 
 
 class WordTokens:
-    """Token ids by a tokenizer that never joins text across a space.
+    """Token ids by a tokenizer that never joins text across white space or between
+    a letter and a full stop or comma.
 
-    Texts are cut at spaces and each distinct word goes through the tokenizer
-    once; the ids of up to ``most`` words are remembered.
+    Texts are cut there, and each distinct word goes through the tokenizer once,
+    many words at a time with ``mark``, a special token, between them. The ids of
+    up to ``most`` words are remembered.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most = most
-        self.known: dict[str, list[int]] = {}
+        self.mark, self.mark_id, self.most = mark, self.tokenizer.token_to_id(mark), most
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(0, np.uint32)
+        self.bounds = np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        plain = [w for w in words if self.mark not in w]
+        texts = [f" {self.mark} ".join(plain[i : i + 1000]) + f" {self.mark}" for i in range(0, len(plain), 1000)]
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.uint32), *found])
+        ends = np.flatnonzero(ids == self.mark_id)
+        sizes, parts = np.diff(ends, prepend=-1) - 1, [ids[ids != self.mark_id]]
+        for word in words if len(plain) < len(words) else []:
+            if self.mark in word:
+                plain.append(word)
+                parts.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
+                sizes = np.append(sizes, len(parts[-1]))
+        self.known.update(zip(plain, range(len(self.known), len(self.known) + len(plain)), strict=True))
+        self.ids = np.concatenate([self.ids, *parts])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text's ids start (and the last one ends)."""
-        bounds, numbers, words = split_words(texts)
+        texts = pc.replace_substring(texts, "\n", " ")
+        bounds, numbers, words = split_words(pc.replace_substring_regex(texts, r"(\pL)([.,]) ", r"\1 \2 "))
         if len(self.known) > self.most:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, (x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-        ids = [self.known[w] for w in words]
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32, count=int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
-        own = lengths[numbers]
+            self.forget()
+        self.learn([w for w in words if w not in self.known])
+        which = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))[numbers]
+        starts = self.bounds[which]
+        own = self.bounds[which + 1] - starts
         ends = np.concatenate([[0], np.cumsum(own)])
-        return flat[np.repeat(starts[numbers] - ends[:-1], own) + np.arange(ends[-1])], ends[bounds]
+        return self.ids[np.repeat(starts - ends[:-1], own) + np.arange(ends[-1])], ends[bounds]
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:

@@ -4,7 +4,7 @@ import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, id string, label double"
 
-ODD_TEXTS = [None, "", " ", "  two  spaces ", "a", "\t\n", "one\ttab", "x" * 30_000, "Zürich ▁ 漢字 🎉 <s> </s> it's\x00", "word " * 6000]
+ODD_TEXTS = [None, "", " ", "  two  spaces ", "a", "\t\n", "one\ttab", "x" * 30_000, "Zürich ▁ 漢字 🎉 <s> </s> it's\x00", "word " * 6000, "a <|endoftext|> b<|endoftext|>, c,, d., e", "It's DON'T. É, x\n\ny."]
 
 
 def documents(spark, count=60, seed=1):
