@@ -30,7 +30,7 @@ class WordTokens:
     up to ``most`` words are remembered.
     """
 
-    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 1_200_000):
+    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
