@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import PLACEHOLDER
 
-# Whole-text patterns of the strict numeric reads.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-text patterns. They end in \z, as $ would also match before a last line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-TITLE_ID = r"^tt[0-9]+$"
-PERSON_ID = r"^nm[0-9]+$"
+TITLE_ID = r"^tt[0-9]+\z"
+PERSON_ID = r"^nm[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:

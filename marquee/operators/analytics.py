@@ -305,3 +305,21 @@ def director_writer_overlap(crew: DataFrame, basics: DataFrame) -> DataFrame:
         "tconst", F.explode(F.array_intersect(distinct_items("directors"), distinct_items("writers"))).alias("nconst")
     )
     return both.join(basics.select("tconst", "titleType"), "tconst", "left").select("tconst", "nconst", "titleType")
+
+
+def series_season_runtime(episodes: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per series and season: its episodes and how their runtimes spread.
+
+    Episodes without a season form a season of their own; the runtime measures
+    are NULL where no episode has a runtime.
+    """
+    runtime = F.col("runtimeMinutes")
+    joined = episodes.where(F.col("parentTconst").isNotNull()).join(basics.select("tconst", "runtimeMinutes"), "tconst")
+    return joined.groupBy("parentTconst", F.col("seasonNumber").alias("season_number")).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count(runtime).alias("timed_episodes"),
+        F.min(runtime).alias("min_runtime"),
+        F.max(runtime).alias("max_runtime"),
+        F.avg(runtime).alias("mean_runtime"),
+        F.stddev_pop(runtime).alias("stddev_runtime"),
+    )

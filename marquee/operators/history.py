@@ -73,26 +73,28 @@ def latest_ratings(history: DataFrame) -> DataFrame:
 
 
 def upsert_ratings(current: DataFrame, history: DataFrame) -> DataFrame:
-    """Merge history into a current table (tconst, averageRating, numVotes, asOf).
+    """Merge history into a current table (tconst, averageRating, numVotes, asOf, loadedAt).
 
-    For every title in ``history`` the chosen row of its greatest dump date
-    replaces or inserts the current row when it is at least as new; titles only
-    in ``current`` keep their row. Merging the same history again changes
-    nothing.
+    A title's current row is the greatest by dump date, load time, votes and
+    rating of all its rows merged so far, so the order of merging doesn't
+    matter; titles only in ``current`` keep their row.
     """
     updates = latest_ratings(history).select(
         "tconst",
         F.col("averageRating").alias("u_rating"),
         F.col("numVotes").alias("u_votes"),
         F.col("dumpDate").alias("u_asOf"),
+        F.col("loadedAt").alias("u_loadedAt"),
     )
     merged = current.join(updates, "tconst", "full")
-    take_update = F.col("u_asOf").isNotNull() & (F.col("asOf").isNull() | (F.col("u_asOf") >= F.col("asOf")))
+    update, row = F.struct("u_asOf", "u_loadedAt", "u_votes", "u_rating"), F.struct("asOf", "loadedAt", "numVotes", "averageRating")
+    take_update = F.col("u_asOf").isNotNull() & (F.col("asOf").isNull() | (update >= row))
     return merged.select(
         "tconst",
         F.when(take_update, F.col("u_rating")).otherwise(F.col("averageRating")).cast("double").alias("averageRating"),
         F.when(take_update, F.col("u_votes")).otherwise(F.col("numVotes")).cast("bigint").alias("numVotes"),
         F.when(take_update, F.col("u_asOf")).otherwise(F.col("asOf")).alias("asOf"),
+        F.when(take_update, F.col("u_loadedAt")).otherwise(F.col("loadedAt")).alias("loadedAt"),
     )
 
 
@@ -103,6 +105,7 @@ def ratings_as_of(ratings: DataFrame, as_of: dt.date = RATINGS_BASE_DATE) -> Dat
         F.col("averageRating").cast("double"),
         F.col("numVotes").cast("bigint"),
         F.lit(as_of).alias("asOf"),
+        F.lit(None).cast("timestamp").alias("loadedAt"),
     )
 
 
@@ -142,7 +145,8 @@ def trending_titles(
     )
     top = gains.orderBy(F.desc("gain"), F.asc("tconst")).limit(k)
     # The top rows are at most k, a fixed bound, so they are broadcast to the titles.
-    titled = basics.select("tconst", "primaryTitle").join(F.broadcast(top), "tconst", "right")
+    names = basics.select("tconst", "primaryTitle").join(F.broadcast(top.select("tconst")), "tconst")
+    titled = top.join(names, "tconst", "left")
     return titled.select(
         F.row_number().over(Window.orderBy(F.desc("gain"), F.asc("tconst"))).cast("int").alias("rank"),
         "tconst",

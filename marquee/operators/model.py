@@ -68,7 +68,7 @@ def predict_ratings(basics: DataFrame, ratings: DataFrame, is_test) -> DataFrame
     """Fit on rated titles where ``is_test`` is false, predict those where it is
     true. Predictions are clipped to the rating scale 1-10."""
     rows = rating_features(basics, ratings).withColumn("_test", is_test)
-    train = rows.where(~F.col("_test"))
+    train = rows.where(~F.col("_test") & F.col("label").isNotNull())
     test = rows.where(F.col("_test"))
     model = rating_pipeline().fit(train).bestModel
     return model.transform(test).select(

@@ -78,8 +78,8 @@ def title_rules() -> list[tuple[str, Column]]:
         ("bad_id", F.col("tconst").rlike(TITLE_ID)),
         ("bad_type", F.col("titleType").isin(list(TITLE_TYPES))),
         ("bad_adult", F.col("isAdult").isin("0", "1")),
-        ("bad_year", _placeholder_or("startYear", r"^[0-9]{4}$") & _placeholder_or("endYear", r"^[0-9]{4}$")),
-        ("bad_runtime", _placeholder_or("runtimeMinutes", r"^[0-9]+$")),
+        ("bad_year", _placeholder_or("startYear", r"^[0-9]{4}\z") & _placeholder_or("endYear", r"^[0-9]{4}\z")),
+        ("bad_runtime", _placeholder_or("runtimeMinutes", r"^[0-9]+\z")),
     ]
 
 
@@ -88,7 +88,7 @@ def credit_rules() -> list[tuple[str, Column]]:
     return [
         ("bad_title_id", F.col("tconst").rlike(TITLE_ID)),
         ("bad_person_id", F.col("nconst").rlike(PERSON_ID)),
-        ("bad_ordering", F.col("ordering").rlike(r"^[0-9]+$")),
+        ("bad_ordering", F.col("ordering").rlike(r"^[0-9]+\z")),
         ("bad_category", category.isNotNull() & (category != F.lit(PLACEHOLDER)) & (category != F.lit(""))),
     ]
 

@@ -13,7 +13,7 @@ def ratings_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     snapshot (newest dump wins). See :func:`marquee.plans.warehouse.upsert_current_ratings`
     for the job that keeps this as a stored table."""
     c = Catalogue(spark, root)
-    return H.upsert_ratings(H.ratings_as_of(c.clean("title_ratings")), c.raw("ratings_history"))
+    return H.upsert_ratings(H.ratings_as_of(c.clean("title_ratings")), c.raw("ratings_history")).drop("loadedAt")
 
 
 def vote_growth_by_snapshot(spark: SparkSession, root: str) -> DataFrame:

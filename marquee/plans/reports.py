@@ -124,3 +124,8 @@ def genre_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
 def director_writer_overlap(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     return A.director_writer_overlap(c.clean("title_crew"), c.clean("title_basics"))
+
+
+def series_season_runtime(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return A.series_season_runtime(c.clean("title_episode"), c.clean("title_basics"))

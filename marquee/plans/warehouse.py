@@ -91,13 +91,15 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     def open(self, names=CATALOGUE_TABLES) -> list[str]:
-        """Register every stored raw and clean table of ``names`` again."""
+        """Register every stored raw and clean table of ``names`` again, and the views over them."""
         found = []
         for layer in (RAW, CLEAN):
             for name in names:
                 if self.has_table(layer, name):
                     self.register(layer, name)
                     found.append(f"{layer}.{name}")
+        if all(self.has_table(CLEAN, name) for name in CATALOGUE_TABLES):
+            self.publish()
         return found
 
     # -- loading -------------------------------------------------------------
@@ -245,9 +247,12 @@ def run_sql(spark: SparkSession, statement: str, params: dict | None = None) ->
 def write_partitioned_credits(credits: DataFrame, folder: str) -> DataFrame:
     """Write clean credits to ``folder`` partitioned by category (replacing
     earlier writes) and return the rows read back per category."""
-    credits.write.mode("overwrite").partitionBy("category").parquet(folder)
-    back = credits.sparkSession.read.parquet(folder)
-    return back.groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    # A folder's name can't tell an empty category from a missing one, so the
+    # category is also kept in the rows, and counted there.
+    rows = credits.withColumn("category_text", F.col("category")).hint("rebalance", "category")
+    rows.write.mode("overwrite").partitionBy("category").parquet(folder)
+    back = credits.sparkSession.read.schema(rows.schema).parquet(folder)
+    return back.groupBy(F.col("category_text").alias("category")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 # -- jobs of (spark, root) ----------------------------------------------------
@@ -296,7 +301,7 @@ def current_ratings_table(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, default_location(spark, root, "warehouse"), raw_root=root)
     if not wh.has_table(CLEAN, "title_ratings"):
         wh.replace_table(clean_table(wh.table(RAW, "title_ratings"), "title_ratings"), CLEAN, "title_ratings")
-    return wh.upsert_current_ratings(Catalogue(spark, root).raw("ratings_history"))
+    return wh.upsert_current_ratings(Catalogue(spark, root).raw("ratings_history")).drop("loadedAt")
 
 
 def quarantine_titles(spark: SparkSession, root: str) -> DataFrame:

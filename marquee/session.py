@@ -67,6 +67,11 @@ def work_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def _is_shared(spark: SparkSession, folder: str) -> bool:
     """Whether executors on other machines can see ``folder``: any folder will
     do on one machine, and on a cluster one that the session was told to use

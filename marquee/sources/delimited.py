@@ -21,6 +21,10 @@ DUMP_OPTIONS = {
     "header": "true",
     "quote": "",
     "mode": "FAILFAST",
+    # Every column is parsed even when few are read, so that ragged lines never pass, and
+    # only a line feed ends a line: a carriage return belongs to its field.
+    "columnPruning": "false",
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",

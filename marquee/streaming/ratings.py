@@ -23,13 +23,12 @@ micro-batch writes the same rows again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import strict_number, utc_midnight_seconds
-from marquee.session import materialise
+from marquee.session import materialise, path_exists
 from marquee.sources.delimited import DUMP_OPTIONS
 
 RATINGS_FILE_SCHEMA = "tconst string, averageRating string, numVotes string"
@@ -164,11 +163,10 @@ def _merge_buckets(spark: SparkSession, changed: DataFrame, table_path: str, key
     touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
+    merged = changed
+    if path_exists(spark, table_path):
         current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
         merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
-    except AnalysisException:
-        merged = changed
     # Materialised first: the merge reads the partitions it replaces.
     (
         materialise(merged)

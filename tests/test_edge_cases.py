@@ -188,3 +188,45 @@ def test_disagreement_and_gaps(spark):
     eps = C.clean_table(episodes(spark, [("e1", "s", "1", "1"), ("e2", "s", "1", "4"), ("e3", "s", "2", "1"), ("e4", "s", "2", "2")]), "title_episode")
     gaps = Q.episode_numbering_gaps(eps).collect()
     assert [(r.season_number, r.max_episode, r.missing_episodes) for r in gaps] == [(1, 4, 2)]
+
+
+def test_numbers_and_ids_match_the_whole_text(spark):
+    from marquee.functions.columns import is_person_id, is_title_id, strict_number
+
+    row = spark.createDataFrame([("1994\n", "1.5\r", "tt1\n", "nm1\n")], "i string, d string, t string, n string").select(
+        strict_number("i", "int"), strict_number("d", "double"), is_title_id("t"), is_person_id("n")
+    )
+    assert tuple(row.first()) == (None, None, False, False)
+
+
+def test_ratings_merge_in_any_order(spark):
+    import datetime as dt
+
+    from marquee.operators.history import ratings_as_of, upsert_ratings
+
+    day, types = dt.date(2025, 1, 5), "tconst string, averageRating string, numVotes string, dumpDate date, loadedAt timestamp"
+    early, late = (spark.createDataFrame([("tt1", r, "9", day, dt.datetime(2025, 1, d))], types) for r, d in (("7.0", 6), ("8.0", 7)))
+    start = ratings_as_of(spark.createDataFrame([], "tconst string, averageRating double, numVotes bigint"))
+    for first, second in ((early, late), (late, early)):
+        assert upsert_ratings(upsert_ratings(start, first), second).first().averageRating == 8.0
+
+
+def test_categories_keep_their_text(spark, tmp_path):
+    from marquee.plans.warehouse import write_partitioned_credits
+
+    credits = spark.createDataFrame([("a", c) for c in ("007", "", None)], "tconst string, category string")
+    assert {r.category for r in write_partitioned_credits(credits, str(tmp_path / "credits")).collect()} == {"007", "", None}
+
+
+def test_ragged_lines_fail_whatever_is_read(spark, tmp_path):
+    import pytest
+
+    from marquee.sources.delimited import read_dump
+
+    for name, line in (("short", "1"), ("long", "1\t2\t3")):
+        (tmp_path / name).write_text(f"a\tb\n{line}\n")
+        for read in (lambda df: df.select("a").collect(), lambda df: df.count()):
+            with pytest.raises(Exception):
+                read(read_dump(spark, str(tmp_path / name)))
+    (tmp_path / "returns").write_bytes(b"a\tb\n1\rx\t2\n")
+    assert read_dump(spark, str(tmp_path / "returns")).first().a == "1\rx"
