@@ -31,6 +31,10 @@ from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
 CHUNK = 1 << 18
+#: A low gzip level: archives are written and read often, and higher ones take twice the time.
+LEVEL = 2
+#: Bytes of archive that one task reads records from.
+READ_BYTES = 32 << 20
 PAGE = "urn:page:"
 
 
@@ -127,7 +131,7 @@ def normalise(path: str, target: str) -> list[tuple[str, int, int]]:
     with files.open_input_stream(name, compression=None) as raw, Placed(target) as out, Placed(f"{target}.index") as sidecar:
         source = Inflated(raw)
         while (head := header(source))[0]:
-            begin, pack = out.tell(), zlib.compressobj(6, zlib.DEFLATED, 31)
+            begin, pack = out.tell(), zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
             out.write(pack.compress(head[0]))
             for part in source.read(int(head[1]["content-length"])):
                 out.write(pack.compress(part))
@@ -175,7 +179,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/whole-{TaskContext.get().partitionId():06d}.warc.gz"
-        pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+        pack = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
         with Placed(path) as out:
             for batch in by_text(batches, "payload"):
                 for row in batch.to_pylist():
@@ -200,7 +204,8 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
                 types = (pa.string(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["path", "offset", "length"])
 
-    return archives.mapInArrow(rewrite, "path string, offset long, length long")
+    # A task per archive: the table of paths itself is tiny and would be read by one.
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(rewrite, "path string, offset long, length long")
 
 
 def read_archives(places: DataFrame) -> DataFrame:
@@ -225,6 +230,8 @@ def read_archives(places: DataFrame) -> DataFrame:
             names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
+    total = places.agg(F.sum("length")).first()[0] or 0
+    places = places.repartitionByRange(total // READ_BYTES + 1, "path", "offset").sortWithinPartitions("path", "offset")
     return places.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
@@ -232,4 +239,4 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, normalise the archives, and list the records read back from them."""
     work = WorkTables(spark)
     archives = write_archives(Catalogue(spark, root).raw("pages"), f"{work.folder}/archives")
-    return read_archives(work.save(normalise_archives(archives.repartition("path"))))
+    return read_archives(work.save(normalise_archives(archives)))
