@@ -188,20 +188,31 @@ def coappearance_pairs(edges: DataFrame, min_shared: int = 3) -> DataFrame:
     return pairs.select("nconst_a", "nconst_b", F.col("shared").alias("shared_titles"))
 
 
-def _iterate_ranks(step, start: DataFrame, tolerance: float) -> DataFrame:
-    """Apply ``step`` to a (pid, rank) table until a round changes no rank by more
-    than ``tolerance`` of itself."""
+def _settle_ranks(step, start: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The (pid, rank) table that ``step`` maps to itself, to ``tolerance`` of each rank.
+
+    Links go both ways, so the eigenvalues of a step are real and lie within
+    ``damping`` of zero. Chebyshev's weights for that range mix each step's result
+    with the ranks before the last ones, and settle in about a quarter of the
+    rounds that plain repetition takes. A round is stored once, with how far the
+    step moved each rank.
+    """
     work = WorkTables(start.sparkSession)
-    ranks, change = work.save(start), 1.0
-    while change > tolerance:
-        before, ranks = ranks, work.save(step(ranks))
-        both = ranks.join(before.withColumnRenamed("rank", "old"), "pid")
-        change = both.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        work.drop(before)
-    return ranks
+    ranks = work.save(start.select("pid", "rank", F.lit(0.0).alias("before"), F.lit(1.0).alias("moved")))
+    weight = 1.0
+    while ranks.agg(F.max("moved")).first()[0] > tolerance:
+        stepped = step(ranks.select("pid", "rank")).withColumnRenamed("rank", "stepped")
+        mixed = F.lit(weight) * (F.col("stepped") - F.col("before")) + F.col("before")
+        moved = F.abs(F.col("stepped") - F.col("rank")) / F.col("stepped")
+        last, ranks = ranks, work.save(
+            ranks.join(stepped, "pid").select("pid", mixed.alias("rank"), F.col("rank").alias("before"), moved.alias("moved"))
+        )
+        work.drop(last)
+        weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
+    return ranks.select("pid", "rank")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """PageRank of people over the simple co-credit graph: each linked pair
     counts once, however many titles it shares.
 
@@ -212,9 +223,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -
     corrected the same way. Each round is linear in the credits, and a title
     holding a large share of all people is one grouped sum.
 
-    The run stops once a round changes every person's rank by at most
-    ``tolerance`` of itself. What later rounds would still add is at most
-    damping / (1 - damping) times the last change, whatever the size of the graph.
+    The run stops once a step moves no person's rank by more than ``tolerance``
+    of itself, so small corners of a large graph settle too.
     """
     spark = edges.sparkSession
     incidence, people = numbered_incidence(edges)
@@ -258,7 +268,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -
         )
         return inflow.select("pid", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
 
-    ranks = _iterate_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), tolerance)
+    ranks = _settle_ranks(step, nodes.select("pid", F.lit(1.0 / n).alias("rank")), damping, tolerance)
     return ranks.join(people, "pid").select("nconst", "rank")
 
 
@@ -273,7 +283,7 @@ def similar_titles(edges: DataFrame, titles: DataFrame, k: int = 5, min_shared:
     every pair is counted exactly.
     """
     members = _cut(edges.join(titles, "tconst"))
-    sizes = members.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _cut(members.groupBy("tconst").agg(F.count(F.lit(1)).alias("size")))
     shared = pairs_sharing(members, "nconst", "tconst", min_shared).select(
         F.col("tconst_a").alias("t_a"), F.col("tconst_b").alias("t_b"), "shared"
     )

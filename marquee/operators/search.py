@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import normalise_text, normalise_udf
+from marquee.session import materialise
 
 
 def title_search(basics: DataFrame, akas: DataFrame, q: str = "über") -> DataFrame:
@@ -29,10 +30,16 @@ def title_search(basics: DataFrame, akas: DataFrame, q: str = "über") -> DataFr
 
 
 def duplicate_titles(basics: DataFrame) -> DataFrame:
-    """Titles sharing a normalised name, type and start year with another title."""
+    """Titles sharing a normalised name, type and start year with another title.
+
+    The normalised names are stored before they are grouped and joined, so each
+    title passes through Python once, and the title rows of a very common name
+    can be split in the join.
+    """
     keyed = basics.where(F.col("primaryTitle").isNotNull() & F.col("startYear").isNotNull()).select(
         "tconst", normalise_udf(F.col("primaryTitle")).alias("norm_title"), "titleType", F.col("startYear").cast("int")
     )
+    keyed = materialise(keyed)
     key = ["norm_title", "titleType", "startYear"]
     groups = keyed.groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("group_size")).where(F.col("group_size") >= 2)
-    return keyed.join(groups, key).select("tconst", "norm_title", "titleType", "startYear", "group_size")
+    return keyed.join(materialise(groups), key).select("tconst", "norm_title", "titleType", "startYear", "group_size")

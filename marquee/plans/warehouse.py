@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from marquee.operators import views as V
 from marquee.operators.clean import clean_table
 from marquee.operators.history import ratings_as_of, upsert_ratings
-from marquee.operators.quality import validate_credits, validate_titles
-from marquee.schemas import CATALOGUE_TABLES, DUMP_SUFFIX
-from marquee.session import materialise, work_root
+from marquee.operators.quality import credit_rules, dedupe_rows, split_valid, title_rules, with_reason
+from marquee.schemas import CATALOGUE_TABLES, DUMP_SUFFIX, PLACEHOLDER
+from marquee.session import WorkTables, finished_at, materialise, path_exists, work_root
 from marquee.sources import delimited, landing
 from marquee.sources.catalogue import Catalogue
 
@@ -60,11 +60,11 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def register(self, layer: str, name: str) -> DataFrame:
+    def register(self, layer: str, name: str, stored_as: str | None = None) -> DataFrame:
         """(Re-)register a stored table in the catalog as ``layer.name``."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, stored_as or name), source="parquet")
         return self.spark.table(f"`{layer}`.`{name}`")
 
     def replace_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -90,9 +90,10 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def open(self, names=CATALOGUE_TABLES) -> list[str]:
-        """Register every stored raw and clean table of ``names`` again, and the views over them."""
+    def open(self, names=None) -> list[str]:
+        """Register every stored raw and clean table (or those of ``names``) again, and the views over them."""
         found = []
+        names = names or sorted({*self.raw_tables(), *CATALOGUE_TABLES})
         for layer in (RAW, CLEAN):
             for name in names:
                 if self.has_table(layer, name):
@@ -144,15 +145,25 @@ class Warehouse:
 
     # -- cleaning ------------------------------------------------------------
 
-    def build_clean_layer(self, names=CATALOGUE_TABLES, refresh: bool = False) -> DataFrame:
-        """Write a clean table for every raw table of ``names``; raw is only read.
-
-        An existing clean table is kept unless ``refresh`` is true. Returns the
-        clean ``title_basics`` (None when there is none).
+    def raw_tables(self) -> list[str]:
+        """Names of the stored raw tables. A read-only raw layer can lie beside
+        other data, so there only catalogue tables count."""
+        if self.raw_root or not path_exists(self.spark, f"{self.location}/{RAW}"):
+            return [name for name in CATALOGUE_TABLES if self.has_table(RAW, name)]
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{RAW}")
+        stored = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        return sorted(name for name in (s.getPath().getName() for s in stored) if self.has_table(RAW, name))
+
+    def build_clean_layer(self, names=None, refresh: bool = False, placeholder: str = PLACEHOLDER) -> DataFrame:
+        """Write a clean table for every raw table, or those of ``names``; raw is only read.
+
+        Cells equal to ``placeholder`` become NULL. An existing clean table is
+        kept unless ``refresh`` is true. Returns the clean ``title_basics``
+        (None when there is none).
         """
-        present = [name for name in names if self.has_table(RAW, name)]
+        present = [name for name in names or self.raw_tables() if self.has_table(RAW, name)]
         rebuild = [name for name in present if refresh or not self.has_table(CLEAN, name)]
-        self.replace_tables({name: clean_table(self.table(RAW, name), name) for name in rebuild}, CLEAN)
+        self.replace_tables({name: clean_table(self.table(RAW, name), name, placeholder) for name in rebuild}, CLEAN)
         for name in present:
             if name not in rebuild:
                 self.register(CLEAN, name)
@@ -172,32 +183,36 @@ class Warehouse:
     def write_validated_titles(self) -> DataFrame:
         """Split raw titles into ``quality.title_basics_valid`` and
         ``quality.title_basics_quarantine``; returns the quarantine table."""
-        valid, bad = validate_titles(self.table(RAW, "title_basics"))
-        self.replace_table(valid, QUALITY, "title_basics_valid")
-        return self.replace_table(bad, QUALITY, "title_basics_quarantine")
+        return self._write_validated(with_reason(self.table(RAW, "title_basics"), title_rules()), "title_basics")
 
     def write_validated_credits(self) -> DataFrame:
         """Distinct raw credits into ``quality.title_principals_valid`` and
         ``quality.title_principals_quarantine``; returns the quarantine table."""
-        valid, bad = validate_credits(self.table(RAW, "title_principals"))
-        self.replace_table(valid, QUALITY, "title_principals_valid")
-        return self.replace_table(bad, QUALITY, "title_principals_quarantine")
+        distinct = dedupe_rows(self.table(RAW, "title_principals"))
+        return self._write_validated(with_reason(distinct, credit_rules()), "title_principals")
+
+    def _write_validated(self, checked: DataFrame, name: str) -> DataFrame:
+        # Stored first, so the rules (and a distinct before them) run once for both tables.
+        valid, bad = split_valid(materialise(checked))
+        self.replace_table(valid, QUALITY, f"{name}_valid")
+        return self.replace_table(bad, QUALITY, f"{name}_quarantine")
 
     def upsert_current_ratings(self, history: DataFrame, name: str = "current_ratings") -> DataFrame:
-        """Merge ratings snapshots into ``clean.<name>`` by title, in place.
+        """Merge ratings snapshots into ``clean.<name>`` by title.
 
-        The table starts as the clean ratings as of their base date. The merge
-        reads the table, so the merged rows are materialised in the checkpoint
-        folder first, which cuts the lineage to the old files before they are
-        replaced. Merging the same
-        history again changes nothing.
+        The table starts as the clean ratings as of their base date. It has two
+        folders, ``<name>_a`` and ``<name>_b``: a merge reads the one finished
+        last and writes the other, so a merge that fails leaves the table as it
+        was. Merging the same history again changes nothing.
         """
-        if self.has_table(CLEAN, name):
-            current = self.table(CLEAN, name)
+        slots = sorted((f"{name}_a", f"{name}_b"), key=lambda slot: finished_at(self.spark, self.path(CLEAN, slot)))
+        older, newer = slots
+        if finished_at(self.spark, self.path(CLEAN, newer)):
+            current = self.table(CLEAN, newer)
         else:
             current = ratings_as_of(self.table(CLEAN, "title_ratings"))
-        merged = materialise(upsert_ratings(current, history))
-        return self.replace_table(merged, CLEAN, name)
+        self._write(upsert_ratings(current, history), CLEAN, older)
+        return self.register(CLEAN, name, older)
 
     def run_full_refresh(self, folder: str) -> DataFrame:
         """Landed dumps to raw tables, clean tables (refreshed) and published
@@ -272,9 +287,15 @@ def build_clean_layer(spark: SparkSession, root: str, refresh: bool = False) ->
     return wh.build_clean_layer(refresh=refresh)
 
 
+def stored_clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The clean tables of the catalogue under ``root``, stored as they are now:
+    filters of views over them reach the scan, which they can't through cleaning."""
+    c, work = Catalogue(spark, root), WorkTables(spark)
+    return {name: work.save(c.clean(name)) for name in CATALOGUE_TABLES}
+
+
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    c = Catalogue(spark, root)
-    return view_counts(publish_tables({n: c.clean(n) for n in CATALOGUE_TABLES}))
+    return view_counts(publish_tables(stored_clean_tables(spark, root)))
 
 
 TITLE_BY_NAME = "SELECT tconst, primaryTitle, titleType FROM title_basics WHERE primaryTitle = :p"
@@ -286,8 +307,7 @@ def parameterized_sql(spark: SparkSession, root: str, p: str = "None") -> DataFr
 
 
 def export_views(spark: SparkSession, root: str) -> DataFrame:
-    c = Catalogue(spark, root)
-    views = publish_tables({n: c.clean(n) for n in CATALOGUE_TABLES})
+    views = publish_tables(stored_clean_tables(spark, root))
     return export_views_csv(views, default_location(spark, root, "export"), spark)
 
 
@@ -299,8 +319,7 @@ def partitioned_credits(spark: SparkSession, root: str) -> DataFrame:
 def current_ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored current-ratings table after merging every snapshot under ``root``."""
     wh = Warehouse(spark, default_location(spark, root, "warehouse"), raw_root=root)
-    if not wh.has_table(CLEAN, "title_ratings"):
-        wh.replace_table(clean_table(wh.table(RAW, "title_ratings"), "title_ratings"), CLEAN, "title_ratings")
+    wh.build_clean_layer(["title_ratings"], refresh=True)
     return wh.upsert_current_ratings(Catalogue(spark, root).raw("ratings_history")).drop("loadedAt")
 
 

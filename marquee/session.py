@@ -72,6 +72,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def finished_at(spark: SparkSession, folder: str) -> int:
+    """When Spark last finished writing ``folder``, in milliseconds; 0 if it never did."""
+    marker = f"{folder}/_SUCCESS"
+    if not path_exists(spark, marker):
+        return 0
+    path = spark._jvm.org.apache.hadoop.fs.Path(marker)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+
+
 def _is_shared(spark: SparkSession, folder: str) -> bool:
     """Whether executors on other machines can see ``folder``: any folder will
     do on one machine, and on a cluster one that the session was told to use

@@ -149,7 +149,9 @@ def _upsert_each_batch(table_path: str, key: str, buckets: int):
         spark = batch.sparkSession
         # The micro-batch is read twice (its buckets, then the merge), so it is
         # kept for the length of this call, as foreachBatch writers do.
-        changed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).persist()
+        count = _stored_buckets(spark, table_path) or buckets
+        bucket = F.pmod(F.xxhash64(key), F.lit(count))
+        changed = batch.withColumn("buckets", F.lit(count)).withColumn("bucket", bucket).persist()
         try:
             _merge_buckets(spark, changed, table_path, key)
         finally:
@@ -158,6 +160,13 @@ def _upsert_each_batch(table_path: str, key: str, buckets: int):
     return write
 
 
+def _stored_buckets(spark: SparkSession, table_path: str) -> int | None:
+    """The bucket count that the table's rows were written with, which stays
+    as it is for the life of the table."""
+    row = spark.read.parquet(table_path).select("buckets").first() if path_exists(spark, table_path) else None
+    return row.buckets if row else None
+
+
 def _merge_buckets(spark: SparkSession, changed: DataFrame, table_path: str, key: str) -> None:
     # At most ``buckets`` values: which partitions of the table to merge.
     touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
@@ -170,6 +179,7 @@ def _merge_buckets(spark: SparkSession, changed: DataFrame, table_path: str, key
     # Materialised first: the merge reads the partitions it replaces.
     (
         materialise(merged)
+        .hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -179,7 +189,9 @@ def _merge_buckets(spark: SparkSession, changed: DataFrame, table_path: str, key
 
 def upsert_to_table(state: DataFrame, table_path: str, checkpoint: str, key: str, buckets: int = KEY_BUCKETS) -> StreamingQuery:
     """Run a streaming aggregation over the data available now, upserting the
-    rows of keys changed by each micro-batch into the table at ``table_path``."""
+    rows of keys changed by each micro-batch into the table at ``table_path``.
+
+    ``buckets`` applies to a new table; an existing one keeps its own count."""
     query = (
         state.writeStream.outputMode("update")
         .foreachBatch(_upsert_each_batch(table_path, key, buckets))
@@ -197,7 +209,7 @@ def current_ratings(
     table at ``table_path`` (upserted by tconst) and return the table."""
     source = read_history_stream(spark, folder, max_files_per_trigger)
     upsert_to_table(current_ratings_state(source), table_path, checkpoint, "tconst")
-    return spark.read.parquet(table_path).drop("bucket")
+    return spark.read.parquet(table_path).drop("bucket", "buckets")
 
 
 def daily_row_counts(

@@ -231,7 +231,6 @@ def test_coappearance_pairs_match_brute_force(catalogue, incidence):
     assert got == want
 
 
-@pytest.mark.skip(reason="takes minutes: each round of a slowly settling graph is stored")
 def test_pagerank_is_exact_per_person_in_a_small_corner(spark):
     """A star of six people among 2,000 separate pairs has a closed form."""
     pairs = spark.range(2_000).select(

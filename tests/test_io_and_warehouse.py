@@ -3,6 +3,7 @@
 Files are written by the test itself from small made-up rows, including the
 awkward values real dumps carry."""
 
+import datetime as dt
 import gzip
 import os
 
@@ -97,6 +98,33 @@ def test_load_directory_and_clean_layer(spark, tmp_path):
     assert wh.build_clean_layer(refresh=True).count() == 2
 
 
+def test_dumps_beyond_the_catalogue_are_cleaned_too(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace_table(spark.createDataFrame([("a", NN), ("b", "?")], "id string, note string"), RAW, "title_extra")
+    wh.build_clean_layer()
+    assert {r.id: r.note for r in wh.table(CLEAN, "title_extra").collect()} == {"a": None, "b": "?"}
+    wh.build_clean_layer(refresh=True, placeholder="?")
+    assert {r.id: r.note for r in wh.table(CLEAN, "title_extra").collect()} == {"a": NN, "b": None}
+    assert "clean.title_extra" in wh.open()
+
+
+def test_failed_ratings_merge_leaves_the_table(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace_table(spark.createDataFrame([("tt1", 7.0, 10)], "tconst string, averageRating double, numVotes long"), CLEAN, "title_ratings")
+    columns = "tconst string, averageRating string, numVotes string, dumpDate date, loadedAt timestamp"
+
+    def delivery(rating):
+        day = dt.date(2026, 1, 1)
+        return spark.createDataFrame([("tt1", rating, "12", day, dt.datetime(2026, 1, 2))], columns)
+
+    wh.upsert_current_ratings(delivery("7.5"))
+    broken = delivery("9.0").withColumn("tconst", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        wh.upsert_current_ratings(broken)
+    assert spark.table("clean.current_ratings").first().averageRating == 7.5
+    assert wh.upsert_current_ratings(delivery("8.0")).first().averageRating == 8.0
+
+
 def test_colliding_table_names_rejected(spark, tmp_path):
     folder = tmp_path / "clash"
     (folder / "a").mkdir(parents=True)

@@ -5,6 +5,9 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from marquee.streaming import ratings as R
 
@@ -61,6 +64,20 @@ def test_current_ratings_ignore_late_old_rows(spark, tmp_path):
     assert out == {"tt1": (7.0, 10, d(2025, 1, 5)), "tt2": (6.1, 6, d(2025, 1, 5))}
 
 
+def test_upserts_keep_the_bucket_count_of_the_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(50).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    R._upsert_each_batch(table, "k", 4)(rows, 0)
+    R._upsert_each_batch(table, "k", 7)(rows.where("k < 10").withColumn("v", F.lit(2)), 1)
+    stored = spark.read.parquet(table)
+    assert stored.count() == 50 and stored.where("v = 2").count() == 10
+    assert [r.buckets for r in stored.select("buckets").distinct().collect()] == [4]
+    # A batch that doesn't fit the table fails and leaves it as it was.
+    with pytest.raises(AnalysisException):
+        R._upsert_each_batch(table, "k", 4)(rows.limit(1).withColumn("extra", F.lit(0)), 2)
+    assert spark.read.parquet(table).count() == 50
+
+
 def test_daily_counts_split_late_rows(spark, tmp_path):
     landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     d = dt.date(2025, 1, 1)
