@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text
+from marquee.llm.batches import TEXT_BYTES, by_text, split_words
 from marquee.llm.shingles import mix
 from marquee.sources.catalogue import Catalogue
 
@@ -24,7 +24,7 @@ SIZES = (2, 3, 4)
 HASHES = 3
 SLOTS = 1 << 20
 UNKNOWN = "und"
-#: Characters of one text that are read at a time.
+#: Characters that are looked up at a time.
 PART = 1 << 20
 
 
@@ -66,47 +66,73 @@ def slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class LanguageFilters:
-    """The languages and their filters: a bit per language in every slot, 64 languages to a plane."""
+    """The languages and their filters: a bit per language in every slot, at most 64 languages to a plane."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
         self.languages = sorted(grams)
-        self.planes = np.zeros((-(-len(grams) // 64), SLOTS), dtype=np.uint64)
+        # Few languages make small slots, which stay in the processor's cache.
+        self.width = next(w for w in (8, 16, 32, 64) if w == 64 or len(grams) <= w)
+        self.planes = np.zeros((-(-len(grams) // self.width), SLOTS), dtype=f"uint{self.width}")
         filled = []
         for i, language in enumerate(self.languages):
-            plane, bit = self.planes[i // 64], np.uint64(1) << np.uint64(i % 64)
+            plane, bit = self.planes[i // self.width], self.planes.dtype.type(1 << i % self.width)
             for slot in slots(grams[language]):
                 plane[slot] |= bit
             filled.append(np.count_nonzero(plane & bit) / SLOTS)
         self.false_rate = np.array(filled) ** HASHES
 
-    def hits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the n-grams found in each language (false positives taken off), and all n-grams."""
-        hashes, owners = ngrams(texts)
-        found = np.zeros((len(texts), len(self.languages)))
+    def hits(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, the n-grams found in each language, and all n-grams."""
+        hashes, owners = ngrams(words)
+        found = np.zeros((len(words), len(self.languages)), dtype=np.int64)
         for p, plane in enumerate(self.planes):
             masks = functools.reduce(np.bitwise_and, (plane[s] for s in slots(hashes)))
-            for i in range(64 * p, min(64 * p + 64, len(self.languages))):
-                bits = (masks >> np.uint64(i % 64)) & np.uint64(1)
-                found[:, i] = np.bincount(owners, weights=bits, minlength=len(texts))
-        total = np.bincount(owners, minlength=len(texts))
-        return (found - total[:, None] * self.false_rate) / (1 - self.false_rate), total
-
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and the share of its n-grams that the language contains."""
-        parts = [(i, (t or "")[a : a + PART]) for i, t in enumerate(texts) for a in range(0, max(len(t or ""), 1), PART)]
-        hits, total = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for at in range(0, len(parts), 256):
-            some = parts[at : at + 256]
-            h, n = self.hits([t for _, t in some])
-            np.add.at(hits, [i for i, _ in some], h)
-            np.add.at(total, [i for i, _ in some], n)
+            for i in range(self.width * p, min(self.width * (p + 1), len(self.languages))):
+                has = masks & plane.dtype.type(1 << i % self.width) != 0
+                found[:, i] = np.bincount(owners[has], minlength=len(words))
+        return found, np.bincount(owners, minlength=len(words))
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Each text's language and the share of its n-grams that the language contains.
+
+        No n-gram crosses a space, so each distinct word is looked up once.
+        """
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        bounds, numbers, words = split_words(texts)
+        found, total = np.zeros((len(words), len(self.languages)), dtype=np.int64), np.zeros(len(words), dtype=np.int64)
+        for owners, parts in in_parts(words):
+            h, n = self.hits(parts)
+            np.add.at(found, owners, h)
+            np.add.at(total, owners, n)
+        total = sums(total[numbers], bounds)
+        found = np.column_stack([sums(column[numbers], bounds) for column in found.T])
+        hits = (found - total[:, None] * self.false_rate) / (1 - self.false_rate)  # without false positives
         best = hits.argmax(axis=1)
         score = np.clip(hits[np.arange(len(texts)), best] / np.maximum(total, 1), 0, 1)
         return [self.languages[b] if n else UNKNOWN for b, n in zip(best, total, strict=True)], score
 
 
+def in_parts(words: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """The words and their numbers, about PART characters at a time; longer words are cut."""
+    owners, parts, size = [], [], 0
+    for i, word in enumerate(words):
+        for at in range(0, len(word), PART):
+            owners.append(i)
+            parts.append(word[at : at + PART])
+            size += len(parts[-1])
+            if size >= PART:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of values, given where the runs start and the last one ends."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+
+
 def fit(docs: DataFrame, texts_per_language: int = 1500, grams_per_language: int = 40_000, rarity: float = 0.2) -> LanguageFilters:
     """Filters from labelled texts (doc_id, text, lang).
 
@@ -152,12 +178,14 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added; NULL texts and texts without letters are ``und``."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        languages, scores = shared.value.predict([None if pd.isna(t) else t for t in texts])
-        return pd.DataFrame({"lang_pred": languages, "score": scores})
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        languages, scores = [], [np.zeros(0)]
+        for batch in by_text(pa.table({"text": texts}).to_batches(), size=4 * TEXT_BYTES):
+            found, score = shared.value.predict(batch["text"])
+            languages += found
+            scores.append(score)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     return docs.withColumn("_language", predict("text")).select(*docs.columns, "_language.*")
 
