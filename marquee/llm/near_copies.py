@@ -145,6 +145,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     short = work.save(prefixes(docs, words, percent, frequencies))
     alike = F.first(F.struct("n", "parity", "prefix")).alias("_s")
     sets = work.save(short.where(F.col("n") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), alike).select("set_id", "doc_id", "_s.*"))
+    rows_of_sets = work.save(short.select("doc_id", "set_id", "n"))
+    work.drop(short)
 
     named = sets.where(F.col("doc_id").isNotNull())
     posted = named.select("set_id", F.posexplode("prefix").alias("place", "shingle"))
@@ -155,29 +157,31 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     earlier = F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1
     sketch = [F.col("parity")[k].alias(f"p{k}") for k in range(PARITY)]
     rows = shared.withColumn("own", F.col("place") - earlier).join(named.select("set_id", "n", *sketch), "set_id")
-    rows = work.save(rows)
+    rows, names_of_sets = work.save(rows), work.save(sets.select("set_id", "doc_id"))
+    work.drop(sets, lists, shared)
 
     key = F.struct("own", F.xxhash64("shingle", "set_id"), "set_id", "n", "place", *[f"p{k}" for k in range(PARITY)])
     centre = work.save(rows.groupBy("shingle").agg(F.min(key).alias("_c")).select("shingle", "_c.*"))
     links = rows.alias("a").join(centre.alias("b"), "shingle").where((F.col("a.set_id") != F.col("b.set_id")) & may_link(percent))
     ordered = (F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-    links = verified(links.select(*ordered), sets, docs, words, percent, work)
+    links = verified(links.select(*ordered), names_of_sets, docs, words, percent, work)
 
     groups = work.save(link_components(links))
-    grouped = rows.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    grouped = work.save(grouped)
-    split = grouped.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    component = F.coalesce("component", "set_id").alias("component")
+    groups = groups.withColumnRenamed("id", "set_id")
+    split = rows.select("shingle", "set_id").join(groups, "set_id", "left").groupBy("shingle").agg(F.min(component).alias("_low"), F.max(component).alias("_high"))
     split = work.save(split.where(F.col("_low") < F.col("_high")).select("shingle"))
-    open_rows = work.save(grouped.join(split, "shingle"))
+    open_rows = work.save(rows.join(split, "shingle").join(groups, "set_id", "left").select(*rows.columns, component))
+    work.drop(rows, centre)
     across = open_rows.alias("a").join(open_rows.alias("b"), "shingle")
     across = across.where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & may_link(percent))
-    more = verified(across.select(*ordered), sets, docs, words, percent, work)
+    more = verified(across.select(*ordered), names_of_sets, docs, words, percent, work)
 
     groups = work.save(link_components(links.union(more)).withColumnRenamed("id", "set_id"))
-    members = sets.select("set_id", "doc_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    members = names_of_sets.join(groups, "set_id", "left").select("set_id", "doc_id", component)
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = work.save(members.join(names, "component").select("set_id", "component_id"))
-    found = short.join(named, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = rows_of_sets.join(named, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
     return found
 
 
