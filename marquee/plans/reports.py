@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import analytics as A
+from marquee.operators import documents as D
 from marquee.operators import lists as L
 from marquee.operators.clean import nullify_placeholder
 from marquee.plans.views import DIRECTORS, MOVIES
@@ -129,3 +130,19 @@ def director_writer_overlap(spark: SparkSession, root: str) -> DataFrame:
 def series_season_runtime(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     return A.series_season_runtime(c.clean("title_episode"), c.clean("title_basics"))
+
+
+def series_cast(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return D.series_cast(c.clean("title_episode"), c.clean("title_principals"), c.clean("name_basics"))
+
+
+def recast_characters(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    return D.recast_characters(c.clean("title_principals"), c.clean("title_basics"))
+
+
+def title_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalogue(spark, root)
+    tables = ("title_basics", "title_ratings", "title_crew", "title_principals", "name_basics", "title_episode", "title_akas")
+    return D.title_documents(*[c.clean(name) for name in tables])
