@@ -23,6 +23,8 @@ from marquee.sources.catalogue import Catalogue
 
 #: Elements whose text is never shown as text, or is typed or chosen by the reader.
 HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "form", "select", "textarea", "button", "datalist"}
+#: Elements that can stand in a head. Any other ends it, with or without </head>.
+IN_HEAD = {"head", "title", "base", "link", "meta", "style", "script", "noscript", "template", "basefont", "bgsound", "noframes"}
 #: Elements that stay within a line of text. All others end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -49,6 +51,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]
         self.hidden: list[str] = []
+        self.in_head = ""
         self.blocks: list[tuple[str, float, float, bool, int]] = []
         self.parts: list[str] = []
         self.linked = self.links = self.elements = 0
@@ -70,7 +73,19 @@ class Blocks(HTMLParser):
             if self.open[i][0] in until:
                 return
 
+    def stays_in_head(self, tag: str) -> bool:
+        """Whether ``tag`` opens inside the open head; noscript and template may hold any element but the body."""
+        if self.in_head in ("noscript", "template"):
+            return tag != "body"
+        if tag in IN_HEAD and tag in HIDDEN and tag != "head":
+            self.in_head = tag
+        return tag in IN_HEAD
+
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"]:
+            if self.stays_in_head(tag):
+                return
+            self.hidden, self.in_head = [], ""
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.append(tag)
@@ -84,8 +99,6 @@ class Blocks(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
         else:
-            if self.hidden == ["head"]:
-                self.hidden = []
             self.end_block()
             self.close_to("p", ("td", "th", "li", "div", "section", "article", "aside", "blockquote"))
             for other in ENDS.get(tag, ()):
@@ -106,6 +119,9 @@ class Blocks(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
+                self.in_head = ""
+            elif tag == self.in_head:
+                self.in_head = ""
         elif tag == "a":
             self.links = max(self.links - 1, 0)
         elif tag not in INLINE:
@@ -113,8 +129,8 @@ class Blocks(HTMLParser):
             self.close_to(tag)
 
     def handle_data(self, data):
-        if self.hidden and self.hidden[-1] == "head" and data.strip():
-            return
+        if self.hidden == ["head"] and not self.in_head and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(" ".join(data.split())) if self.links else 0

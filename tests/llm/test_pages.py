@@ -61,6 +61,12 @@ def test_main_text(spark):
     assert [r.text for r in main_text.extract(rows).collect()][:2] == ["", ""]
 
 
+def test_main_text_of_pages_that_leave_the_head_open():
+    for page in (PAGE.replace("</head>", ""), PAGE.replace("</head><body>", ""), PAGE.replace("</head>", "<noscript><p>Turn on scripts.</p></noscript>")):
+        assert main_text.main_text(page) == main_text.main_text(PAGE) != ""
+    assert main_text.main_text("<head><title>T</title><meta name=a>" + "Plain text. " * 30) == ("Plain text. " * 30).strip()
+
+
 def test_main_text_keeps_articles_whole(spark):
     import html
     import re
