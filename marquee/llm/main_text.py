@@ -13,6 +13,7 @@ import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from marquee.llm.batches import by_text
 from marquee.sources.catalogue import Catalogue
 
 #: Elements whose text is never shown as text, or is typed or chosen by the reader.
-HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "form", "select", "textarea", "button", "datalist"}
+HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "datalist"}
 #: Elements that can stand in a head. Any other ends it, with or without </head>.
 IN_HEAD = {"head", "title", "base", "link", "meta", "style", "script", "noscript", "template", "basefont", "bgsound", "noframes"}
 #: Elements that stay within a line of text. All others end a block.
@@ -39,29 +40,67 @@ NAMES = re.compile(
     r"|header|masthead|footer|comments?|replies|reply|respond|discussion|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|toolbar|tags)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell what else a layout has or how it is, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|with|without)[_-]\S+|no[_-](?!comments)\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.IGNORECASE)
+#: Names of what stands beside an article and may be made of articles itself. Other names can be those of a wrapper around the page.
+BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|comments?|replies|reply|respond|discussion|disqus|related|recommended)(?=$|[\s_-])", re.IGNORECASE)
 BODY_NAMES = re.compile(r"(?:^|[\s_-])(article|content|entry|post|story|body|main|text)(?=$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation": -9.0, "banner": -9.0, "contentinfo": -9.0, "complementary": -9.0, "search": -9.0, "dialog": -9.0, "main": 3.0, "article": 4.0}
 NAMED, NAMED_BODY, HEADING, FOLLOWS, SIBLING = -9.0, 1.5, 0.5, 0.6, 0.4
+#: For every block of a page that doesn't mark its content: a short paragraph outweighs the boilerplate beside it.
+UNMARKED = 2.5
+
+
+class Element(NamedTuple):
+    """An open element. ``named`` adds up the penalties for names inside the innermost article, ``outer`` those around it."""
+
+    tag: str
+    number: int = 0
+    score: float = 0.0
+    named: float = 0.0
+    outer: float = 0.0
+    article: int = 0
+
+
+class Block(NamedTuple):
+    """A block of text, the share of it in links, the element around it, and the numbers of the forms it is in."""
+
+    text: str
+    linked: float
+    heading: bool
+    parent: int
+    within: Element
+    forms: tuple[int, ...]
+
+    @property
+    def score(self) -> float:
+        return self.within.score + self.within.named + self.within.outer
+
+    @property
+    def running(self) -> float:
+        """Characters outside links, if nothing marks the block as boilerplate."""
+        return len(self.text) * (1 - self.linked) if self.score >= 0 else 0.0
 
 
 class Blocks(HTMLParser):
-    """The text blocks of a page: (text, share of it in links, score of what encloses it, heading, parent)."""
+    """The text blocks of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]
+        self.open = [Element("")]
         self.hidden: list[str] = []
         self.in_head = ""
-        self.blocks: list[tuple[str, float, float, bool, int]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.elements = 0
+        self.linked = self.links = self.labels = self.elements = 0
+        self.forms: tuple[int, ...] = ()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            heading = any(t in ("h1", "h2", "h3", "h4", "h5", "h6") for t, _, _ in self.open)
-            parent = self.open[-2][2] if len(self.open) > 1 else 0
-            self.blocks.append((text, min(self.linked / len(text), 1.0), self.open[-1][1], heading, parent))
+            heading = any(t in ("h1", "h2", "h3", "h4", "h5", "h6") for t, *_ in self.open)
+            parent = self.open[-2].number if len(self.open) > 1 else 0
+            self.blocks.append(Block(text, min(self.linked / len(text), 1.0), heading, parent, self.open[-1], self.forms))
         self.parts, self.linked = [], 0
 
     def close_to(self, tag: str, until: tuple[str, ...] = ()) -> None:
@@ -96,6 +135,7 @@ class Blocks(HTMLParser):
             self.hidden.append(tag)
         elif tag in INLINE:
             self.links += tag == "a"
+            self.labels += tag == "label"
             if tag == "br":
                 self.parts.append(" ")
         else:
@@ -105,15 +145,28 @@ class Blocks(HTMLParser):
                 self.close_to(other, ("table", "ul", "ol", "dl", "select"))
             if tag in VOID:
                 return
+            if tag == "form":
+                self.elements += 1
+                self.forms += (self.elements,)
+                return
             values = {k: v or "" for k, v in attrs}
             names = f"{values.get('class', '')} {values.get('id', '')}"
-            score = self.open[-1][1] + ELEMENTS.get(tag, 0.0) + ROLES.get(values.get("role", ""), 0.0)
+            _, _, score, named, outer, article = self.open[-1]
+            self.elements += 1
+            if tag in ("article", "main") or values.get("role") in ("article", "main"):
+                named, outer, article = 0.0, outer + named, self.elements
+            score += ELEMENTS.get(tag, 0.0) + ROLES.get(values.get("role", ""), 0.0)
             if tag not in ("html", "body", "article", "main"):
-                score += NAMED if NAMES.search(names) else NAMED_BODY if BODY_NAMES.search(names) else 0.0
+                own = LAYOUT_NAMES.sub(" ", names)
+                if BESIDE_NAMES.search(own):
+                    score += NAMED
+                elif NAMES.search(own):
+                    named += NAMED
+                elif BODY_NAMES.search(names):
+                    score += NAMED_BODY
             if "hidden" in values or values.get("aria-hidden") == "true":
-                score += NAMED
-            self.elements += 1
-            self.open.append((tag, score, self.elements))
+                named += NAMED
+            self.open.append(Element(tag, self.elements, score, named, outer, article))
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -124,6 +177,11 @@ class Blocks(HTMLParser):
                 self.in_head = ""
         elif tag == "a":
             self.links = max(self.links - 1, 0)
+        elif tag == "label":
+            self.labels = max(self.labels - 1, 0)
+        elif tag == "form":
+            self.end_block()
+            self.forms = self.forms[:-1]
         elif tag not in INLINE:
             self.end_block()
             self.close_to(tag)
@@ -133,7 +191,42 @@ class Blocks(HTMLParser):
             self.hidden = []
         if not self.hidden:
             self.parts.append(data)
-            self.linked += len(" ".join(data.split())) if self.links else 0
+            self.linked += len(" ".join(data.split())) if self.links or (self.forms and self.labels) else 0
+
+
+def without_forms(blocks: list[Block]) -> list[Block]:
+    """``blocks`` without what is in forms to fill in.
+
+    A form around an article, or around most of the running text of a page, is a
+    plain container and stays.
+    """
+    total, inside, around = sum(b.running for b in blocks), defaultdict(float), set()
+    for b in blocks:
+        for form in b.forms:
+            if b.within.article > form and b.within.score > 0:
+                around.add(form)
+            elif not b.within.article:
+                inside[form] += b.running
+    around.update(form for form, running in inside.items() if 2 * running > total)
+    return [b for b in blocks if around.issuperset(b.forms)]
+
+
+def scores(blocks: list[Block]) -> list[float]:
+    """What the markup around each block says for content, the share of a block's length aside.
+
+    When every article lies in something named like boilerplate, that is the
+    page's layout: the articles with the fewest such names around them are
+    relieved of the penalty, unless more text stands free elsewhere. A page
+    that doesn't mark its content has only free text, so that counts however
+    short its blocks are.
+    """
+    articles = [b for b in blocks if b.within.article and b.within.score > 0]
+    wrapped = max((b.within.outer for b in articles), default=0.0)
+    if wrapped and sum(len(b.text) for b in articles if b.within.outer == wrapped) < sum(b.running for b in blocks):
+        wrapped = 0.0
+    marked = sum(b.running for b in blocks if b.score > 0)
+    unmarked = 0.0 if articles or 2 * marked >= sum(b.running for b in blocks) else UNMARKED
+    return [b.score - (wrapped if b.within.article else 0.0) + unmarked - 1.0 for b in blocks]
 
 
 def min_cut(costs: list[float], edges: dict[int, dict[int, float]]) -> list[bool]:
@@ -192,16 +285,17 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    blocks = without_forms(parser.blocks)
     costs, edges, last = [], defaultdict(dict), {}
-    for i, (text, linked, score, heading, parent) in enumerate(parser.blocks):
+    for i, ((text, linked, heading, parent, _, _), score) in enumerate(zip(blocks, scores(blocks), strict=True)):
         length = min(len(text), 400) / 200
-        costs.append(score + length - 1.0 - 4.0 * linked * (len(text) < 400) + HEADING * heading)
+        costs.append(score + length - 4.0 * linked * (len(text) < 400) + HEADING * heading)
         for j, weight in ((i - 1, FOLLOWS), (last.get(parent, -1), SIBLING)):
             if j >= 0:
                 edges[i][j] = edges[j][i] = edges[i].get(j, 0.0) + weight
         last[parent] = i
     kept = min_cut(costs, edges)
-    return "\n\n".join(block[0] for block, keep in zip(parser.blocks, kept, strict=True) if keep)
+    return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,28 @@ def test_main_text_of_pages_that_leave_the_head_open():
     assert main_text.main_text("<head><title>T</title><meta name=a>" + "Plain text. " * 30) == ("Plain text. " * 30).strip()
 
 
+def test_main_text_inside_wrappers():
+    text, body = main_text.main_text(PAGE), PAGE.index("<header>")
+    for opened in ('<div class="layout has-sidebar">', '<div class="sidebar-right">', '<div id="page" aria-hidden="true">', '<form id="f" action="/">', '<form><div class="menu-layout">'):
+        closed = "</div></form>" if "form" in opened else "</div>"
+        assert main_text.main_text(PAGE[:body] + opened + PAGE[body:].replace("</body>", closed + "</body>")) == text
+    article = "<article><p>A short text.<p>And more of it.</article>"
+    beside = "<article><p>Another text that a box beside the first one shows in part.</article>"
+    for box in ("<aside>{}</aside>", '<div class="sidebar">{}</div>', '<div id="comments">{}</div>', "<footer>{}</footer>"):
+        for page in ("{}{}", '<div class="layout sidebar-left">{}{}</div>', '<div class="layout has-sidebar">{}{}</div>'):
+            assert main_text.main_text(page.format(article, box.format(beside))) == "A short text.\n\nAnd more of it."
+
+
+def test_main_text_of_short_plain_paragraphs():
+    paragraphs = [f"Paragraph {i} is short." for i in range(6)]
+    plain = "<h1>Title</h1>" + "".join(f"<p>{x}</p>" for x in paragraphs)
+    rest = '<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul>{}<form><label>Mail</label> <input></form><div class="footer">The end of it.</div>'
+    want = "\n\n".join(["Title", *paragraphs])
+    assert main_text.main_text(plain) == main_text.main_text(rest.format(plain)) == want
+    assert main_text.main_text(f"<form>{plain}</form>") == want
+    assert main_text.main_text("<form><label>Mail</label> <input></form>") == ""
+
+
 def test_main_text_keeps_articles_whole(spark):
     import html
     import re
