@@ -49,16 +49,25 @@ def search_block(queries: pa.Table, rows: pa.Table, pivots: np.ndarray, depth: i
     posted, at = np.divmod(order, depth)
     starts = np.searchsorted(places.ravel()[order], np.arange(len(pivots) + 1))
     found = min(len(ids), max(4 * k, int(part * len(ids))))
+    distinct = len(np.unique(ids))
     out: list[list[np.ndarray]] = [[], [], []]
     for query, own, list_of in zip(queries["vec_id"].to_pylist(), wanted, pivot_places(asked, pivots, depth), strict=True):
         files = [slice(starts[p], starts[p + 1]) for p in list_of]
         # The footrule is depth * (depth + 1) - 2 * the sum of (depth - the later place) over common pivots.
         near = np.concatenate([depth - np.maximum(at[f], i) for i, f in enumerate(files)])
         near = np.bincount(np.concatenate([posted[f] for f in files]), weights=near, minlength=len(ids))
-        best = np.argpartition(-near, found - 1)[:found]
+        size = found
+        best = np.argpartition(-near, size - 1)[:size]
+        # Several vectors of one id count once, so they may leave too few ids.
+        while distinct < len(ids) and size < len(ids) and len(np.unique(ids[best])) < min(4 * k, distinct):
+            size = min(2 * size, len(ids))
+            best = np.argpartition(-near, size - 1)[:size]
         best = best[ids[best] != query]
         scores = (vectors[best] * own).sum(axis=1)
-        best, scores = (x[np.lexsort((ids[best], -scores))[:k]] for x in (best, scores))
+        order = np.lexsort((ids[best], -scores))
+        if distinct < len(ids):
+            order = order[np.sort(np.unique(ids[best][order], return_index=True)[1])]
+        best, scores = best[order[:k]], scores[order[:k]]
         for column, value in zip(out, (np.full(len(best), query), ids[best], scores), strict=True):
             column.append(value)
     return pa.table({n: np.concatenate(c) for n, c in zip(("query_id", "vec_id", "score"), out, strict=True)})
@@ -70,7 +79,8 @@ def nearest(
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Both are (vec_id, vector). Returns (query_id, rank, vec_id, score), ties to
-    the smaller vec_id; rows with the query's id are left out. Vectors that are
+    the smaller vec_id; rows with the query's id are left out, and of several
+    rows with one id the best counts. Vectors that are
     NULL or zero, hold NULL or non-finite numbers, have no id, or have another
     length than most take no part; no usable vectors give no rows.
 
@@ -85,7 +95,7 @@ def nearest(
         good = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
         return df.select(F.col("vec_id").cast("bigint"), numbers.alias("vector")).where(good & F.col("vec_id").isNotNull())
 
-    rows = work.save(usable(vectors))
+    rows = work.save(usable(vectors).distinct())
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
@@ -111,8 +121,9 @@ def nearest(
         return search_block(queries, rows, chosen, depth, part, k)
 
     found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInArrow(search, "query_id long, vec_id long, score double")
+    # All rows of an id lie in one block, which gives the best of them.
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -101,6 +101,22 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_among_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(200)]
+    find = lambda rows: Counter(map(tuple, neighbours.nearest(spark.createDataFrame(rows, "vec_id long, vector array<double>"), queries, part=1.0).collect()))
+    queries = spark.createDataFrame(rows[:5], "vec_id long, vector array<double>")
+    once = find(rows)
+    assert len(once) == 100 and find(rows * 2) == once
+    # Many rows of one id: with the same vector as other ids, and with vectors of its own.
+    equal = [(i, [9.0] * 8) for i in range(300, 305)]
+    assert find([(299, [9.0] * 8)] * 50 + equal + rows) == find([(299, [9.0] * 8)] + equal + rows)
+    query, many = spark.createDataFrame([(0, [1.0, 0.0])], "vec_id long, vector array<double>"), [(1, [9.0 + i / 1000, 1.0]) for i in range(500)]
+    vectors = spark.createDataFrame(many + [(i, [1.0, float(i)]) for i in range(2, 30)], "vec_id long, vector array<double>")
+    found = neighbours.nearest(vectors, query, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5] and found[0].score == 9.499
+
+
 def test_toxicity_of_texts_not_learned_from(spark):
     root = data_root("sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))
