@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.row_keys import keyed, one_of_each
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
@@ -74,9 +75,10 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    copies = new_index(docs.sparkSession).add(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text, the one with the smallest id; ids may be missing or repeated."""
+    work = WorkTables(docs.sparkSession)
+    rows = keyed(docs, work)
+    return one_of_each(rows, rows.select("_row", "doc_id", text_digest(F.col("text")).alias("group")), work)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import by_text
+from marquee.llm.row_keys import keyed, one_of_each
 from marquee.llm.shingles import mix, shingle_sets
 from marquee.operators.graph import link_components
 from marquee.session import WorkTables
@@ -186,9 +187,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    dropped = near_copies(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near copies, the one with the smallest id; ids may be missing or repeated."""
+    work = WorkTables(docs.sparkSession)
+    rows = keyed(docs, work)
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    return one_of_each(rows, rows.select("_row", "doc_id").join(groups, "_row"), work)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_near_copies_of_odd_tables(spark):
     assert near_copies.near_copies(docs).count() == docs.count()
 
 
+def test_one_row_stays_of_near_copies_with_any_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, other = " ".join(base), " ".join(reversed(base))
+    rows = [(7, near), (7, near), (7, other), (8, near + " end"), (None, near + " stop"), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, near_copies.drop_near_copies(docs).collect())) == Counter([(7, near), (7, other), (None, "alone")])
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_root("sf0.01"), "documents.parquet"))
     rows = language.document_languages(spark, data_root("sf0.01")).where("held_out").join(docs, "doc_id").collect()

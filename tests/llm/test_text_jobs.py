@@ -41,6 +41,12 @@ def test_exact_copies(spark, tmp_path):
     assert exact_copies.drop_copies(docs).columns == docs.columns
 
 
+def test_one_row_stays_of_each_text_with_any_ids(spark):
+    rows = [(7, "copied"), (7, "copied"), (7, "unique"), (3, "copied"), (None, "copied"), (None, "no id"), (None, "no  id")]
+    found = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, plain(r.text)) for r in found) == Counter([(3, "copied"), (7, "unique"), (None, "no id")])
+
+
 def water_filled(sizes, weights=(5, 2, 1), share=1.5):
     """Targets by sharing the excess again until no source is above twice its size."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
