@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.row_keys import keyed
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
@@ -104,10 +105,11 @@ def mix(
     length`` of the document at ``first``. A source gives its target, rounded to
     a word, and a document at most ``repeats`` passes. Documents without words,
     and sources without any, give nothing. Rows with equal or missing ids are
-    documents of their own. No rows give no pieces.
+    documents of their own; a ``_row`` column that tells them apart is carried
+    along. No rows give no pieces.
     """
     work = WorkTables(docs.sparkSession)
-    sizes = work.save(docs.select("doc_id", "source", "size"))
+    sizes = work.save(docs.select(*[c for c in docs.columns if c == "_row"], "doc_id", "source", "size"))
     targets = work.save(source_targets(sizes, weights, share, repeats))
     same = sizes["source"].eqNullSafe(targets["source"])
     placed = sizes.join(targets, same).drop("source").withColumn("shuffled", F.xxhash64("doc_id", F.lit("mixing")))
@@ -134,21 +136,26 @@ def mix(
 
 
 def taken_words(docs: DataFrame, **settings) -> DataFrame:
-    """Per document (doc_id, size, source_size, target, taken): the words that the mixture takes from it."""
+    """Per document (doc_id, size, source_size, target, taken): the words that the mixture takes from it.
+
+    A ``_row`` column of ``docs`` comes first.
+    """
     placed, pieces = mix(docs, **settings)
     taken = pieces.groupBy("source_no", "first").agg(F.sum("length").alias("taken"))
     # A document without words starts where the next one does and gives nothing itself.
     own = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return placed.join(taken, ["source_no", "first"], "left").select("doc_id", "size", "source_size", "target", own.alias("taken"))
+    key = [c for c in docs.columns if c == "_row"]
+    return placed.join(taken, ["source_no", "first"], "left").select(*key, "doc_id", "size", "source_size", "target", own.alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as often as the mixture takes them, to the nearest whole time."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    times = taken_words(sized).where(F.col("taken") > 0).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    times = times.where(F.col("_times") > 0).dropDuplicates(["doc_id"])
+    """Each row of ``docs`` as often as the mixture takes it, to the nearest whole time; ids may be missing or repeated."""
+    rows = keyed(docs, WorkTables(docs.sparkSession))
+    sized = rows.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
+    times = taken_words(sized).where(F.col("taken") > 0).select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    times = times.where(F.col("_times") > 0)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")
-    return docs.join(times, "doc_id").select(*docs.columns, copies).drop("_copy")
+    return rows.join(times, "_row").select(*docs.columns, copies).drop("_copy")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

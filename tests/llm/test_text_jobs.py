@@ -91,6 +91,15 @@ def test_mixture_pieces_interleave_sources(spark):
     assert mixing.mixed_documents(documents(spark)).columns == documents(spark).columns
 
 
+def test_mixture_takes_rows_with_any_ids(spark):
+    """One source, of which the mixture takes one and a half passes: every row once or twice, by its own share."""
+    rows = [(None if i % 2 else i % 3, f"text{i} " * (i + 1), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = Counter(map(tuple, mixing.mixed_documents(docs).collect()))
+    assert set(found) == set(rows) and set(found.values()) == {1, 2}
+    assert abs(sum(len(t.split()) * n for (_, t, _), n in found.items()) - 1.5 * sum(range(41))) <= 40
+
+
 def test_sequences_rebuild_every_document(spark):
     from tokenizers import Tokenizer
 
