@@ -196,8 +196,14 @@ def training_part(docs: DataFrame) -> DataFrame:
 
 
 def with_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
-    """``docs`` without texts that have no letters or whose n-grams hardly occur in any language."""
-    found = identify(docs.select(F.struct("*").alias("_row"), "text"), fit(training_part(docs)))
+    """``docs`` without texts that have no letters or whose n-grams hardly occur in any language.
+
+    When the labels are too few to learn any language from, all texts with letters stay.
+    """
+    filters = fit(training_part(docs))
+    if not filters.false_rate.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.select(F.struct("*").alias("_row"), "text"), filters)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("_row.*")
 
 

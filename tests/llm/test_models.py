@@ -85,6 +85,13 @@ def test_languages_of_odd_rows(spark):
     assert language.with_language(docs).columns == docs.columns
 
 
+def test_texts_with_letters_stay_when_no_language_is_known(spark):
+    texts = ["Some words.", "漢字", "12 34", "", None]
+    for label in (None, "en"):
+        docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert [r.text for r in language.with_language(docs).orderBy("doc_id").collect()] == texts[:2]
+
+
 def test_neighbours_recall(spark):
     vectors = spark.read.parquet(os.path.join(data_root("sf0.1"), "embeddings.parquet")).select("vec_id", F.col("embedding").alias("vector"))
     rows = vectors.collect()
