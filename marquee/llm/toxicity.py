@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from marquee.sources.catalogue import Catalogue
 #: Hashed features: a word as a whole, and its first letters for words with many endings.
 FEATURES = 1 << 20
 STEMS = (4, 5)
+#: White space other than the space itself.
+BREAKS = r"[\t-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 #: Texts are taken to be toxic from this probability on; few clean texts come near it.
 THRESHOLD = 0.3
 
@@ -62,8 +65,8 @@ class WordFeatures:
 
 
 def presence(texts: pa.Array, features: WordFeatures, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Which features each text holds, as pairs (text number, feature), each pair once."""
-    bounds, numbers, words = split_words(texts)
+    """Which features each text holds, as pairs (text number, feature), each pair once. Any white space parts words."""
+    bounds, numbers, words = split_words(pc.replace_substring_regex(texts, BREAKS, " "))
     table = features(words)
     if wanted is not None:
         table = np.where((table >= 0) & wanted[table], table, -1)

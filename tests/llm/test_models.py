@@ -143,6 +143,18 @@ def test_toxicity_of_texts_not_learned_from(spark):
     assert np.mean(caught) > 0.85 and np.mean(spared) > 0.99
 
 
+def test_toxicity_whatever_parts_the_words(spark):
+    """Texts made up for the test: "vile" stands for words that only toxic texts have."""
+    rows = [(i, f"plain{i % 9} words and more{i % 7} of them" + " vile insult" * (i % 2)) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    text = "plain1 words and more1 of them vile insult"
+    tests = spark.createDataFrame([(i, text.replace(" ", s)) for i, s in enumerate([" ", "\n", "\t", "\r\n", "\u00a0", " \n "])], "doc_id long, text string")
+    for space in (" ", "\n"):
+        docs = spark.createDataFrame([(i, t.replace(" ", space)) for i, t in rows], "doc_id long, text string")
+        found = [r.toxic for r in toxicity.predict(tests, toxicity.fit(docs, labels, ["toxic"]), ["toxic"]).collect()]
+        assert min(found) > 0.7 and max(found) - min(found) < 1e-9
+
+
 def test_toxicity_of_odd_tables(spark):
     docs, labels = documents(spark), spark.createDataFrame([(i, i % 2, None if i == 5 else i % 3 % 2) for i in range(30)], "doc_id long, a int, b int")
     chain = toxicity.fit(docs, labels, ("a", "b"))
