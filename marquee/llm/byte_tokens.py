@@ -33,6 +33,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 CHUNKS = pa.schema([("row", pa.int64()), ("part", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string())])
 
+#: Bytes of text, or of ids, that a task works on at a time.
+BATCH_BYTES = 1 << 20
+
 #: Characters behind a boundary that can have a say in it.
 LOOKAHEAD = 2
 
@@ -43,7 +46,7 @@ class ByteTokens:
     The ids of up to ``most`` different pieces are remembered.
     """
 
-    def __init__(self, ranks: str, pattern: str = PATTERN, most: int = 1_000_000):
+    def __init__(self, ranks: str, pattern: str = PATTERN, most: int = 200_000):
         import regex
         import tiktoken
 
@@ -104,7 +107,7 @@ def encode_texts(rows: DataFrame, ranks: str, pattern: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = byte_tokens(ranks, pattern)
-        for batch in by_text(batches):
+        for batch in by_text(batches, size=BATCH_BYTES):
             ids = pa.array(tokens.encode(batch["text"].to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["part"], batch["doc_id"], ids], names=["row", "part", "doc_id", "ids"])
 
@@ -135,7 +138,7 @@ def stitches(chunks: DataFrame, ranks: str, pattern: str, chunk: int, overlap: i
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = byte_tokens(ranks, pattern)
-        for batch in by_text(batches):
+        for batch in by_text(batches, size=BATCH_BYTES):
             heads, tails = [], []
             for text in batch["text"].to_pylist():
                 found = np.array(tokens.boundaries(text), np.int64)
@@ -193,7 +196,7 @@ def decode(encoded: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
 
     def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = byte_tokens(ranks, pattern)
-        for batch in by_text(batches, "ids"):
+        for batch in by_text(batches, "ids", BATCH_BYTES):
             data = pa.array([tokens.decode(ids) for ids in batch["ids"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], data], names=["doc_id", "ids", "data"])
 
