@@ -8,7 +8,10 @@ interval in which the longer phrase then lies tells what its beginning is.
 
 Phrases grow by one word at a time. After each step their counts are summed across
 shards, and a shard goes on only with phrases that are frequent in the whole language,
-since no phrase occurs more often than its parts.
+since no phrase occurs more often than its parts. Which ones are is told to all shards
+by a bitmap of a fixed size, in which a rare phrase can pass for a frequent one but not
+the other way round, so the counts stay exact. Until the end, a phrase is a 64-bit
+number made of its words' hashes; then one shard that holds it gives its words.
 """
 
 from __future__ import annotations
@@ -28,12 +31,18 @@ from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
 #: Bytes of text whose shards a task holds before it writes the largest.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 10 << 20
 
 #: Characters that end a piece of text, which no phrase crosses.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(ENDS) + b" ")
 
+#: Bits of the map that tells which phrases are frequent: 8 MB.
+MAP_BITS = 1 << 26
+
+#: A phrase's number is its first word's hash plus this times the number of the rest.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 INDEX = "lang string, words array<string>, lo array<int>, hi array<int>, bwt binary"
 
 
@@ -45,26 +54,28 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
     coded = pc.list_flatten(parts).dictionary_encode()
     words = coded.dictionary.to_pylist()
-    number = np.cumsum([w not in ("", "\n") for w in words], dtype=np.int64)
+    number = np.cumsum([w not in ("", "\n") for w in words], dtype=np.int32)
     number[[i for i, w in enumerate(words) if w == "\n"]] = 0
     number[[i for i, w in enumerate(words) if w == ""]] = -1
-    found = number[coded.indices.to_numpy()] if words else np.empty(0, np.int64)
+    found = number[coded.indices.to_numpy()] if words else np.empty(0, np.int32)
     found = np.insert(found, np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False)), 0)
-    return found[found >= 0], [w for w in words if w not in ("", "\n")]
+    return found[found >= 0].astype(np.int32), [w for w in words if w not in ("", "\n")]
 
 
 def transform(numbers: np.ndarray, depth: int) -> np.ndarray:
     """The Burrows-Wheeler transform of ``numbers``, with suffixes sorted by their first ``depth`` numbers."""
-    padded = np.concatenate([numbers, np.zeros(depth, np.int64)])
-    width, rank, known = int(numbers.max(initial=0)) + 1, padded, 1
+    rank, known = np.concatenate([numbers, np.zeros(depth, np.int32)]), 1
     while known < depth:
         step = min(known, depth - known)
         # The ranks by the first ``known`` numbers also order what comes ``step`` later.
-        later = np.concatenate([rank[step:], np.zeros(step, np.int64)])
-        rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + later, return_inverse=True)[1]
+        both = rank * np.int64(rank.max(initial=0) + 1)
+        both[:-step] += rank[step:]
+        order = np.argsort(both)
+        both = both[order]
+        rank[order[0]] = 0
+        rank[order[1:]] = np.cumsum(both[1:] != both[:-1], dtype=np.int32)
         known += step
-    order = np.argsort(rank[: len(numbers)], kind="stable")
-    return numbers[order - 1].astype("<i4" if width < 1 << 31 else "<i8")
+    return numbers[np.argsort(rank[: len(numbers)], kind="stable") - 1].astype("<i4")
 
 
 def build_index(docs: DataFrame, depth: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -92,67 +103,123 @@ def build_index(docs: DataFrame, depth: int, shard_bytes: int = SHARD_BYTES) ->
         for lang, texts in held.items():
             yield row(lang, texts)
 
-    return docs.select("lang", "text").mapInArrow(build, INDEX).withColumn("shard", F.monotonically_increasing_id())
-
-
-def extended(bwt: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The intervals, in order, of all phrases that begin and end with a phrase of the given intervals and are
-    a word longer; and for each suffix the place of the one that starts a word later."""
-    later = np.argsort(bwt, kind="stable")
-    earlier = np.empty_like(later)
-    earlier[later] = np.arange(len(bwt))
-    phrase = np.full(len(bwt), -1)
-    for_each = np.repeat(np.arange(len(lo)), hi - lo)
-    phrase[np.repeat(lo - np.concatenate([[0], np.cumsum(hi - lo)[:-1]]), hi - lo) + np.arange(len(for_each))] = for_each
-    # A suffix with one more word in front ends with the phrase ``phrase[later]`` and begins with ``phrase``.
-    ends_with = np.where(phrase >= 0, phrase[later], -1)
-    first = bwt[later]
+    shards = docs.select("lang", "text").mapInArrow(build, INDEX).withColumn("shard", F.monotonically_increasing_id())
+    return shards.withColumn("keys", F.transform("words", lambda word: F.xxhash64("lang", word)))
+
+
+def extended(bwt: np.ndarray, lo: np.ndarray, hi: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The intervals, in order, of all phrases that begin and end with a phrase of the given intervals and are a
+    word longer, and which phrase each ends with. ``later`` gives for each suffix the one that starts a word later."""
+    phrase = np.full(len(bwt), -1, np.int32)
+    sizes = hi - lo
+    each = np.repeat(np.arange(len(lo), dtype=np.int32), sizes)
+    phrase[np.repeat(lo - np.cumsum(sizes) + sizes, sizes) + np.arange(len(each))] = each
+    # A suffix that begins with one given phrase, and with another one after its first word.
+    ends_with, first = np.where(phrase >= 0, phrase[later], -1), bwt[later]
     change = np.flatnonzero((np.diff(ends_with, prepend=-2) != 0) | (np.diff(first, prepend=-1) != 0))
     until = np.append(change[1:], len(bwt))
     keep = ends_with[change] >= 0
-    return change[keep], until[keep], later
+    return change[keep], until[keep], ends_with[change[keep]]
+
+
+class Shard:
+    """A stored shard, which knows its phrases of one length at a time: their numbers and intervals."""
+
+    def __init__(self, row: dict):
+        self.words, self.bwt = row["words"], np.frombuffer(row["bwt"].as_py(), "<i4")
+        self.later = np.argsort(self.bwt, kind="stable").astype(np.int32)
+        self.hashes = row["keys"].values.to_numpy().view(np.uint64)
+        self.keys, self.size = self.hashes, 1
+        self.lo, self.hi = (row[c].values.to_numpy().astype(np.int64) for c in ("lo", "hi"))
+
+    def keep(self, frequent: np.ndarray) -> None:
+        """Forget phrases that the bitmap does not name."""
+        bit = self.keys % np.uint64(MAP_BITS)
+        kept = frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+        self.keys, self.lo, self.hi = self.keys[kept], self.lo[kept], self.hi[kept]
+
+    def extend(self) -> None:
+        lo, self.hi, rest = extended(self.bwt, self.lo, self.hi, self.later)
+        self.keys = self.hashes[self.bwt[self.later[lo]] - 1] + FACTOR * self.keys[rest]
+        self.lo, self.size = lo, self.size + 1
+
+    def phrases(self, which: np.ndarray) -> pa.Array:
+        at, parts = self.lo[which], []
+        for _ in range(self.size):
+            at, word = self.later[at], self.bwt[self.later[at]] - 1
+            parts.append(self.words.values.take(pa.array(word)))
+        return pc.binary_join_element_wise(*parts, " ")
+
+
+def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Shard]]:
+    for batch in by_text(batches, "bwt"):
+        for i in range(batch.num_rows):
+            row = {name: batch[name][i] for name in batch.schema.names}
+            yield row, Shard(row)
+
+
+def count_phrases(index: DataFrame, maps) -> DataFrame:
+    """(key, shard, n) of each shard's phrases that are a word longer than those of the last of the broadcast ``maps``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, shard in shards_of(batches):
+            for frequent in maps:
+                shard.keep(frequent.value)
+                shard.extend()
+            number = np.full(len(shard.keys), row["shard"].as_py())
+            arrays = [pa.array(shard.keys.view(np.int64)), pa.array(number), pa.array(shard.hi - shard.lo)]
+            whole = pa.RecordBatch.from_arrays(arrays, names=["key", "shard", "n"])
+            yield from (whole.slice(k, 1 << 16) for k in range(0, whole.num_rows, 1 << 16))
+
+    return index.select("shard", "words", "keys", "lo", "hi", "bwt").mapInArrow(count, "key long, shard long, n long")
+
+
+def name_phrases(index: DataFrame, maps) -> DataFrame:
+    """(lang, key, phrase) of the phrases whose numbers stand in ``wanted`` beside each shard."""
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, shard in shards_of(batches):
+            wanted = row["wanted"].values.to_numpy().view(np.uint64)
+            for frequent in maps:
+                shard.keep(frequent.value)
+                which = np.flatnonzero(np.isin(shard.keys, wanted))
+                lang = pa.array([row["lang"].as_py()] * len(which), pa.string())
+                arrays = [lang, pa.array(shard.keys[which].view(np.int64)), shard.phrases(which)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["lang", "key", "phrase"])
+                shard.extend()
 
-def extend(shards: DataFrame, size: int) -> DataFrame:
-    """Phrases (lang, shard, phrase, lo, hi) of ``size`` words whose two parts of one word less are in ``ranges``."""
+    columns = index.select("lang", "words", "keys", "lo", "hi", "bwt", "wanted")
+    return columns.mapInArrow(name, "lang string, key long, phrase string")
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text(batches, "bwt"):
-            for i in range(batch.num_rows):
-                ranges = pc.list_flatten(batch["ranges"].slice(i, 1))
-                lo, hi = (np.sort(pc.struct_field(ranges, k).to_numpy()).astype(np.int64) for k in (0, 1))
-                bwt = np.frombuffer(batch["bwt"][i].as_py(), "<i4")
-                starts, ends, later = extended(bwt, lo, hi)
-                first, words, at, parts = bwt[later], batch["words"][i].values, starts, []
-                for _ in range(size):
-                    parts.append(words.take(pa.array(first[at] - 1)))
-                    at = later[at]
-                same = [pa.array([batch[c][i].as_py()] * len(starts), t) for c, t in (("lang", pa.string()), ("shard", pa.int64()))]
-                phrases = pc.binary_join_element_wise(*parts, " ")
-                whole = pa.RecordBatch.from_arrays(
-                    [*same, phrases, pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["lang", "shard", "phrase", "lo", "hi"]
-                )
-                yield from (whole.slice(k, 1 << 16) for k in range(0, whole.num_rows, 1 << 16))
 
-    return shards.select("lang", "shard", "words", "bwt", "ranges").mapInArrow(grow, "lang string, shard long, phrase string, lo int, hi int")
+def frequent_map(keys: DataFrame) -> np.ndarray:
+    """A bitmap of MAP_BITS bits with the bit of each key set; its size doesn't depend on how many there are."""
+    # Numbers count as unsigned in the shards; the map's size is a power of two, so the lower bits agree.
+    bit = keys.select((F.col("key").bitwiseAND(MAP_BITS - 1) + 1).alias("bit"))
+    parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
 
 
 def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shard_bytes: int, work: WorkTables) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``at_least`` times in their language, as (lang,
     phrase, size, a), and the number of words of each language (lang, n)."""
     index = work.save(build_index(docs, longest, shard_bytes))
-    zipped = F.explode(F.arrays_zip(F.col("words").alias("phrase"), "lo", "hi")).alias("x")
-    found = index.select("lang", "shard", zipped).select("lang", "shard", "x.phrase", "x.lo", "x.hi")
-    totals = found.groupBy("lang").agg(F.sum(F.col("hi") - F.col("lo")).alias("n"))
-    frequent = []
+    words = index.select("lang", "shard", F.explode(F.arrays_zip("keys", "lo", "hi")).alias("x"))
+    words = words.select("lang", "shard", F.col("x.keys").alias("key"), (F.col("x.hi") - F.col("x.lo")).cast("long").alias("n"))
+    totals = work.save(words.groupBy("lang").agg(F.sum("n").alias("n")))
+    frequent, maps = [], []
     for size in range(1, longest + 1):
-        counts = found.groupBy("lang", "phrase").agg(F.sum(F.col("hi") - F.col("lo")).alias("a"))
-        frequent.append(work.save(counts.where(F.col("a") >= at_least).withColumn("size", F.lit(size))))
-        if size < longest:
-            going_on = found.join(frequent[-1].select("lang", "phrase"), ["lang", "phrase"], "left_semi")
-            ranges = work.save(going_on.groupBy("shard").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges")))
-            found = work.save(extend(index.join(ranges, "shard"), size + 1))
-    return reduce(DataFrame.unionByName, frequent), work.save(totals)
+        found = count_phrases(index, list(maps)) if maps else words
+        sums = found.groupBy("key").agg(F.sum("n").alias("a"), F.min("shard").alias("shard"))
+        frequent.append(work.save(sums.where(F.col("a") >= at_least).withColumn("size", F.lit(size))))
+        maps.append(docs.sparkSession.sparkContext.broadcast(frequent_map(frequent[-1])))
+    phrases = reduce(DataFrame.unionByName, frequent)
+    wanted = work.save(phrases.groupBy("shard").agg(F.collect_list("key").alias("wanted")))
+    named = work.save(name_phrases(index.join(wanted, "shard"), maps))
+    return named.join(phrases, "key").select("lang", "phrase", "size", "a"), totals
 
 
 def collocations(

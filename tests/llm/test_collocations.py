@@ -74,7 +74,7 @@ def test_scores_beyond_64_bits(spark):
 
 def test_transform_sorts_by_depth():
     rng = np.random.default_rng(1)
-    numbers = np.append(rng.integers(0, 3, 200), 0)
+    numbers = np.append(rng.integers(0, 3, 200), 0).astype(np.int32)
     for depth in (1, 2, 3, 5, 6):
         padded = [*numbers.tolist(), *[0] * depth]
         order = sorted(range(len(numbers)), key=lambda i: (padded[i : i + depth], i))
