@@ -1,10 +1,15 @@
-"""Jobs of ``(spark, root)`` over the daily ratings snapshots."""
+"""Jobs of ``(spark, root)`` over the daily ratings snapshots and table deltas."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import history as H
+from marquee.operators.clean import clean_table
+from marquee.operators.deltas import view_changes
+from marquee.schemas import ROW_KEYS
 from marquee.sources.catalogue import Catalogue
 
 
@@ -31,3 +36,12 @@ def ratings_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_corrections(spark: SparkSession, root: str) -> DataFrame:
     return H.rating_corrections(Catalogue(spark, root).raw("ratings_history"))
+
+
+def view_changes_between_dumps(
+    spark: SparkSession, root: str, start: dt.date = dt.date(2025, 1, 7), end: dt.date = dt.date(2025, 1, 31)
+) -> DataFrame:
+    """Rows of the published views that differ between two dates of the daily deltas."""
+    c = Catalogue(spark, root)
+    deltas = {n: clean_table(c.raw(f"{n}_delta"), n) for n in ROW_KEYS}
+    return view_changes({n: c.clean(n) for n in ROW_KEYS}, deltas, start, end)

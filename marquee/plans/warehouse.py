@@ -4,16 +4,20 @@ Layout under one location on shared storage::
 
     <location>/raw/<table>      landed dumps as text, placeholders kept
     <location>/clean/<table>    typed, with real NULLs
+    <location>/changes/<table>  what daily deltas changed since, one row per key
 
 Each stored table is also registered in the session catalog as an external
 table ``raw.<table>`` or ``clean.<table>``, and registering again on a new
 session ("opening" the warehouse) finds the same files. Writes replace a
-table wholly, so reruns never append. The nine views and the clean tables are
+table wholly, so reruns never append. Daily deltas leave a clean table's files as they
+are: the newest row of each changed key is kept beside it under ``changes/<table>``, and
+readers of the clean table see both merged. The nine views and the clean tables are
 published as temporary views under their bare names for analysts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -24,16 +28,21 @@ from pyspark.sql import functions as F
 
 from marquee.operators import views as V
 from marquee.operators.clean import clean_table
+from marquee.operators.deltas import apply_changes, count_changes, newest_changes
 from marquee.operators.history import ratings_as_of, upsert_ratings
 from marquee.operators.quality import credit_rules, dedupe_rows, split_valid, title_rules, with_reason
-from marquee.schemas import CATALOGUE_TABLES, DUMP_SUFFIX, PLACEHOLDER
-from marquee.session import WorkTables, finished_at, materialise, path_exists, work_root
+from marquee.schemas import CATALOGUE_TABLES, DUMP_SUFFIX, PLACEHOLDER, ROW_KEYS
+from marquee.session import finished_at, materialise, modified_at, path_exists, work_root
 from marquee.sources import delimited, landing
 from marquee.sources.catalogue import Catalogue
 
 RAW = "raw"
 CLEAN = "clean"
 QUALITY = "quality"
+CHANGES = "changes"
+
+# Most rows of a stored file. A gzip dump is read by one task, which would otherwise write one file of any size.
+FILE_ROWS = 2_000_000
 
 
 class Warehouse:
@@ -61,10 +70,22 @@ class Warehouse:
             return False
 
     def register(self, layer: str, name: str, stored_as: str | None = None) -> DataFrame:
-        """(Re-)register a stored table in the catalog as ``layer.name``."""
+        """(Re-)register a stored table in the catalog as ``layer.name``; with changes beside it, as a view of both."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, stored_as or name), source="parquet")
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            kind = "VIEW" if self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} `{layer}`.`{name}`")
+        path = self.path(layer, stored_as or name)
+        changes = self.path(CHANGES, self.slots(CHANGES, name)[1])
+        if layer == CLEAN and finished_at(self.spark, changes):
+            columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(path).columns)
+            self.spark.sql(
+                f"CREATE VIEW `{layer}`.`{name}` AS SELECT {columns} FROM parquet.`{path}` "
+                f"LEFT ANTI JOIN parquet.`{changes}` USING ({', '.join(ROW_KEYS[name])}) "
+                f"UNION ALL SELECT {columns} FROM parquet.`{changes}` WHERE NOT removed"
+            )
+        else:
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
         return self.spark.table(f"`{layer}`.`{name}`")
 
     def replace_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -75,7 +96,14 @@ class Warehouse:
     def _write(self, df: DataFrame, layer: str, name: str) -> None:
         if layer == RAW and self.raw_root:
             raise ValueError("the raw layer of this warehouse is read-only")
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        df.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS).parquet(self.path(layer, name))
+
+    def slots(self, layer: str, name: str) -> list[str]:
+        """The two folders of a table that is merged with new rows: the one finished last comes second.
+
+        A merge reads that one and writes the other, so one that fails leaves the table as it was.
+        """
+        return sorted((f"{name}_a", f"{name}_b"), key=lambda slot: finished_at(self.spark, self.path(layer, slot)))
 
     def replace_tables(self, tables: dict[str, DataFrame], layer: str, workers: int = 8) -> None:
         """Replace several tables of one layer, writing them as concurrent Spark
@@ -88,7 +116,15 @@ class Warehouse:
             self.register(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """A stored table; of a clean one, its state after all deltas applied so far."""
+        stored = self.spark.read.parquet(self.path(layer, name))
+        changes = self.changes(name) if layer == CLEAN and name in ROW_KEYS else None
+        return stored if changes is None else apply_changes(stored, changes, ROW_KEYS[name])
+
+    def changes(self, name: str) -> DataFrame | None:
+        """The newest delta row of each changed key of a clean table, if any deltas were applied."""
+        path = self.path(CHANGES, self.slots(CHANGES, name)[1])
+        return self.spark.read.parquet(path) if finished_at(self.spark, path) else None
 
     def open(self, names=None) -> list[str]:
         """Register every stored raw and clean table (or those of ``names``) again, and the views over them."""
@@ -158,17 +194,55 @@ class Warehouse:
         """Write a clean table for every raw table, or those of ``names``; raw is only read.
 
         Cells equal to ``placeholder`` become NULL. An existing clean table is
-        kept unless ``refresh`` is true. Returns the clean ``title_basics``
-        (None when there is none).
+        kept unless ``refresh`` is true; a rebuilt one forgets the deltas applied
+        to it. Returns the clean ``title_basics`` (None when there is none).
         """
         present = [name for name in names or self.raw_tables() if self.has_table(RAW, name)]
         rebuild = [name for name in present if refresh or not self.has_table(CLEAN, name)]
+        for name in rebuild:
+            changes = self.changes(name)
+            if changes is not None:  # they belong to the table that is replaced
+                self._write(changes.limit(0), CHANGES, self.slots(CHANGES, name)[0])
         self.replace_tables({name: clean_table(self.table(RAW, name), name, placeholder) for name in rebuild}, CLEAN)
         for name in present:
             if name not in rebuild:
                 self.register(CLEAN, name)
         return self.table(CLEAN, "title_basics") if self.has_table(CLEAN, "title_basics") else None
 
+    def outdated(self) -> list[str]:
+        """Raw tables without a clean table, or with one older than themselves."""
+        clean = lambda name: finished_at(self.spark, self.path(CLEAN, name))
+        return [n for n in self.raw_tables() if clean(n) <= modified_at(self.spark, self.path(RAW, n))]
+
+    def apply_deltas(self, deltas: dict[str, DataFrame], as_of: dt.date | None = None) -> DataFrame:
+        """Bring the clean tables and the published views up to date from raw ``deltas`` by table name.
+
+        Rows dated after ``as_of`` are left for later. The newest row of each key wins
+        whatever order deltas come in, and applying them again changes nothing. Only rows
+        of changed keys are written. Pass no deltas older than the dump the clean table
+        was built from. Returns table_name, inserted, changed, deleted and total_rows,
+        which compare each table with the dump.
+        """
+
+        def merge(name: str) -> None:
+            delta = clean_table(deltas[name], name)
+            if as_of is not None:
+                delta = delta.where(F.col("dumpDate") <= F.lit(as_of))
+            known = self.changes(name)
+            rows = delta if known is None else known.unionByName(delta)
+            self._write(newest_changes(rows, ROW_KEYS[name]), CHANGES, self.slots(CHANGES, name)[0])
+
+        with ThreadPoolExecutor(max_workers=len(deltas)) as pool:
+            list(pool.map(merge, deltas))
+        for name in deltas:
+            self.register(CLEAN, name)
+        self.publish()
+        counts = [
+            count_changes(self.spark.read.parquet(self.path(CLEAN, n)), self.changes(n), ROW_KEYS[n]).select(F.lit(n).alias("table_name"), "*")
+            for n in deltas
+        ]
+        return reduce(DataFrame.unionByName, counts)
+
     # -- publishing ----------------------------------------------------------
 
     def publish(self) -> dict[str, DataFrame]:
@@ -200,24 +274,21 @@ class Warehouse:
     def upsert_current_ratings(self, history: DataFrame, name: str = "current_ratings") -> DataFrame:
         """Merge ratings snapshots into ``clean.<name>`` by title.
 
-        The table starts as the clean ratings as of their base date. It has two
-        folders, ``<name>_a`` and ``<name>_b``: a merge reads the one finished
-        last and writes the other, so a merge that fails leaves the table as it
-        was. Merging the same history again changes nothing.
+        A title without a snapshot has its clean rating as of the base date. Merging
+        the same history again changes nothing.
         """
-        slots = sorted((f"{name}_a", f"{name}_b"), key=lambda slot: finished_at(self.spark, self.path(CLEAN, slot)))
-        older, newer = slots
+        older, newer = self.slots(CLEAN, name)
+        current = ratings_as_of(self.table(CLEAN, "title_ratings"))
         if finished_at(self.spark, self.path(CLEAN, newer)):
-            current = self.table(CLEAN, newer)
-        else:
-            current = ratings_as_of(self.table(CLEAN, "title_ratings"))
+            delivered = self.table(CLEAN, newer).where(F.col("loadedAt").isNotNull())
+            current = delivered.unionByName(current.join(delivered, "tconst", "left_anti"))
         self._write(upsert_ratings(current, history), CLEAN, older)
         return self.register(CLEAN, name, older)
 
-    def run_full_refresh(self, folder: str) -> DataFrame:
+    def run_full_refresh(self, folder: str, partitions: int | None = None) -> DataFrame:
         """Landed dumps to raw tables, clean tables (refreshed) and published
         views in one application; returns highest_ratings_genres."""
-        self.load_directory(folder)
+        self.load_directory(folder, partitions=partitions)
         self.build_clean_layer(refresh=True)
         return self.publish()["highest_ratings_genres"]
 
@@ -287,15 +358,31 @@ def build_clean_layer(spark: SparkSession, root: str, refresh: bool = False) ->
     return wh.build_clean_layer(refresh=refresh)
 
 
-def stored_clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The clean tables of the catalogue under ``root``, stored as they are now:
-    filters of views over them reach the scan, which they can't through cleaning."""
-    c, work = Catalogue(spark, root), WorkTables(spark)
-    return {name: work.save(c.clean(name)) for name in CATALOGUE_TABLES}
+def published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine views over the stored clean tables of the catalogue under ``root``. Only a
+    clean table that is missing or older than its raw table is written first."""
+    wh = Warehouse(spark, default_location(spark, root, "published"), raw_root=root)
+    outdated = wh.outdated()
+    if outdated:
+        wh.build_clean_layer(outdated, refresh=True)
+    return wh.publish()
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    return view_counts(publish_tables(stored_clean_tables(spark, root)))
+    return view_counts(published(spark, root))
+
+
+DELTA_DATE = dt.date(2025, 1, 31)
+
+
+def run_incremental_refresh(spark: SparkSession, root: str, as_of: dt.date = DELTA_DATE) -> DataFrame:
+    """The clean tables and views of the catalogue under ``root``, brought to ``as_of`` by
+    its daily deltas; what changed in each table since the dump."""
+    wh = Warehouse(spark, default_location(spark, root, f"incremental-{as_of}"), raw_root=root)
+    outdated = [name for name in wh.outdated() if name in ROW_KEYS]
+    if outdated:
+        wh.build_clean_layer(outdated, refresh=True)
+    return wh.apply_deltas({name: Catalogue(spark, root).raw(f"{name}_delta") for name in ROW_KEYS}, as_of)
 
 
 TITLE_BY_NAME = "SELECT tconst, primaryTitle, titleType FROM title_basics WHERE primaryTitle = :p"
@@ -307,8 +394,7 @@ def parameterized_sql(spark: SparkSession, root: str, p: str = "None") -> DataFr
 
 
 def export_views(spark: SparkSession, root: str) -> DataFrame:
-    views = publish_tables(stored_clean_tables(spark, root))
-    return export_views_csv(views, default_location(spark, root, "export"), spark)
+    return export_views_csv(published(spark, root), default_location(spark, root, "export"), spark)
 
 
 def partitioned_credits(spark: SparkSession, root: str) -> DataFrame:

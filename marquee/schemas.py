@@ -44,6 +44,16 @@ TYPED_COLUMNS: dict[str, dict[str, str]] = {
     "title_akas": {"ordering": "int"},
 }
 
+# Columns that name a row of the tables that daily deltas change.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    "title_basics": ("tconst",),
+    "title_ratings": ("tconst",),
+    "name_basics": ("nconst",),
+    "title_principals": ("tconst", "ordering"),
+    "title_episode": ("tconst",),
+    "title_crew": ("tconst",),
+}
+
 # Title types counted as television by the TV views.
 TV_TYPES = ("tvShort", "tvMovie", "tvEpisode", "tvSeries", "tvMiniSeries", "tvSpecial")
 

@@ -81,6 +81,13 @@ def finished_at(spark: SparkSession, folder: str) -> int:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest file right below a folder, was last changed, in milliseconds."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return max((status.getModificationTime() for status in found), default=0)
+
+
 def _is_shared(spark: SparkSession, folder: str) -> bool:
     """Whether executors on other machines can see ``folder``: any folder will
     do on one machine, and on a cluster one that the session was told to use
