@@ -323,3 +323,33 @@ def series_season_runtime(episodes: DataFrame, basics: DataFrame) -> DataFrame:
         F.avg(runtime).alias("mean_runtime"),
         F.stddev_pop(runtime).alias("stddev_runtime"),
     )
+
+
+def catalogue_cube(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Titles and their votes by type, decade and genre, with every subtotal and the grand total.
+
+    ``all_types``, ``all_decades`` and ``all_genres`` tell subtotals from titles without a
+    value. A title with several genres has a row for each and one for all genres, so it
+    counts once wherever it belongs; types and decades are added up by grouping sets.
+    """
+    genres = distinct_items("genres")
+    # A title without genres has the one genre NULL.
+    own = F.when(F.size(genres) > 0, genres).otherwise(F.array(F.lit(None).cast("string")))
+    every = F.array(F.struct(F.lit(None).cast("string").alias("genre"), F.lit(True).alias("all_genres")))
+    each = F.transform(own, lambda g: F.struct(g.alias("genre"), F.lit(False).alias("all_genres")))
+    titles = basics.join(ratings.select("tconst", "numVotes"), "tconst", "left").select(
+        "titleType", decade("startYear").alias("decade"), "numVotes", F.explode(F.concat(every, each)).alias("g")
+    )
+    titles = titles.select("titleType", "decade", "g.genre", "g.all_genres", "numVotes")
+    kind, ten_years, rest = F.col("titleType"), F.col("decade"), [F.col("genre"), F.col("all_genres")]
+    sets = [[kind, ten_years, *rest], [kind, *rest], [ten_years, *rest], rest]
+    return (
+        titles.groupingSets(sets, kind, ten_years, *rest)
+        .agg(
+            (F.grouping("titleType") == 1).alias("all_types"),
+            (F.grouping("decade") == 1).alias("all_decades"),
+            F.count(F.lit(1)).alias("titles"),
+            F.coalesce(F.sum("numVotes"), F.lit(0)).alias("votes"),
+        )
+        .select("titleType", "decade", "genre", "all_types", "all_decades", "all_genres", "titles", "votes")
+    )

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import history as H
 from marquee.operators.clean import clean_table
 from marquee.operators.deltas import view_changes
 from marquee.schemas import ROW_KEYS
+from marquee.session import WorkTables
+from marquee.sources import landing
 from marquee.sources.catalogue import Catalogue
 
 
@@ -45,3 +48,25 @@ def view_changes_between_dumps(
     c = Catalogue(spark, root)
     deltas = {n: clean_table(c.raw(f"{n}_delta"), n) for n in ROW_KEYS}
     return view_changes({n: c.clean(n) for n in ROW_KEYS}, deltas, start, end)
+
+
+def rating_at_title_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a title's entry with the rating known on that day."""
+    c = Catalogue(spark, root)
+    return H.ratings_known_at_changes(c.raw("title_basics_delta"), c.raw("ratings_history"), c.clean("title_ratings"))
+
+
+def deliveries_during_outages(spark: SparkSession, root: str, min_hours: float = 48) -> DataFrame:
+    """Each outage of a mirror with the ratings rows that landed meanwhile."""
+    c = Catalogue(spark, root)
+    spans = landing.outages(c.raw("dump_files"), min_hours)
+    return H.rows_between(spans, c.raw("ratings_history"), "outage_start", "outage_end", "loadedAt").select(
+        "mirror", "outage_start", "outage_end", F.col("rows").alias("ratings_rows")
+    )
+
+
+def distinct_titles_per_period(spark: SparkSession, root: str) -> DataFrame:
+    """Titles rated in the week, month and year up to each day, from one stored sketch for each dump date."""
+    daily = H.DailyTitles(spark, f"{WorkTables(spark).folder}/daily-titles")
+    daily.add(Catalogue(spark, root).raw("ratings_history"))
+    return daily.rolling()

@@ -146,3 +146,9 @@ def title_documents(spark: SparkSession, root: str) -> DataFrame:
     c = Catalogue(spark, root)
     tables = ("title_basics", "title_ratings", "title_crew", "title_principals", "name_basics", "title_episode", "title_akas")
     return D.title_documents(*[c.clean(name) for name in tables])
+
+
+def catalogue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and votes by type, decade and genre with all subtotals."""
+    c = Catalogue(spark, root)
+    return A.catalogue_cube(c.clean("title_basics"), c.clean("title_ratings"))

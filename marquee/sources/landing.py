@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import utc_date
 from marquee.schemas import DUMP_SUFFIX, EXPECTED_DUMP_FILES
 
+# Paths of landed files: /landing/<mirror>/<date>/<file>.
+LANDED = r"^/landing/[^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+\z"
+
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """(path, length, modificationTime) of every file under ``folder``.
@@ -108,3 +111,13 @@ def late_dump_files(manifest: DataFrame) -> DataFrame:
     return manifest.select(
         "path", "table_name", "dump_date", "modificationTime", days.cast("int").alias("days_late")
     ).where(F.col("days_late") >= 1)
+
+
+def outages(listing: DataFrame, min_hours: float = 48, suffix: str = DUMP_SUFFIX) -> DataFrame:
+    """The times of more than ``min_hours`` in which a mirror delivered no data file: mirror,
+    and the landings before (outage_start) and after (outage_end)."""
+    files = with_delivery(listing).where(F.col("path").rlike(LANDED) & F.col("file_name").endswith(suffix))
+    landings = files.select("mirror", F.col("modificationTime").alias("outage_start")).distinct()
+    following = F.lead("outage_start").over(Window.partitionBy("mirror").orderBy("outage_start"))
+    gap = F.unix_micros("outage_end") - F.unix_micros("outage_start")
+    return landings.withColumn("outage_end", following).where(gap > F.lit(min_hours * 3_600_000_000))
