@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.views import build_views
 from marquee.schemas import ROW_KEYS
+from marquee.session import WorkTables
 
 
 def newest_changes(delta: DataFrame, key: tuple[str, ...], day: dt.date | None = None) -> DataFrame:
@@ -69,9 +70,11 @@ def view_changes(tables: dict[str, DataFrame], deltas: dict[str, DataFrame], sta
     the order of the view's columns, and NULL where there is no row. Views whose rows
     stand for single titles are computed only for titles with a change in between.
     """
-    states = [
-        {n: apply_changes(t, newest_changes(deltas[n], ROW_KEYS[n], day), ROW_KEYS[n]) for n, t in tables.items()} for day in (start, end)
-    ]
+    work = WorkTables(next(iter(tables.values())).sparkSession)
+    states = []
+    for day in (start, end):
+        newest = {n: work.save(newest_changes(deltas[n], ROW_KEYS[n], day)) for n in tables}
+        states.append({n: apply_changes(t, newest[n], ROW_KEYS[n]) for n, t in tables.items()})
     between = F.col("dumpDate").between(start + dt.timedelta(days=1), end)
     changed = [deltas[n].where(between).select("tconst") for n in ("title_basics", "title_ratings", "title_crew")]
     touched = reduce(DataFrame.unionByName, changed).distinct()
@@ -87,6 +90,8 @@ def view_changes(tables: dict[str, DataFrame], deltas: dict[str, DataFrame], sta
             new.select("row_id", nothing.alias("old"), _as_text(new).alias("new"))
         )
         rows = sides.groupBy("row_id").agg(F.max("old").alias("old_values"), F.max("new").alias("new_values"))
-        compared.append(rows.where(~F.col("old_values").eqNullSafe(F.col("new_values"))).select(F.lit(name).alias("view_name"), "*"))
+        differ = rows.where(~F.col("old_values").eqNullSafe(F.col("new_values")))
+        # Stored one by one: each view joins both states of several tables, and one plan of them all would fill the driver.
+        compared.append(work.save(differ.select(F.lit(name).alias("view_name"), "*")))
     change = F.when(F.col("old_values").isNull(), "appeared").when(F.col("new_values").isNull(), "disappeared").otherwise("changed")
     return reduce(DataFrame.unionByName, compared).select("view_name", "row_id", change.alias("change"), "old_values", "new_values")
