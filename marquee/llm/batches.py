@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text that a task works on at a time.
 TEXT_BYTES = 4 << 20
@@ -24,6 +26,18 @@ def by_text(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = end
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside send Python at most ``rows`` rows at a time, for rows of many megabytes each."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Texts cut at single spaces: where each text's words start (and the last one ends),
     each word's number, and the distinct words by number. NULL counts as empty."""

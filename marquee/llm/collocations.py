@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text
+from marquee.llm.batches import by_text, rows_per_batch
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
@@ -126,7 +126,7 @@ class Shard:
     """A stored shard, which knows its phrases of one length at a time: their numbers and intervals."""
 
     def __init__(self, row: dict):
-        self.words, self.bwt = row["words"], np.frombuffer(row["bwt"].as_py(), "<i4")
+        self.words, self.bwt = row.get("words"), np.frombuffer(row["bwt"].as_py(), "<i4")
         self.later = np.argsort(self.bwt, kind="stable").astype(np.int32)
         self.hashes = row["keys"].values.to_numpy().view(np.uint64)
         self.keys, self.size = self.hashes, 1
@@ -171,7 +171,7 @@ def count_phrases(index: DataFrame, maps) -> DataFrame:
             whole = pa.RecordBatch.from_arrays(arrays, names=["key", "shard", "n"])
             yield from (whole.slice(k, 1 << 16) for k in range(0, whole.num_rows, 1 << 16))
 
-    return index.select("shard", "words", "keys", "lo", "hi", "bwt").mapInArrow(count, "key long, shard long, n long")
+    return index.select("shard", "keys", "lo", "hi", "bwt").mapInArrow(count, "key long, shard long, n long")
 
 
 def name_phrases(index: DataFrame, maps) -> DataFrame:
@@ -211,14 +211,15 @@ def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shard_bytes:
     words = words.select("lang", "shard", F.col("x.keys").alias("key"), (F.col("x.hi") - F.col("x.lo")).cast("long").alias("n"))
     totals = work.save(words.groupBy("lang").agg(F.sum("n").alias("n")))
     frequent, maps = [], []
-    for size in range(1, longest + 1):
-        found = count_phrases(index, list(maps)) if maps else words
-        sums = found.groupBy("key").agg(F.sum("n").alias("a"), F.min("shard").alias("shard"))
-        frequent.append(work.save(sums.where(F.col("a") >= at_least).withColumn("size", F.lit(size))))
-        maps.append(docs.sparkSession.sparkContext.broadcast(frequent_map(frequent[-1])))
-    phrases = reduce(DataFrame.unionByName, frequent)
-    wanted = work.save(phrases.groupBy("shard").agg(F.collect_list("key").alias("wanted")))
-    named = work.save(name_phrases(index.join(wanted, "shard"), maps))
+    with rows_per_batch(docs.sparkSession, 1):  # a row holds a whole shard
+        for size in range(1, longest + 1):
+            found = count_phrases(index, list(maps)) if maps else words
+            sums = found.groupBy("key").agg(F.sum("n").alias("a"), F.min("shard").alias("shard"))
+            frequent.append(work.save(sums.where(F.col("a") >= at_least).withColumn("size", F.lit(size))))
+            maps.append(docs.sparkSession.sparkContext.broadcast(frequent_map(frequent[-1])))
+        phrases = reduce(DataFrame.unionByName, frequent)
+        wanted = work.save(phrases.groupBy("shard").agg(F.collect_list("key").alias("wanted")))
+        named = work.save(name_phrases(index.join(wanted, "shard"), maps))
     return named.join(phrases, "key").select("lang", "phrase", "size", "a"), totals
 
 
