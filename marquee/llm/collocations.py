@@ -31,14 +31,14 @@ from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
 #: Bytes of text whose shards a task holds before it writes the largest.
-SHARD_BYTES = 10 << 20
+SHARD_BYTES = 8 << 20
 
 #: Characters that end a piece of text, which no phrase crosses.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(ENDS) + b" ")
 
-#: Bits of the map that tells which phrases are frequent: 8 MB.
-MAP_BITS = 1 << 26
+#: Bits of the map that tells which phrases are frequent: 4 MB.
+MAP_BITS = 1 << 25
 
 #: A phrase's number is its first word's hash plus this times the number of the rest.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -206,7 +206,8 @@ def frequent_map(keys: DataFrame) -> np.ndarray:
 def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shard_bytes: int, work: WorkTables) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``at_least`` times in their language, as (lang,
     phrase, size, a), and the number of words of each language (lang, n)."""
-    index = work.save(build_index(docs, longest, shard_bytes))
+    with rows_per_batch(docs.sparkSession, 1000):
+        index = work.save(build_index(docs, longest, shard_bytes))
     words = index.select("lang", "shard", F.explode(F.arrays_zip("keys", "lo", "hi")).alias("x"))
     words = words.select("lang", "shard", F.col("x.keys").alias("key"), (F.col("x.hi") - F.col("x.lo")).cast("long").alias("n"))
     totals = work.save(words.groupBy("lang").agg(F.sum("n").alias("n")))
