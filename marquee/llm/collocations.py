@@ -220,7 +220,8 @@ def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shard_bytes:
             maps.append(docs.sparkSession.sparkContext.broadcast(frequent_map(frequent[-1])))
         phrases = reduce(DataFrame.unionByName, frequent)
         wanted = work.save(phrases.groupBy("shard").agg(F.collect_list("key").alias("wanted")))
-        named = work.save(name_phrases(index.join(wanted, "shard"), maps))
+        # Hashing the small side spares sorting rows that hold whole shards.
+        named = work.save(name_phrases(index.join(wanted.hint("shuffle_hash"), "shard"), maps))
     return named.join(phrases, "key").select("lang", "phrase", "size", "a"), totals
 
 
