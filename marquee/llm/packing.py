@@ -8,6 +8,7 @@ padding; a training job batches sequences of equal length.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import by_text, split_words
 from marquee.sources.catalogue import Catalogue
 
+#: Letters that the tokenizer's normalisation leaves a single letter. Others, such as the
+#: Turkish dotted capital I, may end in a mark, which it joins to a full stop after it.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿΑ-ΡΣ-Ωα-ωА-я"
+
 
 class WordTokens:
     """Token ids by a tokenizer that never joins text across white space or between
@@ -30,7 +35,7 @@ class WordTokens:
     up to ``most`` words are remembered.
     """
 
-    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 1_000_000):
+    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -64,7 +69,7 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text's ids start (and the last one ends)."""
         texts = pc.replace_substring(texts, "\n", " ")
-        bounds, numbers, words = split_words(pc.replace_substring_regex(texts, r"(\pL)([.,]) ", r"\1 \2 "))
+        bounds, numbers, words = split_words(pc.replace_substring_regex(texts, f"([{LETTERS}])([.,]) ", r"\1 \2 "))
         if len(self.known) > self.most:
             self.forget()
         self.learn([w for w in words if w not in self.known])
@@ -75,6 +80,12 @@ class WordTokens:
         return self.ids[np.repeat(starts - ends[:-1], own) + np.arange(ends[-1])], ends[bounds]
 
 
+@functools.cache
+def word_tokens(path: str) -> WordTokens:
+    """The process's own encoder: the tasks that a worker runs in turn share the words it has met."""
+    return WordTokens(path)
+
+
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """``tokens`` as full sequences and then the powers of two of the rest, largest first."""
     rest = tokens % longest
@@ -94,7 +105,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> D
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokens(tokenizer)
+        encoder = word_tokens(tokenizer)
         for batch in by_text(batches):
             ids, bounds = encoder.encode(batch["text"])
             columns: list[list] = [[], [], [], [], []]
