@@ -10,7 +10,7 @@ all blocks is a minimum cut, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,7 +31,11 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: What an opening tag ends when it is still open: <p>one<p>two.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-KEEPS_PARAGRAPH_OPEN = INLINE | HIDDEN
+#: Controls that hold no blocks of text. Such a block ends them, with or without their end tag.
+CONTROLS = {"button", "select", "textarea", "datalist"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_BLOCKS = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
+NO_CONTROL = TEXT_BLOCKS | set("body article main section nav header footer aside table ul ol dl form".split())
 
 #: Costs of content (positive) and of boilerplate (negative) by enclosing element.
 ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "menu": -9.0, "header": -5.0, "address": -2.0, "dialog": -9.0}
@@ -44,6 +48,8 @@ NAMES = re.compile(
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|with|without)[_-]\S+|no[_-](?!comments)\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.IGNORECASE)
 #: Names of what stands beside an article and may be made of articles itself. Other names can be those of a wrapper around the page.
 BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|comments?|replies|reply|respond|discussion|disqus|related|recommended)(?=$|[\s_-])", re.IGNORECASE)
+#: A heading or paragraph is boilerplate by itself only when a whole name says so: "share", not "share-prices".
+WHOLE_NAMES = re.compile(r"(?<!\S)(ads?|advert\w*|sponsored|promo|cookies?|notice|share|sharing|breadcrumbs?|pagination|newsletter|copyright)(?!\S)", re.IGNORECASE)
 BODY_NAMES = re.compile(r"(?:^|[\s_-])(article|content|entry|post|story|body|main|text)(?=$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation": -9.0, "banner": -9.0, "contentinfo": -9.0, "complementary": -9.0, "search": -9.0, "dialog": -9.0, "main": 3.0, "article": 4.0}
 NAMED, NAMED_BODY, HEADING, FOLLOWS, SIBLING = -9.0, 1.5, 0.5, 0.6, 0.4
@@ -60,17 +66,18 @@ class Element(NamedTuple):
     named: float = 0.0
     outer: float = 0.0
     article: int = 0
+    heading: bool = False
 
 
 class Block(NamedTuple):
-    """A block of text, the share of it in links, the element around it, and the numbers of the forms it is in."""
+    """A block of text, the share of it in links, the element around it, and the number of the innermost form it is in."""
 
     text: str
     linked: float
     heading: bool
     parent: int
     within: Element
-    forms: tuple[int, ...]
+    form: int
 
     @property
     def score(self) -> float:
@@ -88,25 +95,30 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("")]
+        self.times: Counter[str] = Counter()
         self.hidden: list[str] = []
         self.in_head = ""
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.labels = self.elements = 0
-        self.forms: tuple[int, ...] = ()
+        self.form = 0
+        self.around_form = {0: 0}
+        self.around_article: dict[int, int] = {}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            heading = any(t in ("h1", "h2", "h3", "h4", "h5", "h6") for t, *_ in self.open)
             parent = self.open[-2].number if len(self.open) > 1 else 0
-            self.blocks.append(Block(text, min(self.linked / len(text), 1.0), heading, parent, self.open[-1], self.forms))
+            self.blocks.append(Block(text, min(self.linked / len(text), 1.0), self.open[-1].heading, parent, self.open[-1], self.form))
         self.parts, self.linked = [], 0
 
     def close_to(self, tag: str, until: tuple[str, ...] = ()) -> None:
         """Close the innermost open ``tag`` and what is open in it, unless an element of ``until`` is in between."""
+        if not self.times[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
+                self.times.subtract(x.tag for x in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in until:
@@ -125,6 +137,8 @@ class Blocks(HTMLParser):
             if self.stays_in_head(tag):
                 return
             self.hidden, self.in_head = [], ""
+        if tag in NO_CONTROL and CONTROLS.issuperset(self.hidden):
+            self.hidden = []
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.append(tag)
@@ -147,16 +161,20 @@ class Blocks(HTMLParser):
                 return
             if tag == "form":
                 self.elements += 1
-                self.forms += (self.elements,)
+                self.around_form[self.elements] = self.form
+                self.form = self.elements
                 return
             values = {k: v or "" for k, v in attrs}
             names = f"{values.get('class', '')} {values.get('id', '')}"
-            _, _, score, named, outer, article = self.open[-1]
+            _, _, score, named, outer, article, heading = self.open[-1]
             self.elements += 1
             if tag in ("article", "main") or values.get("role") in ("article", "main"):
                 named, outer, article = 0.0, outer + named, self.elements
+                self.around_article[article] = self.form
             score += ELEMENTS.get(tag, 0.0) + ROLES.get(values.get("role", ""), 0.0)
-            if tag not in ("html", "body", "article", "main"):
+            if tag in TEXT_BLOCKS:
+                named += NAMED * bool(WHOLE_NAMES.search(names))
+            elif tag not in ("html", "body", "article", "main"):
                 own = LAYOUT_NAMES.sub(" ", names)
                 if BESIDE_NAMES.search(own):
                     score += NAMED
@@ -166,7 +184,8 @@ class Blocks(HTMLParser):
                     score += NAMED_BODY
             if "hidden" in values or values.get("aria-hidden") == "true":
                 named += NAMED
-            self.open.append(Element(tag, self.elements, score, named, outer, article))
+            self.times[tag] += 1
+            self.open.append(Element(tag, self.elements, score, named, outer, article, heading or tag in HEADINGS))
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -181,7 +200,7 @@ class Blocks(HTMLParser):
             self.labels = max(self.labels - 1, 0)
         elif tag == "form":
             self.end_block()
-            self.forms = self.forms[:-1]
+            self.form = self.around_form[self.form]
         elif tag not in INLINE:
             self.end_block()
             self.close_to(tag)
@@ -191,24 +210,32 @@ class Blocks(HTMLParser):
             self.hidden = []
         if not self.hidden:
             self.parts.append(data)
-            self.linked += len(" ".join(data.split())) if self.links or (self.forms and self.labels) else 0
+            self.linked += len(" ".join(data.split())) if self.links or (self.form and self.labels) else 0
 
 
-def without_forms(blocks: list[Block]) -> list[Block]:
-    """``blocks`` without what is in forms to fill in.
+def without_forms(page: Blocks) -> list[Block]:
+    """The page's blocks without what is in forms to fill in.
 
     A form around an article, or around most of the running text of a page, is a
-    plain container and stays.
+    plain container and stays. Forms are numbered as they open, so one inside
+    another has the higher number.
     """
-    total, inside, around = sum(b.running for b in blocks), defaultdict(float), set()
-    for b in blocks:
-        for form in b.forms:
-            if b.within.article > form and b.within.score > 0:
-                around.add(form)
-            elif not b.within.article:
-                inside[form] += b.running
-    around.update(form for form, running in inside.items() if 2 * running > total)
-    return [b for b in blocks if around.issuperset(b.forms)]
+    total, inside, around = sum(b.running for b in page.blocks), defaultdict(float), {0}
+    for b in page.blocks:
+        if not b.within.article:
+            inside[b.form] += b.running
+        elif b.within.score > 0:
+            around.add(page.around_article[b.within.article])
+    for form in sorted(page.around_form, reverse=True)[:-1]:
+        outer = page.around_form[form]
+        inside[outer] += inside[form]
+        if form in around:
+            around.add(outer)
+    plain = {0}
+    for form in sorted(page.around_form)[1:]:
+        if page.around_form[form] in plain and (form in around or 2 * inside[form] > total):
+            plain.add(form)
+    return [b for b in page.blocks if b.form in plain]
 
 
 def scores(blocks: list[Block]) -> list[float]:
@@ -285,11 +312,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = without_forms(parser.blocks)
+    blocks = without_forms(parser)
     costs, edges, last = [], defaultdict(dict), {}
     for i, ((text, linked, heading, parent, _, _), score) in enumerate(zip(blocks, scores(blocks), strict=True)):
-        length = min(len(text), 400) / 200
-        costs.append(score + length - 4.0 * linked * (len(text) < 400) + HEADING * heading)
+        length = min(len(text) * (1 - linked), 400) / 200
+        costs.append(score + length - 4.0 * linked + HEADING * heading)
         for j, weight in ((i - 1, FOLLOWS), (last.get(parent, -1), SIBLING)):
             if j >= 0:
                 edges[i][j] = edges[j][i] = edges[i].get(j, 0.0) + weight
