@@ -23,8 +23,11 @@ from marquee.sources.catalogue import Catalogue
 #: Hashed features: a word as a whole, and its first letters for words with many endings.
 FEATURES = 1 << 20
 STEMS = (4, 5)
-#: White space other than the space itself.
-BREAKS = r"[\t-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+#: What parts words: white space other than the space itself, dashes, slashes and other punctuation.
+#: Signs that can stand for a letter inside a word stay.
+BREAKS = r"[\t-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2010}-\x{2015}\x{2026}-\x{2029}\x{202f}\x{205f}\x{3000}.,;:?\"()\[\]{}<>/\\|_+=~-]+"
+#: Characters of words whose features a task remembers.
+REMEMBERED = 32 << 20
 #: Texts are taken to be toxic from this probability on; few clean texts come near it.
 THRESHOLD = 0.3
 
@@ -41,7 +44,7 @@ def word_features(words: list[str]) -> np.ndarray:
     out = np.full((len(words), 1 + len(STEMS)), -1, dtype=np.int64)
     for i, word in enumerate(words):
         word = word.strip(".,;:!?\"'()[]*#$%&|\n\t\r").lower()
-        if word and len(word) <= 40:
+        if word:
             out[i, 0] = _hash(word) % FEATURES
             for k, size in enumerate(STEMS):
                 if len(word) > size:
@@ -55,17 +58,19 @@ class WordFeatures:
     def __init__(self, most: int = 400_000):
         self.most = most
         self.known: dict[str, np.ndarray] = {}
+        self.size = 0
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > self.most:
-            self.known = {}
+        if len(self.known) > self.most or self.size > REMEMBERED:
+            self.known, self.size = {}, 0
         new = [w for w in words if w not in self.known]
+        self.size += sum(map(len, new))
         self.known.update(zip(new, word_features(new), strict=True))
         return np.array([self.known[w] for w in words]).reshape(len(words), 1 + len(STEMS))
 
 
 def presence(texts: pa.Array, features: WordFeatures, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Which features each text holds, as pairs (text number, feature), each pair once. Any white space parts words."""
+    """Which features each text holds, as pairs (text number, feature), each pair once. White space and punctuation part words."""
     bounds, numbers, words = split_words(pc.replace_substring_regex(texts, BREAKS, " "))
     table = features(words)
     if wanted is not None:
