@@ -133,18 +133,20 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def fit(docs: DataFrame, texts_per_language: int = 1500, grams_per_language: int = 40_000, rarity: float = 0.2) -> LanguageFilters:
+def fit(docs: DataFrame, texts_per_language: int = 1500, grams_per_language: int = 40_000, rarity: float = 0.2, seen: int = 3) -> LanguageFilters:
     """Filters from labelled texts (doc_id, text, lang).
 
     About ``texts_per_language`` texts of each language are used, chosen by a
     hash of their id. A language's filter holds its ``grams_per_language`` most
     frequent n-grams, without those that are below ``rarity`` times as frequent
-    as in another language.
+    as in another language. With that many texts an n-gram must occur ``seen``
+    times; with fewer texts, as many times fewer.
     """
     docs = docs.where(F.col("lang").isNotNull())
     counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not counts:
         return LanguageFilters({})
+    least = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, seen * min(n / texts_per_language, 1.0))])
     rates = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, texts_per_language / n)])
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000).select("lang", "text")
 
@@ -156,9 +158,9 @@ def fit(docs: DataFrame, texts_per_language: int = 1500, grams_per_language: int
                 grams, times = np.unique(hashes[(langs == lang)[owners]].view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(times)], ["lang", "gram", "times"])
 
-    seen = chosen.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    found = chosen.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     totals = {}
-    frequent = seen.where(F.col("times") > 2).toArrow()
+    frequent = found.where(F.col("times") >= least[F.col("lang")]).toArrow()
     langs, grams, times = (frequent[c].to_numpy() for c in ("lang", "gram", "times"))
     for lang in counts:
         totals[lang] = max(times[langs == lang].sum(), 1)
