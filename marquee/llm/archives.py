@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import urllib.parse
 import uuid
 import zlib
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import by_text
+from marquee.llm.row_keys import row_key, staying
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
@@ -39,6 +41,8 @@ PAGE = "urn:page:"
 
 
 def filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path there; Hadoop's names for object stores are understood."""
+    path = re.sub("^s3[an]://", "s3://", re.sub("^dbfs:/+", "/dbfs/", path))
     return fs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
 
 
@@ -60,11 +64,11 @@ class Placed:
 
 
 def record(page_id: int | None, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record (without payload) of the page it refers to."""
+    """A response record with its payload, or without one a revisit record of the page it refers to."""
     name = lambda i: f"<{PAGE}{'' if i is None else i}>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size + (payload or b"")
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
+        "WARC-Type": "revisit" if payload is None else "response",
         "WARC-Record-ID": name(page_id),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": urllib.parse.quote(url or f"{PAGE}{page_id}", safe="%/:?#[]@!$&'()*+,;=~"),
@@ -72,7 +76,7 @@ def record(page_id: int | None, url: str | None, digest: str, size: int, payload
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
-    if refers_to is not None:
+    if payload is None:
         fields |= {"WARC-Refers-To": name(refers_to), "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n").encode() + block + b"\r\n\r\n"
 
@@ -165,17 +169,25 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
 
     The payload is the page in UTF-8, empty for NULL. Of equal payloads of at
     least ``revisit_bytes``, the page with the smallest id is a response and the
-    others are revisits of it. Each archive is one gzip stream.
+    others are revisits of it: also rows that repeat that page, and pages without
+    an id. When no page of equal payloads has an id, one of them is the response.
+    Each archive is one gzip stream.
     """
     work = WorkTables(pages.sparkSession)
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
-    digests = work.save(pages.select("page_id", F.sha1("payload").alias("digest"), F.length("payload").alias("size")))
-    first = digests.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    first = work.save(first.where(F.col("n") > 1).drop("n"))
-    revisits = digests.join(first, "digest").where(F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to", "digest").distinct()
-    # A page that repeats an id keeps its own payload apart: the digest is part of the match.
-    keyed = pages.withColumn("digest", F.sha1("payload")).join(revisits, ["page_id", "digest"], "left")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
+    digest, size = F.sha1("payload").alias("digest"), F.length("payload").alias("size")
+    rows = work.save(pages.select(row_key(pages).alias("_row"), "page_id", "url", digest, size, F.monotonically_increasing_id().alias("place")))
+    order = F.min(F.struct(F.col("page_id").isNull().alias("missing"), "page_id", "place")).alias("_first")
+    groups = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(order, F.count(F.lit(1)).alias("n"))
+    first = work.save(groups.where(F.col("n") > 1).select("digest", F.col("_first.page_id").alias("refers_to"), "_first.place"))
+    again = rows.join(first.withColumnRenamed("place", "_kept"), "digest").where(F.col("place") != F.col("_kept"))
+    again = work.save(again.select("_row", "page_id", "url", "digest", "size", "refers_to"))
+    # Revisits need no payload, so only responses are read from the pages again.
+    less = again.groupBy("_row").agg(F.count(F.lit(1)).alias("less"))
+    times = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("rows")).join(less, "_row", "left")
+    kept = staying(pages, times.select("_row", "rows", (F.col("rows") - F.coalesce("less", F.lit(0))).alias("stay")), work)
+    kept = kept.select("page_id", "url", digest, size, "payload", F.lit(None).cast("bigint").alias("refers_to"))
+    records = kept.union(again.select("page_id", "url", "digest", "size", F.lit(None).cast("binary"), "refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/whole-{TaskContext.get().partitionId():06d}.warc.gz"
@@ -184,13 +196,12 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Dat
             for batch in by_text(batches, "payload"):
                 for row in batch.to_pylist():
                     digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
-                    kept = row["payload"] if row["refers_to"] is None else None
-                    out.write(pack.compress(record(row["page_id"], row["url"], digest, len(row["payload"]), kept, row["refers_to"])))
+                    out.write(pack.compress(record(row["page_id"], row["url"], digest, row["size"], row["payload"], row["refers_to"])))
             out.write(pack.flush())
         yield pa.RecordBatch.from_pydict({"path": [path]})
 
     filesystem(folder)[0].create_dir(filesystem(folder)[1])
-    return work.save(keyed.mapInArrow(write, "path string"))
+    return work.save(records.mapInArrow(write, "path string"))
 
 
 def normalise_archives(archives: DataFrame) -> DataFrame:

@@ -12,10 +12,13 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.row_keys import keyed, one_of_each
+from marquee.llm.row_keys import keyed, staying
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
+#: Digests to a bucket of a new index, about 200 MB.
+BUCKET_ROWS = 4_000_000
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text with every run of white space as one space; NULL counts as empty."""
@@ -50,39 +53,50 @@ class DigestIndex:
         Returns (id, digest, keep_id, group_size, kept): ``keep_id`` is the row
         that stays of all with that text, the one an earlier batch kept or else
         the smallest id in this batch; ``group_size`` counts the rows of this
-        batch with that text. Adding a batch again gives the same answer. Rows
-        that share the id that stays are all kept, and so are rows without an
-        id, which no decision could name. No rows give no rows.
+        batch with that text. One row at most is kept of each text: rows that
+        repeat the id that stays are copies of it, and a row without an id
+        stays only when no row with its text has one. Adding a batch again gives
+        the same answer. No rows give no rows. A ``_row`` column comes first.
         """
-        work = WorkTables(self.spark)
-        rows = work.save(docs.select(F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("digest")))
+        work, carried = WorkTables(self.spark), [c for c in docs.columns if c == "_row"]
+        digest = text_digest(F.col(text_column)).alias("digest")
+        place = F.monotonically_increasing_id().alias("_place")
+        rows = work.save(docs.select(*carried, F.col(id_column).alias("id"), digest, place))
         # One row per text from here on: copies are merged before the shuffle.
-        groups = work.save(rows.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+        first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "_place")).alias("_first")
+        groups = work.save(rows.groupBy("digest").agg(first, F.count(F.lit(1)).alias("group_size")))
         new = groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
-        new.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self.table)
+        new.select("digest", F.col("_first.id").alias("keep_id")).repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
-        stays = work.save(groups.drop("keep_id").join(self.spark.table(self.table).hint("merge"), "digest"))
+        kept = F.when(F.col("_first.id").eqNullSafe(F.col("keep_id")), F.col("_first._place")).alias("_kept")
+        stays = groups.join(self.spark.table(self.table).hint("merge"), "digest").select("digest", "keep_id", "group_size", kept)
         # Two stored tables: adaptive execution splits the rows of a text with very many copies.
-        return rows.join(stays, "digest").select(
-            F.col("id").alias(id_column), "digest", "keep_id", "group_size",
-            (F.col("id").isNull() | F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        return rows.join(work.save(stays), "digest").select(
+            *carried, F.col("id").alias(id_column), "digest", "keep_id", "group_size",
+            F.col("_place").eqNullSafe(F.col("_kept")).alias("kept"),
         )
 
 
-def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index in the session's work folder."""
-    return DigestIndex(spark, f"{WorkTables(spark).folder}/digests")
+def new_index(spark: SparkSession, rows: int) -> DigestIndex:
+    """An empty index in the session's work folder, with buckets for ``rows`` texts."""
+    return DigestIndex(spark, f"{WorkTables(spark).folder}/digests", buckets=max(32, rows // BUCKET_ROWS))
+
 
+def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+    """``docs`` with one row of each text, the one with the smallest id; ids may be missing or repeated.
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text, the one with the smallest id; ids may be missing or repeated."""
-    work = WorkTables(docs.sparkSession)
-    rows = keyed(docs, work)
-    return one_of_each(rows, rows.select("_row", "doc_id", text_digest(F.col("text")).alias("group")), work)
+    With an ``index`` of earlier documents, texts that it holds under other ids go too.
+    """
+    spark = docs.sparkSession
+    rows = keyed(docs).select("_row", "_doc.doc_id", "_doc.text")
+    decided = (index or new_index(spark, docs.count())).add(rows)
+    times = decided.groupBy("_row").agg(F.count(F.lit(1)).alias("rows"), F.count_if("kept").alias("stay"))
+    return staying(docs, times, WorkTables(spark))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of its exact copies."""
-    return new_index(spark).add(Catalogue(spark, root).raw("documents")).select(
+    docs = Catalogue(spark, root).raw("documents").select("doc_id", "text")
+    return new_index(spark, docs.count()).add(docs).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.row_keys import keyed
+from marquee.llm.row_keys import copied, keyed, one_of_each
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
 
@@ -112,7 +112,9 @@ def mix(
     sizes = work.save(docs.select(*[c for c in docs.columns if c == "_row"], "doc_id", "source", "size"))
     targets = work.save(source_targets(sizes, weights, share, repeats))
     same = sizes["source"].eqNullSafe(targets["source"])
-    placed = sizes.join(targets, same).drop("source").withColumn("shuffled", F.xxhash64("doc_id", F.lit("mixing")))
+    # Documents without an id are told apart by key or size, so that they don't all share a place.
+    named = [c for c in sizes.columns if c == "_row"] or [F.coalesce("doc_id", "size")]
+    placed = sizes.join(targets, same).drop("source").withColumn("shuffled", F.xxhash64(*named, F.lit("mixing")))
     chunk = F.shiftrightunsigned("shuffled", 52)
     placed = total_before(placed, "source_no", chunk, ["shuffled", "doc_id", "size"], F.col("size"))
     placed = work.save(placed.drop("shuffled").withColumnRenamed("before", "first"))
@@ -150,12 +152,16 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as the mixture takes it, to the nearest whole time; ids may be missing or repeated."""
-    rows = keyed(docs, WorkTables(docs.sparkSession))
-    sized = rows.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
-    times = taken_words(sized).where(F.col("taken") > 0).select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    times = times.where(F.col("_times") > 0)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")
-    return rows.join(times, "_row").select(*docs.columns, copies).drop("_copy")
+    work, rows = WorkTables(docs.sparkSession), keyed(docs)
+    sized = rows.select("_row", "_doc.doc_id", "_doc.source", word_count(F.col("_doc.text")).alias("size"))
+    own = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    times = taken_words(sized).groupBy("_row").agg(F.count(F.lit(1)).alias("_rows"), F.sum(own).alias("_times"))
+    times = work.save(times.where(F.col("_times") > 0))
+    found = rows.join(times.where(F.col("_rows") == 1), "_row")
+    repeated = times.where(F.col("_rows") > 1)
+    if not repeated.isEmpty():
+        found = found.unionByName(one_of_each(rows, repeated))
+    return copied(found, "_times")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import by_text
-from marquee.llm.row_keys import keyed, one_of_each
+from marquee.llm.row_keys import keyed, staying
 from marquee.llm.shingles import mix, shingle_sets
 from marquee.operators.graph import link_components
 from marquee.session import WorkTables
@@ -187,11 +187,22 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest id; ids may be missing or repeated."""
-    work = WorkTables(docs.sparkSession)
-    rows = keyed(docs, work)
-    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
-    return one_of_each(rows, rows.select("_row", "doc_id").join(groups, "_row"), work)
+    """``docs`` with one row of each group of near copies, the one with the smallest id.
+
+    Ids may be missing or repeated; a row without one stays only when no row of
+    its group has any. Texts without words all stay.
+    """
+    work, rows = WorkTables(docs.sparkSession), keyed(docs)
+    found = near_copies(rows.select(F.col("_row").alias("doc_id"), "_doc.text"))
+    linked = F.max(F.col("n_shingles") > 0).alias("linked")
+    # Rows with the same key have the same text, and so the same group.
+    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("group"), linked, F.count(F.lit(1)).alias("rows"))
+    ids = rows.groupBy("_row").agg(F.min("_doc.doc_id").alias("doc_id"))
+    groups = work.save(groups.join(ids, "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = groups.where("linked").groupBy("group").agg(F.min(order).alias("_first")).select("_first._row", F.lit(1).alias("_one"))
+    stay = F.when(F.col("linked"), F.coalesce("_one", F.lit(0))).otherwise(F.col("rows")).alias("stay")
+    return staying(docs, groups.join(first, "_row", "left").select("_row", "rows", stay), work)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

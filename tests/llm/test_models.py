@@ -85,6 +85,13 @@ def test_languages_of_odd_rows(spark):
     assert language.with_language(docs).columns == docs.columns
 
 
+def test_languages_of_few_labelled_texts(spark):
+    few = ["hyvää päivää kaikille ystäville", "päivää ystäville ja hyvää yötä"]
+    texts = [(i, f"the weather of day {i} was good for all the people", "en") for i in range(40)] + [(100 + i, t, "fi") for i, t in enumerate(few)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language.identify(docs, language.fit(docs)).collect())
+
+
 def test_texts_with_letters_stay_when_no_language_is_known(spark):
     texts = ["Some words.", "漢字", "12 34", "", None]
     for label in (None, "en"):
@@ -148,13 +155,21 @@ def test_toxicity_whatever_parts_the_words(spark):
     rows = [(i, f"plain{i % 9} words and more{i % 7} of them" + " vile insult" * (i % 2)) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
     text = "plain1 words and more1 of them vile insult"
-    tests = spark.createDataFrame([(i, text.replace(" ", s)) for i, s in enumerate([" ", "\n", "\t", "\r\n", "\u00a0", " \n "])], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, text.replace(" ", s)) for i, s in enumerate([" ", "\n", "\t", "\r\n", "\u00a0", " \n ", "/", "-", "...", " – "])], "doc_id long, text string")
     for space in (" ", "\n"):
         docs = spark.createDataFrame([(i, t.replace(" ", space)) for i, t in rows], "doc_id long, text string")
         found = [r.toxic for r in toxicity.predict(tests, toxicity.fit(docs, labels, ["toxic"]), ["toxic"]).collect()]
         assert min(found) > 0.7 and max(found) - min(found) < 1e-9
 
 
+def test_toxicity_of_long_words(spark):
+    """Made up for the test: a word of 60 letters that only toxic texts have."""
+    rows = [(i, f"plain{i % 9} words" + f" {'vile' * 15}" * (i % 2)) for i in range(400)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxic for r in toxicity.predict(docs, toxicity.fit(docs, labels, ["toxic"]), ["toxic"]).collect()}
+    assert all((found[i] > 0.5) == bool(i % 2) for i in found)
+
+
 def test_toxicity_of_odd_tables(spark):
     docs, labels = documents(spark), spark.createDataFrame([(i, i % 2, None if i == 5 else i % 3 % 2) for i in range(30)], "doc_id long, a int, b int")
     chain = toxicity.fit(docs, labels, ("a", "b"))

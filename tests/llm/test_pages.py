@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import itertools
 import random
+import time
 from collections import defaultdict
 
 from conftest import data_root
@@ -28,10 +29,22 @@ def test_archives_round_trip(spark, tmp_path):
     digest = {i: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for i, _, h in PAGES}
     refers = {2: 1, 4: 3}
     want = [(i, sizes[i], digest[i], "revisit" if i in refers else "response", refers.get(i)) for i, _, _ in PAGES]
+    want[-1] = (1, 4, digest[1], "revisit", 1)  # the page stored twice
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
     assert archives.read_archives(archives.normalise_archives(archives.write_archives(pages.limit(0), str(tmp_path / "none")))).count() == 0
 
 
+def test_one_response_for_each_payload(spark, tmp_path):
+    """Pages without an id and pages stored twice; short payloads aren't shared when told so."""
+    rows = [(None, "a", "same"), (3, "b", "same"), (3, "c", "same"), (None, "d", "other"), (None, "d", "other"), (4, "e", ""), (5, "e", None), (4, "e", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for least, short in ((0, [(4, "response", None), (4, "revisit", 4), (5, "revisit", 4)]), (1, [(4, "response", None)] * 2 + [(5, "response", None)])):
+        places = archives.normalise_archives(archives.write_archives(pages, str(tmp_path / str(least)), least))
+        found = [(r.page_id, r.record_type, r.refers_to) for r in archives.read_archives(places).collect()]
+        long = [(3, "response", None), (3, "revisit", 3), (None, "revisit", 3), (None, "response", None), (None, "revisit", None)]
+        assert sorted(found, key=str) == sorted(long + short, key=str)
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = random.Random(3)
     for _ in range(200):
@@ -89,6 +102,28 @@ def test_main_text_of_short_plain_paragraphs():
     assert main_text.main_text("<form><label>Mail</label> <input></form>") == ""
 
 
+def test_main_text_with_long_menus_and_named_headings():
+    article = "<article><p>First paragraph of the text.</p>{}<p>And the second one.</p></article>"
+    want = "First paragraph of the text.\n\n{}And the second one."
+    links = "".join(f'<a href="/{i}">Item {i} of the menu</a> ' for i in range(60))
+    plain = "".join(f"<p>Plain paragraph {i} of this page.</p>" for i in range(6))
+    assert main_text.main_text(f"<div>{links}</div>" + article.format("")) == want.format("")
+    assert main_text.main_text(f"<div>{links}</div>" + plain) == main_text.main_text(plain) != ""
+    for part in ('<h2 class="section-header">Part</h2>', '<p class="social-context">Part</p>', '<h2 id="related-work">Part</h2>'):
+        assert main_text.main_text(article.format(part)) == want.format("Part\n\n")
+    for part in ('<p class="ad">Buy</p>', '<div class="share">Share</div>'):
+        assert main_text.main_text(article.format(part)) == want.format("")
+    for control in ("<button>Menu", "<select><option>One", "<textarea>"):
+        assert main_text.main_text(control + article.format("")) == want.format("")
+
+
+def test_main_text_takes_time_in_proportion_to_unclosed_elements():
+    for tag in ("div", "form", "li", "section"):
+        start = time.process_time()
+        main_text.main_text(f"<{tag}>Some text " * 50_000)
+        assert time.process_time() - start < 10
+
+
 def test_main_text_keeps_articles_whole(spark):
     import html
     import re

@@ -2,14 +2,17 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from rows import documents, empty
 
-from marquee.llm import exact_copies, mixing, packing, token_counts
+from marquee.llm import exact_copies, mixing, packing, row_keys, token_counts
 from marquee.llm.exact_copies import DigestIndex
+from marquee.session import WorkTables
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
@@ -29,7 +32,10 @@ def test_exact_copies(spark, tmp_path):
     for text, ids in groups.items():
         keep = min((i for i in ids if i is not None), default=None)
         for i in ids:
-            want[i, hashlib.sha256(text.encode()).digest(), keep, len(ids), i is None or i == keep] += 1
+            want[i, hashlib.sha256(text.encode()).digest(), keep, len(ids), False] += 1
+        want[keep, hashlib.sha256(text.encode()).digest(), keep, len(ids), False] -= 1
+        want[keep, hashlib.sha256(text.encode()).digest(), keep, len(ids), True] += 1
+    want = +want
     read = lambda df: Counter((r.doc_id, bytes(r.digest), r.keep_id, r.group_size, r.kept) for r in df.collect())
     assert read(index.add(docs)) == want
     assert read(index.add(docs)) == want
@@ -47,6 +53,23 @@ def test_one_row_stays_of_each_text_with_any_ids(spark):
     assert Counter((r.doc_id, plain(r.text)) for r in found) == Counter([(3, "copied"), (7, "unique"), (None, "no id")])
 
 
+def test_copies_of_an_earlier_corpus_go(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"), buckets=2)
+    index.add(spark.createDataFrame([(1, "old")], "doc_id long, text string"))
+    docs = spark.createDataFrame([(5, "old", 1), (6, "new", 2), (6, "new", 2), (6, "new", 3)], "doc_id long, text string, _row int")
+    assert [r.text for r in exact_copies.drop_copies(docs, index).collect()] == ["new"]
+
+
+def test_rows_stay_or_repeat_by_key(spark):
+    """Equal rows can stand for each other, and as many stay as asked for."""
+    docs = spark.createDataFrame([(None, "a"), ("a", None)] + [("b", "c")] * 5, "_row string, _doc string")
+    keys = row_keys.keyed(docs).selectExpr("_row", "_doc._row name").groupBy("_row", "name").count()
+    times = keys.selectExpr("_row", "count rows", "CASE name WHEN 'b' THEN 3 WHEN 'a' THEN 0 ELSE 1 END stay")
+    found = row_keys.staying(docs, times, WorkTables(spark))
+    assert found.columns == docs.columns
+    assert Counter(map(tuple, found.collect())) == {(None, "a"): 1, ("b", "c"): 3}
+
+
 def water_filled(sizes, weights=(5, 2, 1), share=1.5):
     """Targets by sharing the excess again until no source is above twice its size."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
@@ -123,6 +146,20 @@ def test_sequences_rebuild_every_document(spark):
     assert packing.packed(empty(spark)).count() == 0
 
 
+def test_ids_of_words_equal_the_tokenizer_on_any_letters():
+    """Random words of letters from many scripts, marks and punctuation."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(5)
+    letters = [c for c in map(chr, range(33, 0x3100)) if c.isalpha() or rng.random() < 0.1] + list("'.,\u0307\u093c\u1160") * 50
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice(["", ".", ",", "',"]) for _ in range(40)) for _ in range(500)]
+    texts += ["MECLİSİ, Ankara", "\u0958. \u095a, x", "".join(f"{c}, {c}. " for c in letters)]
+    ids, bounds = packing.WordTokens(path).encode(pa.array(texts))
+    for text, begin, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from sentencepiece import SentencePieceProcessor
 
