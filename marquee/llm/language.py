@@ -183,7 +183,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         languages, scores = [], [np.zeros(0)]
-        for batch in by_text(pa.table({"text": texts}).to_batches(), size=4 * TEXT_BYTES):
+        for batch in by_text(pa.table({"text": texts}).to_batches(), size=TEXT_BYTES):
             found, score = shared.value.predict(batch["text"])
             languages += found
             scores.append(score)

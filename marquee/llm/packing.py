@@ -9,6 +9,7 @@ padding; a training job batches sequences of equal length.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -32,10 +33,11 @@ class WordTokens:
 
     Texts are cut there, and each distinct word goes through the tokenizer once,
     many words at a time with ``mark``, a special token, between them. The ids of
-    up to ``most`` words are remembered.
+    about ``most`` words are remembered; the first ``common`` ones stay longest, as
+    words that are met early tend to be frequent.
     """
 
-    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 500_000):
+    def __init__(self, path: str, mark: str = "<|endoftext|>", most: int = 500_000, common: int = 100_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,13 +45,17 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mark, self.mark_id, self.most = mark, self.tokenizer.token_to_id(mark), most
-        self.forget()
-
-    def forget(self) -> None:
+        self.common = common
         self.known: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
+    def forget(self) -> None:
+        """Forget all but the common words."""
+        self.known = dict(itertools.islice(self.known.items(), self.common))
+        self.bounds = self.bounds[: len(self.known) + 1].copy()
+        self.ids = self.ids[: self.bounds[-1]].copy()
+
     def learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark not in w]
         texts = [f" {self.mark} ".join(plain[i : i + 1000]) + f" {self.mark}" for i in range(0, len(plain), 1000)]
@@ -82,7 +88,7 @@ class WordTokens:
 
 @functools.cache
 def word_tokens(path: str) -> WordTokens:
-    """The process's own encoder: the tasks that a worker runs in turn share the words it has met."""
+    """The process's own encoder: the tasks that a worker runs in turn share the common words."""
     return WordTokens(path)
 
 
@@ -119,6 +125,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> D
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             arrays = [pa.array(x, t) for x, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        encoder.forget()
 
     pieces = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"

@@ -155,9 +155,12 @@ def test_ids_of_words_equal_the_tokenizer_on_any_letters():
     letters = [c for c in map(chr, range(33, 0x3100)) if c.isalpha() or rng.random() < 0.1] + list("'.,\u0307\u093c\u1160") * 50
     texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice(["", ".", ",", "',"]) for _ in range(40)) for _ in range(500)]
     texts += ["MECLİSİ, Ankara", "\u0958. \u095a, x", "".join(f"{c}, {c}. " for c in letters)]
-    ids, bounds = packing.WordTokens(path).encode(pa.array(texts))
-    for text, begin, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
-        assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encoder = packing.WordTokens(path, most=900, common=300)
+    for at in range(0, len(texts), 50):
+        part = texts[at : at + 50]
+        ids, bounds = encoder.encode(pa.array(part))
+        for text, begin, end in zip(part, bounds[:-1], bounds[1:], strict=True):
+            assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_counts_equal_the_tokenizer(spark):
