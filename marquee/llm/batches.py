@@ -24,6 +24,8 @@ def by_text(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(total, total[start] + size, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+    # Workers live on between tasks: what Arrow has set aside for this one goes back.
+    pa.default_memory_pool().release_unused()
 
 
 @contextmanager
