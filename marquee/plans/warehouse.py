@@ -40,6 +40,7 @@ RAW = "raw"
 CLEAN = "clean"
 QUALITY = "quality"
 CHANGES = "changes"
+CURRENT_RATINGS = "current_ratings"
 
 # Most rows of a stored file. A gzip dump is read by one task, which would otherwise write one file of any size.
 FILE_ROWS = 2_000_000
@@ -128,7 +129,10 @@ class Warehouse:
 
     def open(self, names=None) -> list[str]:
         """Register every stored raw and clean table (or those of ``names``) again, and the views over them."""
-        found = []
+        found, merged = [], self.slots(CLEAN, CURRENT_RATINGS)[1]
+        if (not names or CURRENT_RATINGS in names) and finished_at(self.spark, self.path(CLEAN, merged)):
+            self.register(CLEAN, CURRENT_RATINGS, merged)
+            found.append(f"{CLEAN}.{CURRENT_RATINGS}")
         names = names or sorted({*self.raw_tables(), *CATALOGUE_TABLES})
         for layer in (RAW, CLEAN):
             for name in names:
@@ -271,7 +275,7 @@ class Warehouse:
         self.replace_table(valid, QUALITY, f"{name}_valid")
         return self.replace_table(bad, QUALITY, f"{name}_quarantine")
 
-    def upsert_current_ratings(self, history: DataFrame, name: str = "current_ratings") -> DataFrame:
+    def upsert_current_ratings(self, history: DataFrame, name: str = CURRENT_RATINGS) -> DataFrame:
         """Merge ratings snapshots into ``clean.<name>`` by title.
 
         A title without a snapshot has its clean rating as of the base date. Merging

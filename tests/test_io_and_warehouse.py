@@ -123,6 +123,9 @@ def test_failed_ratings_merge_leaves_the_table(spark, tmp_path):
         wh.upsert_current_ratings(broken)
     assert spark.table("clean.current_ratings").first().averageRating == 7.5
     assert wh.upsert_current_ratings(delivery("8.0")).first().averageRating == 8.0
+    spark.sql("DROP TABLE clean.current_ratings")
+    assert "clean.current_ratings" in Warehouse(spark, str(tmp_path / "wh")).open()
+    assert spark.table("clean.current_ratings").first().averageRating == 8.0
 
 
 def test_colliding_table_names_rejected(spark, tmp_path):
