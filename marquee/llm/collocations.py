@@ -62,20 +62,27 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     return found[found >= 0].astype(np.int32), [w for w in words if w not in ("", "\n")]
 
 
+def stable_order(keys: np.ndarray, place_bits: int) -> np.ndarray:
+    """The order of ``keys``, equal ones by place. A key and its place must fit into 64 bits
+    together: sorting both as one number is several times faster than sorting places by key."""
+    both = keys.astype(np.uint64) << np.uint64(place_bits)
+    both |= np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    return (both & np.uint64((1 << place_bits) - 1)).astype(np.int32)
+
+
 def transform(numbers: np.ndarray, depth: int) -> np.ndarray:
     """The Burrows-Wheeler transform of ``numbers``, with suffixes sorted by their first ``depth`` numbers."""
-    rank, known = np.concatenate([numbers, np.zeros(depth, np.int32)]), 1
-    while known < depth:
-        step = min(known, depth - known)
-        # The ranks by the first ``known`` numbers also order what comes ``step`` later.
-        both = rank * np.int64(rank.max(initial=0) + 1)
-        both[:-step] += rank[step:]
-        order = np.argsort(both)
-        both = both[order]
-        rank[order[0]] = 0
-        rank[order[1:]] = np.cumsum(both[1:] != both[:-1], dtype=np.int32)
-        known += step
-    return numbers[np.argsort(rank[: len(numbers)], kind="stable") - 1].astype("<i4")
+    size, words = len(numbers), np.concatenate([numbers, np.zeros(depth, np.int32)]).astype(np.uint64)
+    place_bits, word_bits = size.bit_length(), max(1, int(numbers.max(initial=0)).bit_length())
+    order, left = np.arange(size, dtype=np.int32), depth
+    while left:  # the last words first, as many at a time as fit beside a place
+        start = max(0, left - (64 - place_bits) // word_bits)
+        keys = words[start : start + size]
+        for k in range(start + 1, left):
+            keys = keys << np.uint64(word_bits) | words[k : k + size]
+        order, left = order[stable_order(keys[order], place_bits)], start
+    return numbers[order - 1].astype("<i4")
 
 
 def build_index(docs: DataFrame, depth: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -127,7 +134,7 @@ class Shard:
 
     def __init__(self, row: dict):
         self.words, self.bwt = row.get("words"), np.frombuffer(row["bwt"].as_py(), "<i4")
-        self.later = np.argsort(self.bwt, kind="stable").astype(np.int32)
+        self.later = stable_order(self.bwt, len(self.bwt).bit_length())
         self.hashes = row["keys"].values.to_numpy().view(np.uint64)
         self.keys, self.size = self.hashes, 1
         self.lo, self.hi = (row[c].values.to_numpy().astype(np.int64) for c in ("lo", "hi"))
