@@ -112,8 +112,7 @@ def may_link(percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, work: WorkTables) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar, by comparing their whole sets once."""
-    pairs = work.save(pairs.distinct())
+    """Those of the stored, distinct ``pairs`` (a, b) of set ids that are similar, by comparing their whole sets."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +128,9 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
     both = pairs.join(whole_sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
     both = both.join(whole_sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b")), "b")
     shared = F.size(F.array_intersect("_a", "_b"))
-    return work.save(both.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b").distinct())
+    links = work.save(both.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b").distinct())
+    work.drop(whole_sets)
+    return links
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -165,7 +166,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     centre = work.save(rows.groupBy("shingle").agg(F.min(key).alias("_c")).select("shingle", "_c.*"))
     links = rows.alias("a").join(centre.alias("b"), "shingle").where((F.col("a.set_id") != F.col("b.set_id")) & may_link(percent))
     ordered = (F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-    links = verified(links.select(*ordered), names_of_sets, docs, words, percent, work)
+    compared = work.save(links.select(*ordered).distinct())
+    links = verified(compared, names_of_sets, docs, words, percent, work)
 
     groups = work.save(link_components(links))
     component = F.coalesce("component", "set_id").alias("component")
@@ -176,7 +178,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     work.drop(rows, centre)
     across = open_rows.alias("a").join(open_rows.alias("b"), "shingle")
     across = across.where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & may_link(percent))
-    more = verified(across.select(*ordered), names_of_sets, docs, words, percent, work)
+    left = work.save(across.select(*ordered).distinct().join(compared, ["a", "b"], "left_anti"))
+    more = verified(left, names_of_sets, docs, words, percent, work)
 
     groups = work.save(link_components(links.union(more)).withColumnRenamed("id", "set_id"))
     members = names_of_sets.join(groups, "set_id", "left").select("set_id", "doc_id", component)
