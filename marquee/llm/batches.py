@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,8 +25,15 @@ def by_text(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(total, total[start] + size, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
-    # Workers live on between tasks: what Arrow has set aside for this one goes back.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C library have set aside: a worker lives on between tasks."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 @contextmanager
