@@ -214,16 +214,18 @@ def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shard_bytes:
     """Phrases of up to ``longest`` words that occur ``at_least`` times in their language, as (lang,
     phrase, size, a), and the number of words of each language (lang, n)."""
     with rows_per_batch(docs.sparkSession, 1000):
-        index = work.save(build_index(docs, longest, shard_bytes))
+        index = work.save(build_index(docs, longest, shard_bytes), file_rows=1)
     words = index.select("lang", "shard", F.explode(F.arrays_zip("keys", "lo", "hi")).alias("x"))
     words = words.select("lang", "shard", F.col("x.keys").alias("key"), (F.col("x.hi") - F.col("x.lo")).cast("long").alias("n"))
     totals = work.save(words.groupBy("lang").agg(F.sum("n").alias("n")))
+    # Of the shards that hold a phrase, one taken by the phrase's hash names it, so that none has to name most of them.
+    mixed = F.col("shard").bitwiseXOR(F.xxhash64("key"))
     frequent, maps = [], []
     with rows_per_batch(docs.sparkSession, 1):  # a row holds a whole shard
         for size in range(1, longest + 1):
             found = count_phrases(index, list(maps)) if maps else words
-            sums = found.groupBy("key").agg(F.sum("n").alias("a"), F.min("shard").alias("shard"))
-            frequent.append(work.save(sums.where(F.col("a") >= at_least).withColumn("size", F.lit(size))))
+            sums = found.groupBy("key").agg(F.sum("n").alias("a"), F.min(mixed).alias("shard")).where(F.col("a") >= at_least)
+            frequent.append(work.save(sums.select("key", "a", mixed.alias("shard"), F.lit(size).alias("size"))))
             maps.append(docs.sparkSession.sparkContext.broadcast(frequent_map(frequent[-1])))
         phrases = reduce(DataFrame.unionByName, frequent)
         wanted = work.save(phrases.groupBy("shard").agg(F.collect_list("key").alias("wanted")))

@@ -9,6 +9,7 @@ import pytest
 from rows import documents, empty
 
 from marquee.llm import collocations as C
+from marquee.session import WorkTables
 
 
 def plain(rows, longest=5, at_least=100, best=2000):
@@ -56,6 +57,21 @@ def test_equal_to_a_plain_count(spark, shard):
         assert got == plain(rows, at_least=at_least, best=best)
 
 
+def test_a_file_holds_one_shard(spark):
+    """Parquet holds many rows of a file in memory, and a shard is a row of many megabytes."""
+    saved = []
+
+    class Recorded(WorkTables):
+        def save(self, df, **options):
+            saved.append(super().save(df, **options))
+            return saved[-1]
+
+    docs = spark.range(0, 6000, 1, 1).selectExpr("'en' AS lang", "concat('to be ', id) AS text")
+    C.frequent_phrases(docs, 1, 20, 500, Recorded(spark))
+    shards = saved[0].select(C.F.input_file_name().alias("file")).groupBy("file").count().collect()
+    assert len(shards) > 5 and {r["count"] for r in shards} == {1}
+
+
 def test_registered_job(spark, tmp_path):
     docs = documents(spark, 400)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
