@@ -58,9 +58,10 @@ class WordTokens:
 
     def learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark not in w]
-        texts = [f" {self.mark} ".join(plain[i : i + 1000]) + f" {self.mark}" for i in range(0, len(plain), 1000)]
-        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.empty(0, np.uint32), *found])
+        # The tokenizer returns far more than ids for each token, so only one text's results are held at a time.
+        texts = (f" {self.mark} ".join(plain[i : i + 1000]) + f" {self.mark}" for i in range(0, len(plain), 1000))
+        found = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(x, np.uint32) for x in found)])
         ends = np.flatnonzero(ids == self.mark_id)
         sizes, parts = np.diff(ends, prepend=-1) - 1, [ids[ids != self.mark_id]]
         for word in words if len(plain) < len(words) else []:

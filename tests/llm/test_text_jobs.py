@@ -163,6 +163,19 @@ def test_ids_of_words_equal_the_tokenizer_on_any_letters():
             assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    encoder, sizes = packing.WordTokens(os.path.join(TOKENIZERS, "word_bpe_49k.json")), []
+
+    class Recorded:
+        def encode_batch_fast(self, texts, tokenizer=encoder.tokenizer, **options):
+            sizes.append(sum(text.count(" ") for text in texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorded()
+    encoder.encode(pa.array([" ".join(f"word{i}" for i in range(20_000))]))
+    assert len(sizes) == 20 and max(sizes) <= 2000
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from sentencepiece import SentencePieceProcessor
 
