@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from marquee.operators import approx, graph, search
 from marquee.plans import graph as jobs
+from marquee.session import materialise
 from marquee.sources.catalogue import Catalogue
 
 
@@ -250,3 +251,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(5000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = graph.link_components(links).agg(F.count("*"), F.max("component")).first()
     assert tuple(rows) == (5001, 0)
+
+
+def test_pairs_sharing_one_item_are_not_stored(spark, monkeypatch):
+    """A chain in which neighbours share one item each, and one pair that shares two."""
+    stored = []
+    monkeypatch.setattr(graph, "_cut", lambda df: stored.append(materialise(df)) or stored[-1])
+    rows = [(i + k, i) for i in range(300) for k in (0, 1)] + [(0, 1000), (1, 1000)]
+    found = graph.pairs_sharing(spark.createDataFrame(rows, "item long, member long"), "item", "member", 2)
+    assert [tuple(r) for r in found.collect()] == [(0, 1000, 2)]
+    pairs = [table for table in stored if "item" not in table.columns]
+    assert pairs and all(table.count() < 30 for table in pairs)
