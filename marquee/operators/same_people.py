@@ -36,15 +36,17 @@ def one_letter_apart(a: Column, b: Column) -> Column:
     return (distance == 1) | ((distance == 2) & (F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped)
 
 
-def close_names(known: DataFrame, work: WorkTables) -> DataFrame:
+def close_names(known: DataFrame) -> DataFrame:
     """Pairs (title, a, b) of different names, a before b, that are one letter apart and known for one title."""
     names = known.select("title", "name").distinct()
     shortened = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(F.substr("name", F.lit(1), i - 1), F.substr("name", i + 1)))
     keys = F.explode(F.array_distinct(F.concat(F.array("name"), shortened)))
-    # A hash of title and shortened name is enough to meet on; the names are compared afterwards.
-    keyed = work.save(names.where("name <> ''").select("title", "name", keys.alias("short")).select("title", "name", F.xxhash64("title", "short").alias("key")))
-    a, b = keyed.select("key", "title", F.col("name").alias("a")), keyed.select("key", F.col("title").alias("other"), F.col("name").alias("b"))
-    met = a.join(b, "key").where("a < b AND title = other").select("title", "a", "b").distinct()
+    # A hash of the shortened name is enough to meet on; the names are compared afterwards.
+    keyed = names.where("name <> ''").select("title", "name", keys.alias("short")).select("title", "name", F.xxhash64("short").alias("key"))
+    # Gathered in one grouping, as a join of the names with themselves would shuffle them twice.
+    groups = keyed.groupBy("title", "key").agg(F.collect_list("name").alias("names")).where(F.size("names") > 1)
+    met = groups.select("title", "names", F.explode("names").alias("a"))
+    met = met.select("title", "a", F.explode(F.filter("names", lambda b: b > F.col("a"))).alias("b")).distinct()
     return met.where(one_letter_apart(F.col("a"), F.col("b")))
 
 
@@ -90,7 +92,7 @@ def same_person_candidates(people: DataFrame, at_least: float = 0.5) -> DataFram
     known = people.where("primaryName IS NOT NULL").select(
         "nconst", F.lower(F.trim("primaryName")).alias("name"), F.explode(distinct_items("knownForTitles")).alias("title")
     )
-    close = work.save(close_names(known, work))
+    close = work.save(close_names(known))
     one, other = (known.select(F.col("nconst").alias(f"nconst_{i}"), F.col("name").alias(i), "title") for i in "ab")
     pairs = close.join(one, ["title", "a"]).join(other, ["title", "b"])
     first, second = F.least("nconst_a", "nconst_b"), F.greatest("nconst_a", "nconst_b")

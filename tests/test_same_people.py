@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.same_people import one_letter_apart, same_person_candidates
+from marquee.operators.same_people import close_names, one_letter_apart, same_person_candidates
 
 SCHEMA = "nconst string, primaryName string, birthYear int, deathYear int, primaryProfession string, knownForTitles string"
 
@@ -47,3 +47,10 @@ def test_one_letter_apart(spark, a, b, near):
 
 def test_no_people(spark):
     assert same_person_candidates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_close_names_are_not_joined_with_themselves(spark):
+    known = spark.createDataFrame([("t", "anna"), ("t", "ana"), ("t", "hanna"), ("u", "anna"), ("u", "bob")], "title string, name string")
+    close = close_names(known)
+    assert sorted(map(tuple, close.collect())) == [("t", "ana", "anna"), ("t", "anna", "hanna")]
+    assert "Join" not in close._jdf.queryExecution().optimizedPlan().toString()
