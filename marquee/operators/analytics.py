@@ -183,17 +183,21 @@ def series_rating_from_episodes(episodes: DataFrame, ratings: DataFrame) -> Data
 
 
 def person_career_span(principals: DataFrame, basics: DataFrame) -> DataFrame:
-    """Per person: first and last start year of the titles they are credited on."""
-    dated = basics.where(F.col("startYear").isNotNull()).select("tconst", "startYear")
+    """Per person: first and last start year of the titles they are credited on.
+
+    Repeated credits are found by sorting, which the join by title then reuses: a hash table
+    of all credits in a task would take far more memory.
+    """
+    dated = basics.where(F.col("startYear").isNotNull()).groupBy("tconst").agg(F.min("startYear").alias("first"), F.max("startYear").alias("last"))
+    repeats = Window.partitionBy("tconst", "nconst").orderBy("nconst")
+    once = valid_credits(principals).select("nconst", "tconst").repartition("tconst").withColumn("_r", F.row_number().over(repeats)).where("_r = 1")
     return (
-        valid_credits(principals)
-        .select("nconst", "tconst")
-        .join(dated, "tconst")
+        once.join(dated, "tconst")
         .groupBy("nconst")
         .agg(
-            F.min("startYear").cast("int").alias("first_year"),
-            F.max("startYear").cast("int").alias("last_year"),
-            F.count_distinct("tconst").cast("bigint").alias("titles"),
+            F.min("first").cast("int").alias("first_year"),
+            F.max("last").cast("int").alias("last_year"),
+            F.count(F.lit(1)).cast("bigint").alias("titles"),
         )
         .select("nconst", "first_year", "last_year", (F.col("last_year") - F.col("first_year")).cast("int").alias("span_years"), "titles")
     )

@@ -1,5 +1,7 @@
 """Shapes of the physical plans the jobs produce."""
 
+import re
+
 from conftest import data_root
 from marquee.plans import graph, reports, views
 
@@ -33,3 +35,9 @@ def test_no_python_in_relational_jobs(spark):
     for job in (views.media_type_ratings, reports.genre_cooccurrence, reports.person_career_span, graph.coappearance_pairs):
         text = formatted(job(spark, root))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_career_spans_keep_no_table_of_all_credits(spark):
+    text = plan_of(reports.person_career_span(spark, data_root("sf0.01")))
+    assert "keys=[nconst" in text
+    assert not re.search(r"Aggregate\(keys=\[nconst#\d+, tconst", text)
