@@ -127,8 +127,9 @@ def orphan_references(
 
     ``ref_sources`` holds (source name, table, column, is_list, target name)
     tuples; ``targets`` maps each target name to a one-column ``id`` table.
-    Each source's references are counted per id first (partial aggregation, so
-    a hot id costs one row per task), then anti-joined with the target ids.
+    References and target ids are counted together, in one grouping per source (partial
+    aggregation, so a hot id costs one row per task): an id whose rows are all references
+    has no match. Unlike a join, this sorts neither side.
     """
     parts = []
     for source, df, column, is_list, target in ref_sources:
@@ -137,13 +138,10 @@ def orphan_references(
         else:
             refs = df.select(F.col(column).alias("ref_id"))
         refs = refs.where(F.col("ref_id").isNotNull() & (F.col("ref_id") != F.lit(PLACEHOLDER)) & (F.col("ref_id") != ""))
-        counted = refs.groupBy("ref_id").agg(F.count(F.lit(1)).alias("n_refs"))
-        ids = targets[target]
-        parts.append(
-            counted.join(ids, counted["ref_id"] == ids["id"], "left_anti").select(
-                F.lit(source).alias("source"), "ref_id", F.col("n_refs").cast("bigint")
-            )
-        )
+        ids = targets[target].select(F.col("id").alias("ref_id"), F.lit(None).cast("int").alias("ref"))
+        both = refs.withColumn("ref", F.lit(1)).unionByName(ids)
+        counted = both.groupBy("ref_id").agg(F.count("ref").alias("n_refs"), F.count(F.lit(1)).alias("n_rows"))
+        parts.append(counted.where("n_refs = n_rows").select(F.lit(source).alias("source"), "ref_id", "n_refs"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -3,7 +3,7 @@
 import re
 
 from conftest import data_root
-from marquee.plans import graph, reports, views
+from marquee.plans import graph, quality, reports, views
 
 
 def plan_of(df) -> str:
@@ -41,3 +41,9 @@ def test_career_spans_keep_no_table_of_all_credits(spark):
     text = plan_of(reports.person_career_span(spark, data_root("sf0.01")))
     assert "keys=[nconst" in text
     assert not re.search(r"Aggregate\(keys=\[nconst#\d+, tconst", text)
+
+
+def test_orphan_references_sort_no_ids(spark):
+    text = plan_of(quality.orphan_references(spark, data_root("sf0.01")))
+    assert "HashAggregate" in text
+    assert "Join" not in text and "Sort" not in text
