@@ -131,12 +131,13 @@ def directors_by_film_names(
 ) -> DataFrame:
     """One row per director credit on a movie: director and movie names."""
     movies = basics.where(F.col("titleType") == MOVIE).select("tconst", "primaryTitle")
+    credit = F.concat_ws("/", "tconst", "ordering") if with_id else F.col("tconst")
     rows = (
         principals.where(F.col("category") == "director")
-        .select("tconst", "ordering", "nconst")
+        .select("tconst", "nconst", credit.alias("row_id"))
         .join(movies, "tconst")
         .join(names.select("nconst", "primaryName"), "nconst")
-        .select(F.concat_ws("/", "tconst", "ordering").alias("row_id"), F.col("primaryName").alias("director_name"), F.col("primaryTitle").alias("movie_name"))
+        .select("row_id", F.col("primaryName").alias("director_name"), F.col("primaryTitle").alias("movie_name"))
     )
     return _published(rows, with_id)
 
