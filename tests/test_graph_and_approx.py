@@ -1,6 +1,7 @@
 """Graph measures, title matching and approximate aggregates, checked against
 brute-force Python over the same rows."""
 
+import random
 import unicodedata
 from collections import Counter, defaultdict, deque
 
@@ -262,3 +263,24 @@ def test_pairs_sharing_one_item_are_not_stored(spark, monkeypatch):
     assert [tuple(r) for r in found.collect()] == [(0, 1000, 2)]
     pairs = [table for table in stored if "item" not in table.columns]
     assert pairs and all(table.count() < 30 for table in pairs)
+
+
+def test_pagerank_settles_in_few_rounds(spark, monkeypatch):
+    """People on random titles: the rounds stay few, and match plain repetition."""
+    rounds = []
+    settle = graph._settle_ranks
+
+    def counted(work, flow, *rest):
+        return settle(work, lambda x: rounds.append(1) or flow(x), *rest)
+
+    monkeypatch.setattr(graph, "_settle_ranks", counted)
+    draw = random.Random(5)
+    titles = [sorted(draw.sample(range(60), 4)) for _ in range(150)]
+    edges = spark.createDataFrame([(f"tt{t}", f"nm{p}") for t, people in enumerate(titles) for p in people], "tconst string, nconst string")
+    found = {r.nconst: r.rank for r in graph.pagerank(edges).collect()}
+    links = {p: {q for people in titles if p in people for q in people} - {p} for people in titles for p in people}
+    ranks = dict.fromkeys(links, 1 / len(links))
+    for _ in range(100):
+        ranks = {p: 0.15 / len(links) + 0.85 * sum(ranks[q] / len(links[q]) for q in links[p]) for p in links}
+    assert found == pytest.approx({f"nm{p}": rank for p, rank in ranks.items()}, rel=1e-3)
+    assert len(rounds) <= 9
