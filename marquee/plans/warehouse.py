@@ -42,7 +42,7 @@ QUALITY = "quality"
 CHANGES = "changes"
 CURRENT_RATINGS = "current_ratings"
 
-# Most rows of a stored file. A gzip dump is read by one task, which would otherwise write one file of any size.
+# Most rows of a stored file, however many one task writes.
 FILE_ROWS = 2_000_000
 
 
@@ -108,7 +108,7 @@ class Warehouse:
 
     def replace_tables(self, tables: dict[str, DataFrame], layer: str, workers: int = 8) -> None:
         """Replace several tables of one layer, writing them as concurrent Spark
-        jobs (a gzip dump is read by a single task, so one table at a time
+        jobs (one task reads the lines of a gzip dump, so one table at a time
         would leave most of the cluster idle), then register them."""
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
             for future in [pool.submit(self._write, df, layer, name) for name, df in tables.items()]:
@@ -166,9 +166,8 @@ class Warehouse:
         clashes = sorted({t for t in names if names.count(t) > 1})
         if clashes:
             raise ValueError(f"several files map to the same table: {clashes}")
-        self.replace_tables(
-            {t: delimited.read_dump(self.spark, path, partitions=partitions) for t, path in plan}, RAW
-        )
+        read = {t: delimited.read_gzip_dump if path.endswith(".gz") else delimited.read_dump for t, path in plan}
+        self.replace_tables({t: read[t](self.spark, path, partitions=partitions) for t, path in plan}, RAW)
         counts = []
         for table_name, _ in plan:
             raw = self.table(RAW, table_name)

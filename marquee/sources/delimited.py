@@ -4,8 +4,8 @@ Dumps are read with quoting off, so every field comes back byte for byte
 (a leading double quote, the '\\N' placeholder, 'NA' and '007' stay as they are)
 and only an empty field becomes NULL. Lines with the wrong number of fields
 fail the read instead of being padded. Gzip is decompressed by the reader; a
-gzip file cannot be split, so a large dump is read by one task and should be
-repartitioned before heavy work (``partitions``).
+gzip file cannot be split, so one task reads a large dump. :func:`read_gzip_dump`
+has it read no more than lines, which all tasks then parse.
 
 CSV exports double embedded quotes and keep outer spaces, so values with
 commas, quotes, newlines or outer spaces survive a write and read back.
@@ -14,8 +14,12 @@ commas, quotes, newlines or outer spaces survive a write and read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Consecutive lines of a gzipped dump that one task parses.
+LINES_TOGETHER = 10_000
+
 DUMP_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -52,6 +56,20 @@ def read_dump(
     return df.repartition(partitions) if partitions else df
 
 
+def read_gzip_dump(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The rows that :func:`read_dump` gives for one gzipped file, parsed by many tasks.
+
+    Runs of consecutive lines stay together, as neighbours compress well.
+    """
+    columns = ", ".join("`" + name.replace("`", "``") + "` string" for name in read_dump(spark, path).columns)
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.monotonically_increasing_id().alias("line"))
+    run = F.floor(F.col("line") / LINES_TOGETHER)
+    dealt = lines.where("line > 0").repartition(*([partitions] if partitions else []), run)
+    # The reader of delimited files skips blank lines too.
+    rows = dealt.where(F.col("value").rlike(r"[^\x00-\x20]"))
+    return rows.select(F.from_csv("value", columns, DUMP_OPTIONS | {"header": "false"}).alias("row")).select("row.*")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV part files with one header line each; replaces ``path``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -212,3 +212,20 @@ def test_quarantine_tables_partition_the_input(spark, tmp_path):
     distinct = wh.table(RAW, "title_principals").distinct()
     assert valid_credits.count() + bad_credits.count() == distinct.count()
     assert bad_credits.where(F.col("tconst") == "tconst").first().reason == "bad_title_id"
+
+
+def test_many_tasks_parse_a_gzip_dump(spark, tmp_path, monkeypatch):
+    """Made-up rows: a quote, a carriage return, an empty field, a blank line and a second header."""
+    monkeypatch.setattr(delimited, "LINES_TOGETHER", 10)
+    lines = ["a\tb"] + [f'"{i}\tx\r' for i in range(200)] + ["\t7", "", "a\tb", "\\N\t 1 "]
+    path = str(tmp_path / "made.up.tsv.gz")
+    with gzip.open(path, "wb") as f:
+        f.write("\n".join(lines).encode() + b"\n")
+    rows = delimited.read_gzip_dump(spark, path, partitions=4)
+    assert rows.rdd.getNumPartitions() == 4
+    assert sorted(map(str, rows.collect())) == sorted(map(str, delimited.read_dump(spark, path).collect()))
+    assert rows.count() == 203
+    with gzip.open(path, "ab") as f:
+        f.write(b"one field\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        delimited.read_gzip_dump(spark, path).collect()
