@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.graph import bucket_count
 from marquee.session import WorkTables
 
 
@@ -38,13 +39,16 @@ def communities(credits: DataFrame, rounds: int = 30, settled: float = 0.001) ->
     pairs = work.save(pairs.distinct())
     people = work.save(pairs.select("nconst", "person").distinct())
     shared = pairs.groupBy("title").agg(F.count(F.lit(1)).alias("people")).where("people > 1")
-    edges = work.save(pairs.select("person", "title").join(shared.select("title"), "title"))
+    buckets = bucket_count(work.spark, people.count() + shared.count())
+    links = pairs.select("person", "title").join(shared.select("title"), "title")
+    by_title = work.save_bucketed(links.repartition(buckets, "title"), "title", buckets)
+    by_person = work.save_bucketed(by_title.repartition(buckets, "person"), "person", buckets)
     labels = work.save(people.select("person", F.col("person").alias("label")))
     most = settled * people.count()
     for number in range(rounds):
-        held = edges.join(labels, "person").select("title", "label", F.lit(1).alias("votes"))
+        held = by_person.join(labels, "person").select("title", "label", F.lit(1).alias("votes"))
         backed = work.save(strongest(held, "title", 2 * number))
-        chosen = strongest(edges.join(backed, "title").select("person", "label", "votes"), "person", 2 * number + 1)
+        chosen = strongest(by_title.join(backed, "title").select("person", "label", "votes"), "person", 2 * number + 1)
         after = labels.join(chosen.select("person", F.col("label").alias("new")), "person", "left")
         after = work.save(after.select("person", F.coalesce("new", "label").alias("label"), (F.col("new") != F.col("label")).alias("moved")))
         moved = after.where("moved").count()

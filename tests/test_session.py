@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from marquee.session import checkpoint_dir, ensure_checkpoint_dir, materialise, work_root
+from marquee.session import WorkTables, checkpoint_dir, ensure_checkpoint_dir, materialise, work_root
 from marquee.sources.catalogue import Catalogue
 
 
@@ -29,3 +29,11 @@ def test_raw_side_filters(spark):
     assert movies.count() == c.clean("title_basics").where(F.col("titleType") == "movie").count()
     with pytest.raises(ValueError):
         c.clean("title_basics", where={"genres": "\\N"})
+
+
+def test_bucketed_tables_are_not_shuffled_again(spark):
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = WorkTables(spark).save_bucketed(spark.range(100).repartition(buckets, "id"), "id", buckets)
+    counts = stored.groupBy("id").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.count() == 100
