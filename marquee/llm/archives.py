@@ -15,14 +15,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
-import re
 import urllib.parse
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from marquee.llm.batches import by_text
 from marquee.llm.row_keys import row_key, staying
 from marquee.session import WorkTables
 from marquee.sources.catalogue import Catalogue
+from marquee.sources.files import filesystem
 
 CHUNK = 1 << 18
 #: A low gzip level: archives are written and read often, and higher ones take twice the time.
@@ -40,12 +39,6 @@ READ_BYTES = 32 << 20
 PAGE = "urn:page:"
 
 
-def filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``path`` and the path there; Hadoop's names for object stores are understood."""
-    path = re.sub("^s3[an]://", "s3://", re.sub("^dbfs:/+", "/dbfs/", path))
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
-
-
 class Placed:
     """A file written under a passing name and moved to ``path`` once it is complete."""
 

@@ -5,7 +5,7 @@ Dumps are read with quoting off, so every field comes back byte for byte
 and only an empty field becomes NULL. Lines with the wrong number of fields
 fail the read instead of being padded. Gzip is decompressed by the reader; a
 gzip file cannot be split, so one task reads a large dump. :func:`read_gzip_dump`
-has it read no more than lines, which all tasks then parse.
+has it only inflate the lines, which all tasks then parse.
 
 CSV exports double embedded quotes and keep outer spaces, so values with
 commas, quotes, newlines or outer spaces survive a write and read back.
@@ -13,12 +13,22 @@ commas, quotes, newlines or outer spaces survive a write and read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Consecutive lines of a gzipped dump that one task parses.
+from marquee.sources.files import filesystem, tasks_can_open
+
+#: Bytes of a gzipped dump's lines that are inflated, handed on and parsed at a time.
+BLOCK = 1 << 20
+#: The same in lines, for storage that only Spark's readers can open.
 LINES_TOGETHER = 10_000
+#: What a blank line may hold.
+BLANK = bytes(range(0x21))
 
 DUMP_OPTIONS = {
     "sep": "\t",
@@ -59,17 +69,72 @@ def read_dump(
 def read_gzip_dump(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """The rows that :func:`read_dump` gives for one gzipped file, parsed by many tasks.
 
-    Runs of consecutive lines stay together, as neighbours compress well.
+    Consecutive lines stay together, as neighbours compress well.
     """
-    columns = ", ".join("`" + name.replace("`", "``") + "` string" for name in read_dump(spark, path).columns)
+    names = read_dump(spark, path).columns
+    columns = ", ".join("`" + name.replace("`", "``") + "` string" for name in names)
+    into = [partitions] if partitions else []
+    if tasks_can_open(path):
+        blocks = spark.range(1, numPartitions=1).mapInArrow(lambda _: inflated(path), "number long, lines binary")
+        return blocks.repartition(*into, "number").select("lines").mapInArrow(lambda found: parsed(found, names), columns)
     lines = spark.read.option("lineSep", "\n").text(path).select("value", F.monotonically_increasing_id().alias("line"))
     run = F.floor(F.col("line") / LINES_TOGETHER)
-    dealt = lines.where("line > 0").repartition(*([partitions] if partitions else []), run)
+    dealt = lines.where("line > 0").repartition(*into, run)
     # The reader of delimited files skips blank lines too.
     rows = dealt.where(F.col("value").rlike(r"[^\x00-\x20]"))
     return rows.select(F.from_csv("value", columns, DUMP_OPTIONS | {"header": "false"}).alias("row")).select("row.*")
 
 
+def inflated(path: str) -> Iterator[pa.RecordBatch]:
+    """The lines after the first of a gzipped file, in numbered blocks of whole lines."""
+    files, name = filesystem(path)
+    number, held, header = 0, [], True
+    with files.open_input_stream(name, compression="gzip", buffer_size=BLOCK) as source:
+        while True:
+            data = source.read(BLOCK)
+            end = data.rfind(b"\n") + 1 if data else 0
+            if data and not end:
+                held.append(data)
+                continue
+            lines, held = b"".join([*held, data[:end]]), [data[end:]]
+            if header:
+                lines, header = lines.partition(b"\n")[2], False
+            if lines:
+                yield pa.RecordBatch.from_pydict({"number": pa.array([number]), "lines": pa.array([lines], pa.binary())})
+                number += 1
+            if not data:
+                return
+
+
+def parsed(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of blocks of lines, as :data:`DUMP_OPTIONS` has them read."""
+    for batch in batches:
+        for lines in batch["lines"]:
+            yield pa.RecordBatch.from_arrays(cells(lines.as_py(), len(names)), names=names)
+
+
+def cells(lines: bytes, width: int) -> list[pa.Array]:
+    """The ``width`` columns of tab-separated lines; an empty field is NULL, and blank lines don't count."""
+    try:
+        lines.decode()
+    except UnicodeDecodeError:
+        lines = lines.decode(errors="replace").encode()
+    lines = lines if lines.endswith(b"\n") else lines + b"\n"
+    data = np.frombuffer(lines, np.uint8)
+    if data[0] <= 0x20 or (data[1:][data[:-1] == 0x0A] <= 0x20).any():
+        lines = b"".join(line + b"\n" for line in lines.split(b"\n") if line.strip(BLANK))
+        data = np.frombuffer(lines, np.uint8)
+    separates = (data == 0x09) | (data == 0x0A)
+    ends = np.flatnonzero(separates)
+    last = np.flatnonzero(data[ends] == 0x0A)
+    if not np.array_equal(last, np.arange(width - 1, len(ends), width)) or len(ends) % width:
+        raise ValueError(f"malformed dump: a line doesn't have {width} fields")
+    bounds = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+    filled = np.packbits(bounds[1:] > bounds[:-1], bitorder="little")
+    fields = pa.StringArray.from_buffers(len(ends), pa.py_buffer(bounds), pa.py_buffer(data[~separates]), pa.py_buffer(filled))
+    return [fields.take(pa.array(np.arange(column, len(ends), width))) for column in range(width)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV part files with one header line each; replaces ``path``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

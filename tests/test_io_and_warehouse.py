@@ -229,3 +229,19 @@ def test_many_tasks_parse_a_gzip_dump(spark, tmp_path, monkeypatch):
         f.write(b"one field\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         delimited.read_gzip_dump(spark, path).collect()
+
+
+def test_one_task_only_inflates_a_gzip_dump(spark, tmp_path, monkeypatch):
+    """Made-up rows in two gzip members: letters beyond ASCII, a broken one, a line longer than a block, no last line feed."""
+    path = str(tmp_path / "made.up.tsv.gz")
+    lines = [b"a\tb", b"\xc3\xa9\t1", b"\xff\t", b"long\t" + b"x" * 300, b"\t ", *(b"%d\tmore" % i for i in range(50))]
+    with open(path, "wb") as f:
+        f.write(gzip.compress(b"\n".join(lines[:3]) + b"\n") + gzip.compress(b"\n".join(lines[3:])))
+    expected = sorted(map(str, delimited.read_dump(spark, path).collect()))
+    assert sorted(map(str, delimited.read_gzip_dump(spark, path).collect())) == expected
+    monkeypatch.setattr(delimited, "BLOCK", 100)
+    blocks = [lines for batch in delimited.inflated(path) for lines in batch["lines"].to_pylist()]
+    assert b"".join(blocks) == b"\n".join(lines[1:]) and 2 < len(blocks) < 10
+    assert all(block.endswith(b"\n") for block in blocks[:-1])
+    monkeypatch.setattr(delimited, "tasks_can_open", lambda _: False)
+    assert sorted(map(str, delimited.read_gzip_dump(spark, path).collect())) == expected
