@@ -1,5 +1,9 @@
 """Session helpers: the shared work folders and lineage cuts."""
 
+import glob
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +41,26 @@ def test_bucketed_tables_are_not_shuffled_again(spark):
     counts = stored.groupBy("id").count()
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
     assert counts.count() == 100
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    """Files of finished steps would otherwise pile up until the driver collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+
+    def shuffled() -> set[str]:
+        return set(glob.glob(f"{folder}/**/shuffle_*.data", recursive=True))
+
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    none = shuffled()
+    counts.collect()
+    held = shuffled()
+    assert held - none
+    saved = WorkTables(spark).save(counts)
+    for _ in range(50):  # files are deleted in the background
+        if not shuffled() - held:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - held
+    assert saved.count() == 10 and spark.conf.get(setting) == before
