view_changes_between_dumps: store titles and credits once, in the order views filter them

Symptom: nine views on two dates each scanned and cleaned the full title and credit tables again, whatever few rows they needed.
Evidence: on 0.08 GB of tables the query read 45.7 million rows, nearly seven times what its tables hold; credits were scanned six times and titles eighteen times.
Fix: the columns and credits that views use are stored once, sorted by title type and by category, so that each view skips other rows; titles with a change are stored once for each date.
Effect: at 1 GB of input CPU 1271 -> 1356 s, shuffle 2.87 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.54 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 5510 -> 4224 s, shuffle 25.66 -> 24.51 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 15.03 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 1116 -> 872 MB; with hot keys, at 1 GB of input CPU 1653 -> 1267 s, shuffle 2.78 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.50 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 461 -> 461 MB.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.views import build_views
+from marquee.operators.views import ACTOR, DIRECTOR, build_views
 from marquee.schemas import ROW_KEYS
 from marquee.session import WorkTables
 
@@ -63,6 +63,18 @@ def _as_text(view: DataFrame) -> Column:
 TITLE_VIEWS = ("media_type_ratings", "movie_by_decade", "tv_by_decade", "num_directors_per_movie")
 
 
+def _stored_for_views(work: WorkTables, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` with titles and credits stored once, as most views read them: only the columns and
+    credits that views use, and sorted by what they filter on, so that each reads few other rows."""
+    titles = tables["title_basics"].select("tconst", "titleType", "primaryTitle", "startYear", "genres")
+    credits = tables["title_principals"].where(F.col("category").isin(ACTOR, DIRECTOR)).select("tconst", "ordering", "nconst", "category")
+    return {
+        **tables,
+        "title_basics": work.save(titles.sortWithinPartitions("titleType")),
+        "title_principals": work.save(credits.sortWithinPartitions("category")),
+    }
+
+
 def view_changes(tables: dict[str, DataFrame], deltas: dict[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:
     """Rows of the published views that appear, disappear or change from ``start`` to ``end``.
 
@@ -71,6 +83,7 @@ def view_changes(tables: dict[str, DataFrame], deltas: dict[str, DataFrame], sta
     stand for single titles are computed only for titles with a change in between.
     """
     work = WorkTables(next(iter(tables.values())).sparkSession)
+    tables = _stored_for_views(work, tables)
     states = []
     for day in (start, end):
         newest = {n: work.save(newest_changes(deltas[n], ROW_KEYS[n], day)) for n in tables}
@@ -80,7 +93,8 @@ def view_changes(tables: dict[str, DataFrame], deltas: dict[str, DataFrame], sta
     touched = reduce(DataFrame.unionByName, changed).distinct()
     views = [build_views(state, with_id=True) for state in states]
     for state, found in zip(states, views, strict=True):
-        few = build_views({**state, "title_basics": state["title_basics"].join(touched, "tconst", "left_semi")}, with_id=True)
+        titles = work.save(state["title_basics"].join(touched, "tconst", "left_semi"))
+        few = build_views({**state, "title_basics": titles}, with_id=True)
         found.update({name: few[name] for name in TITLE_VIEWS})
     compared = []
     for name in views[0]:

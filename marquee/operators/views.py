@@ -20,6 +20,8 @@ from marquee.functions.columns import decade, strict_number
 from marquee.schemas import TV_TYPES
 
 MOVIE = "movie"
+ACTOR = "actor"
+DIRECTOR = "director"
 
 
 def _published(rows: DataFrame, with_id: bool, *order: Column) -> DataFrame:
@@ -94,14 +96,14 @@ def _credit_counts_by_name(
 
 
 def film_actor_appearances(
-    basics: DataFrame, principals: DataFrame, names: DataFrame, category: str = "actor", with_id: bool = False
+    basics: DataFrame, principals: DataFrame, names: DataFrame, category: str = ACTOR, with_id: bool = False
 ) -> DataFrame:
     """Number of ``category`` credits on movies per person name."""
     return _credit_counts_by_name(basics, principals, names, (MOVIE,), category, with_id)
 
 
 def tv_actor_appearances(
-    basics: DataFrame, principals: DataFrame, names: DataFrame, category: str = "actor", with_id: bool = False
+    basics: DataFrame, principals: DataFrame, names: DataFrame, category: str = ACTOR, with_id: bool = False
 ) -> DataFrame:
     """Number of ``category`` credits on television titles per person name."""
     return _credit_counts_by_name(basics, principals, names, TV_TYPES, category, with_id)
@@ -133,7 +135,7 @@ def directors_by_film_names(
     movies = basics.where(F.col("titleType") == MOVIE).select("tconst", "primaryTitle")
     credit = F.concat_ws("/", "tconst", "ordering") if with_id else F.col("tconst")
     rows = (
-        principals.where(F.col("category") == "director")
+        principals.where(F.col("category") == DIRECTOR)
         .select("tconst", "nconst", credit.alias("row_id"))
         .join(movies, "tconst")
         .join(names.select("nconst", "primaryName"), "nconst")

@@ -129,3 +129,35 @@ def test_appeared_disappeared_and_changed_rows(spark):
         ("media_type_ratings", "tt2", "appeared", None, ("B", "7.0", None, "movie", "400")),
         ("media_type_ratings", "tt3", "disappeared", ("C", "5.0", None, "short", "10"), None),
     ]
+
+
+def test_titles_and_credits_are_read_once_and_nulls_kept(spark):
+    c = Catalogue(spark, data_root("sf0.001"))
+    rows = {
+        "title_basics": [("tt1", "movie", "A", "A", 0, 1999, None, 90, "Drama"), ("tt2", None, "B", "B", 0, 1999, None, 90, None), ("tt3", "movie", None, "C", 0, None, None, 90, None)],
+        "name_basics": [("nm1", "Ann", None, None, None, None), ("nm2", None, None, None, None, None), ("nm3", "Zed", None, None, None, None)],
+        "title_principals": [
+            ("tt1", order, person, category, None, None)
+            for order, person, category in [(1, "nm1", "actor"), (None, "nm1", "director"), (2, "nm2", "actor"), (3, None, "actor"), (4, "nm1", None)]
+        ] + [("tt2", 1, "nm1", "actor", None, None)],
+    }
+    tables = {n: spark.createDataFrame(rows.get(n, []), c.clean(n).schema) for n in ROW_KEYS}
+    deltas = {n: t.limit(0).selectExpr("*", "DATE'2025-01-01' AS dumpDate", "false AS removed") for n, t in tables.items()}
+    new = [("tt3", 1, "nm1", "actor", None, None, JANUARY[9], False), ("tt1", None, "nm3", "director", None, None, JANUARY[9], False)]
+    deltas["title_principals"] = spark.createDataFrame(new, deltas["title_principals"].schema)
+    read = {n: spark.sparkContext.accumulator(0) for n in ("title_basics", "title_principals")}
+
+    def counted(name):
+        def count(batches, seen=read[name]):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return tables[name].mapInArrow(count, tables[name].schema)
+
+    got = rows_of(D.view_changes({**tables, **{n: counted(n) for n in read}}, deltas, JANUARY[0], JANUARY[30]).collect())
+    assert sorted(got) == [
+        ("directors_by_film_names", "tt1", "changed", ("Ann", "A"), ("Zed", "A")),
+        ("film_actor_appearances", "Ann", "changed", ("Ann", "1"), ("Ann", "2")),
+    ]
+    assert {n: seen.value for n, seen in read.items()} == {n: len(rows[n]) for n in read}
