@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators import views as V
 from marquee.operators.clean import clean_table
@@ -63,15 +64,25 @@ class Warehouse:
             return f"{self.raw_root}/{name}.parquet"
         return f"{self.location}/{layer}/{name}"
 
+    def stored(self, layer: str, names) -> dict[str, DataFrame]:
+        """The files of those of the named tables that exist. Opening a table runs a job that reads
+        its schema, so what is found here is best used and not opened again."""
+        found = {}
+        for name in names:
+            try:
+                found[name] = self.spark.read.parquet(self.path(layer, name))
+            except AnalysisException:
+                continue
+        return found
+
     def has_table(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def register(self, layer: str, name: str, stored_as: str | None = None) -> DataFrame:
-        """(Re-)register a stored table in the catalog as ``layer.name``; with changes beside it, as a view of both."""
+        return bool(self.stored(layer, [name]))
+
+    def register(self, layer: str, name: str, stored_as: str | None = None, schema: StructType | None = None) -> DataFrame:
+        """(Re-)register a stored table in the catalog as ``layer.name``; with changes beside it, as a view of both.
+
+        Its schema is read from its files unless given.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
             kind = "VIEW" if self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "TABLE"
@@ -86,13 +97,13 @@ class Warehouse:
                 f"UNION ALL SELECT {columns} FROM parquet.`{changes}` WHERE NOT removed"
             )
         else:
-            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
         return self.spark.table(f"`{layer}`.`{name}`")
 
     def replace_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Create or wholly replace table ``layer.name`` with the rows of ``df``."""
         self._write(df, layer, name)
-        return self.register(layer, name)
+        return self.register(layer, name, schema=df.schema)
 
     def _write(self, df: DataFrame, layer: str, name: str) -> None:
         if layer == RAW and self.raw_root:
@@ -106,20 +117,23 @@ class Warehouse:
         """
         return sorted((f"{name}_a", f"{name}_b"), key=lambda slot: finished_at(self.spark, self.path(layer, slot)))
 
-    def replace_tables(self, tables: dict[str, DataFrame], layer: str, workers: int = 8) -> None:
+    def replace_tables(self, tables: dict[str, DataFrame], layer: str, workers: int = 8) -> dict[str, DataFrame]:
         """Replace several tables of one layer, writing them as concurrent Spark
         jobs (one task reads the lines of a gzip dump, so one table at a time
-        would leave most of the cluster idle), then register them."""
+        would leave most of the cluster idle), then register and return them."""
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
             for future in [pool.submit(self._write, df, layer, name) for name, df in tables.items()]:
                 future.result()
-        for name in tables:
-            self.register(layer, name)
+        return {name: self.register(layer, name, schema=df.schema) for name, df in tables.items()}
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table; of a clean one, its state after all deltas applied so far."""
         stored = self.spark.read.parquet(self.path(layer, name))
-        changes = self.changes(name) if layer == CLEAN and name in ROW_KEYS else None
+        return self._changed(stored, name) if layer == CLEAN else stored
+
+    def _changed(self, stored: DataFrame, name: str) -> DataFrame:
+        """The stored clean table ``name`` after all deltas applied so far."""
+        changes = self.changes(name) if name in ROW_KEYS else None
         return stored if changes is None else apply_changes(stored, changes, ROW_KEYS[name])
 
     def changes(self, name: str) -> DataFrame | None:
@@ -167,10 +181,9 @@ class Warehouse:
         if clashes:
             raise ValueError(f"several files map to the same table: {clashes}")
         read = {t: delimited.read_gzip_dump if path.endswith(".gz") else delimited.read_dump for t, path in plan}
-        self.replace_tables({t: read[t](self.spark, path, partitions=partitions) for t, path in plan}, RAW)
+        loaded = self.replace_tables({t: read[t](self.spark, path, partitions=partitions) for t, path in plan}, RAW)
         counts = []
-        for table_name, _ in plan:
-            raw = self.table(RAW, table_name)
+        for table_name, raw in loaded.items():
             counts.append(
                 raw.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(table_name).alias("table_name"),
@@ -185,13 +198,17 @@ class Warehouse:
     # -- cleaning ------------------------------------------------------------
 
     def raw_tables(self) -> list[str]:
-        """Names of the stored raw tables. A read-only raw layer can lie beside
-        other data, so there only catalogue tables count."""
+        """Names of the stored raw tables."""
+        return list(self._stored_raw())
+
+    def _stored_raw(self) -> dict[str, DataFrame]:
+        """The stored raw tables. A read-only raw layer can lie beside other data,
+        so there only catalogue tables count."""
         if self.raw_root or not path_exists(self.spark, f"{self.location}/{RAW}"):
-            return [name for name in CATALOGUE_TABLES if self.has_table(RAW, name)]
+            return self.stored(RAW, CATALOGUE_TABLES)
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{RAW}")
         stored = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
-        return sorted(name for name in (s.getPath().getName() for s in stored) if self.has_table(RAW, name))
+        return self.stored(RAW, sorted(s.getPath().getName() for s in stored))
 
     def build_clean_layer(self, names=None, refresh: bool = False, placeholder: str = PLACEHOLDER) -> DataFrame:
         """Write a clean table for every raw table, or those of ``names``; raw is only read.
@@ -200,17 +217,18 @@ class Warehouse:
         kept unless ``refresh`` is true; a rebuilt one forgets the deltas applied
         to it. Returns the clean ``title_basics`` (None when there is none).
         """
-        present = [name for name in names or self.raw_tables() if self.has_table(RAW, name)]
-        rebuild = [name for name in present if refresh or not self.has_table(CLEAN, name)]
+        raw = self.stored(RAW, names) if names else self._stored_raw()
+        rebuild = [name for name in raw if refresh or not self.has_table(CLEAN, name)]
         for name in rebuild:
             changes = self.changes(name)
             if changes is not None:  # they belong to the table that is replaced
                 self._write(changes.limit(0), CHANGES, self.slots(CHANGES, name)[0])
-        self.replace_tables({name: clean_table(self.table(RAW, name), name, placeholder) for name in rebuild}, CLEAN)
-        for name in present:
+        self.replace_tables({name: clean_table(raw[name], name, placeholder) for name in rebuild}, CLEAN)
+        for name in raw:
             if name not in rebuild:
                 self.register(CLEAN, name)
-        return self.table(CLEAN, "title_basics") if self.has_table(CLEAN, "title_basics") else None
+        titles = self.stored(CLEAN, ["title_basics"])
+        return self._changed(titles["title_basics"], "title_basics") if titles else None
 
     def outdated(self) -> list[str]:
         """Raw tables without a clean table, or with one older than themselves."""
@@ -251,8 +269,8 @@ class Warehouse:
     def publish(self) -> dict[str, DataFrame]:
         """Register the clean tables and the nine views under their bare names,
         replacing any earlier registration."""
-        clean = {n: self.table(CLEAN, n) for n in CATALOGUE_TABLES if self.has_table(CLEAN, n)}
-        return publish_tables(clean)
+        clean = self.stored(CLEAN, CATALOGUE_TABLES)
+        return publish_tables({name: self._changed(table, name) for name, table in clean.items()})
 
     def export_views_csv(self, folder: str) -> DataFrame:
         return export_views_csv(self.publish(), folder, self.spark)

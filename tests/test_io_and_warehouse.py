@@ -155,6 +155,17 @@ def test_full_refresh_is_idempotent(spark, tmp_path):
         spark.table(name).collect()
 
 
+def test_a_refresh_opens_each_raw_table_once(spark, tmp_path, monkeypatch):
+    wh, reader, opened = Warehouse(spark, str(tmp_path / "wh")), type(spark.read), []
+    parquet = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, path: opened.append(path) or parquet(self, path))
+    wh.run_full_refresh(landing_folder(tmp_path))
+    assert sorted(path for path in opened if "/wh/raw/" in path) == sorted(wh.path(RAW, name) for name in CATALOGUE_TABLES)
+    # The types in the catalog are those of the files.
+    for layer in (RAW, CLEAN):
+        assert all(spark.table(f"{layer}.{name}").schema == parquet(spark.read, wh.path(layer, name)).schema for name in CATALOGUE_TABLES)
+
+
 def test_bound_parameter_is_one_string(spark, tmp_path):
     spark.createDataFrame([("tt1", "None", "movie"), ("tt2", "x' OR '1'='1", "movie")], "tconst string, primaryTitle string, titleType string").createOrReplaceTempView("title_basics")
     assert W.run_sql(spark, W.TITLE_BY_NAME, {"p": "x' OR '1'='1"}).collect()[0].tconst == "tt2"
