@@ -27,6 +27,8 @@ from marquee.sources.files import filesystem, tasks_can_open
 BLOCK = 1 << 20
 #: The same in lines, for storage that only Spark's readers can open.
 LINES_TOGETHER = 10_000
+#: How blocks of lines are compressed between tasks.
+SHUFFLE_CODEC = "zstd"
 #: What a blank line may hold.
 BLANK = bytes(range(0x21))
 
@@ -75,8 +77,8 @@ def read_gzip_dump(spark: SparkSession, path: str, partitions: int | None = None
     columns = ", ".join("`" + name.replace("`", "``") + "` string" for name in names)
     into = [partitions] if partitions else []
     if tasks_can_open(path):
-        blocks = spark.range(1, numPartitions=1).mapInArrow(lambda _: inflated(path), "number long, lines binary")
-        return blocks.repartition(*into, "number").select("lines").mapInArrow(lambda found: parsed(found, names), columns)
+        blocks = spark.range(1, numPartitions=1).mapInArrow(lambda _: compressed(inflated(path)), "number long, size long, lines binary")
+        return blocks.repartition(*into, "number").select("size", "lines").mapInArrow(lambda found: parsed(found, names), columns)
     lines = spark.read.option("lineSep", "\n").text(path).select("value", F.monotonically_increasing_id().alias("line"))
     run = F.floor(F.col("line") / LINES_TOGETHER)
     dealt = lines.where("line > 0").repartition(*into, run)
@@ -106,11 +108,21 @@ def inflated(path: str) -> Iterator[pa.RecordBatch]:
                 return
 
 
+def compressed(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of lines on their way to other tasks: a whole block compresses much better than
+    the small pieces in which Spark compresses what it shuffles."""
+    for block in blocks:
+        found = block["lines"].to_pylist()
+        packed = [pa.compress(lines, SHUFFLE_CODEC, asbytes=True) for lines in found]
+        yield pa.RecordBatch.from_pydict({"number": block["number"], "size": [len(lines) for lines in found], "lines": packed})
+
+
 def parsed(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of blocks of lines, as :data:`DUMP_OPTIONS` has them read."""
+    """The rows of :func:`compressed` blocks of lines, as :data:`DUMP_OPTIONS` has them read."""
     for batch in batches:
-        for lines in batch["lines"]:
-            yield pa.RecordBatch.from_arrays(cells(lines.as_py(), len(names)), names=names)
+        for size, packed in zip(batch["size"], batch["lines"], strict=True):
+            lines = pa.decompress(packed.as_py(), size.as_py(), SHUFFLE_CODEC, asbytes=True)
+            yield pa.RecordBatch.from_arrays(cells(lines, len(names)), names=names)
 
 
 def cells(lines: bytes, width: int) -> list[pa.Array]:

@@ -256,3 +256,14 @@ def test_one_task_only_inflates_a_gzip_dump(spark, tmp_path, monkeypatch):
     assert all(block.endswith(b"\n") for block in blocks[:-1])
     monkeypatch.setattr(delimited, "tasks_can_open", lambda _: False)
     assert sorted(map(str, delimited.read_gzip_dump(spark, path).collect())) == expected
+
+
+def test_lines_are_compressed_between_tasks(spark, tmp_path, monkeypatch):
+    """Made-up rows in several blocks."""
+    monkeypatch.setattr(delimited, "BLOCK", 10_000)
+    path, rows = str(tmp_path / "made.up.tsv.gz"), [[f"tt{i:07d}", "actor", NN] for i in range(5000)]
+    write_dump(path, ["tconst", "category", "job"], rows)
+    sent = list(delimited.compressed(delimited.inflated(path)))
+    size, packed = (sum(sum(f(batch)) for batch in sent) for f in (lambda b: b["size"].to_pylist(), lambda b: map(len, b["lines"].to_pylist())))
+    assert size == sum(len("\t".join(row)) + 1 for row in rows) and packed < size / 3
+    assert sorted(map(list, delimited.read_gzip_dump(spark, path).collect())) == rows
